@@ -31,22 +31,20 @@ def build_session(master: str | None = None, app_name: str = "crewline") -> Spar
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). A cluster
-    must name one on shared storage. Only a local-mode session without one gets a fresh folder
-    of its own, so that tests and single-machine runs work out of the box.
+    It is read from the session's ``spark.checkpoint.dir`` setting (or the context's checkpoint
+    directory). A cluster must name one on shared storage. Only a local-mode session without one
+    gets a fresh folder of its own, so that tests and single-machine runs work out of the box.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if configured:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running crewline jobs")
-    folder = tempfile.mkdtemp(prefix="crewline-checkpoints-")
-    sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return sc.getCheckpointDir() or folder
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running crewline jobs")
+        configured = tempfile.mkdtemp(prefix="crewline-checkpoints-")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
