@@ -83,10 +83,11 @@ def false_active_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _PS = ("PAIRING_NO", "PAIRING_DATE", "PAIRING_POSITION", "CREW_ID")
+ROSTER_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c, _ in A.EXPECTED_SCHEMAS["roster"])
 FALSE_ACTIVE_AUDIT_SQL = (
     f"WITH {DROPPED_CTE}, d1 AS (SELECT * FROM dr QUALIFY row_number() OVER (PARTITION BY {', '.join(_PS)} "
     "ORDER BY src_seq) = 1), r1 AS (SELECT * FROM roster QUALIFY row_number() OVER (PARTITION BY "
-    f"{', '.join(_PS)} ORDER BY COLUMNS(*) ASC NULLS FIRST) = 1) SELECT d1.PAIRING_NO, d1.PAIRING_DATE, "
+    f"{', '.join(_PS)} ORDER BY {ROSTER_ORDER}) = 1) SELECT d1.PAIRING_NO, d1.PAIRING_DATE, "
     "d1.PAIRING_POSITION, d1.CREW_ID, d1.TRANSACTION_CODE, d1.UPDATE_DATE, d1.UPDATE_TIME, r1.FLIGHT_NO, "
     f"r1.FLIGHT_DATE FROM d1 JOIN r1 ON {_nse('d1', 'r1', _PS)}"
 )

@@ -170,3 +170,35 @@ def incremental_sql(as_of: str = "2026-11-01", strict: bool = False) -> str:
 ROSTER_INCREMENTAL_LOAD_SQL = incremental_sql()
 ROSTER_STRICT_INCREMENTAL_SQL = incremental_sql(strict=True)
 COUNT_ROWS_WRITTEN_SQL = f"SELECT CAST(count(*) AS BIGINT) AS rows_appended FROM ({ROSTER_INCREMENTAL_LOAD_SQL})"
+
+
+STORED_ROSTER_COLUMNS = ("PAIRING_NO", "PAIRING_DATE", "PAIRING_POSITION", "FLIGHT_NO", "FLIGHT_DATE", "DEPARTING_CITY",
+                         "ARRIVAL_CITY", "SCHED_DEPARTURE_DATE", "SCHED_DEPARTURE_TIME", "SCHED_ARRIVAL_DATE",
+                         "SCHED_ARRIVAL_TIME", "EQUIPMENT", "FIN_NO", "BASE", "CREW_ID", "CREW_INDICATOR",
+                         "shed_dept_hour", "BID_DATE")
+
+
+def _padded(present) -> str:
+    return ", ".join(c if c in present else f"NULL AS {c}" for c in STORED_ROSTER_COLUMNS)
+
+
+_ROSTER_SET = set(ROSTER_COLUMNS.split(", "))
+_BASE_SET = {"PAIRING_NO", "PAIRING_DATE", "PAIRING_POSITION", "FLIGHT_NO", "FLIGHT_DATE", "DEPARTING_CITY",
+             "ARRIVAL_CITY", "SCHED_DEPARTURE_DATE", "SCHED_DEPARTURE_TIME", "SCHED_ARRIVAL_DATE", "SCHED_ARRIVAL_TIME",
+             "EQUIPMENT", "FIN_NO", "BASE", "CREW_ID", "CREW_INDICATOR", "BID_DATE"}
+
+# The stored roster plus the rows one incremental run appends (target columns they lack are null).
+ROSTER_LOAD_RESTART_SQL = (
+    f"SELECT * FROM roster UNION ALL SELECT {_padded(_ROSTER_SET)} FROM ({ROSTER_INCREMENTAL_LOAD_SQL})"
+)
+# Stored rows outside the rebuild's pairing range, plus the rebuilt rows matched by name.
+ROSTER_RANGE_REPLACE_SQL = (
+    "SELECT * FROM roster WHERE PAIRING_DATE IS NULL OR PAIRING_DATE NOT BETWEEN DATE '2026-10-01' AND DATE '2026-12-31' "
+    f"UNION ALL SELECT {_padded(_BASE_SET)} FROM ({ROSTER_FULL_REBUILD_SQL})"
+)
+# The stored roster plus, by name, one pairing date's rows narrowed to four columns.
+SINK_APPEND_SQL = (
+    "SELECT PAIRING_NO, PAIRING_DATE, PAIRING_POSITION, FLIGHT_NO, FLIGHT_DATE, CREW_ID, CREW_INDICATOR, BASE, BID_DATE "
+    "FROM roster UNION ALL SELECT PAIRING_NO, PAIRING_DATE, NULL, FLIGHT_NO, NULL, CREW_ID, NULL, NULL, NULL "
+    "FROM roster WHERE PAIRING_DATE = DATE '2026-10-05'"
+)

@@ -23,7 +23,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from crewline.operators.columns import all_null_columns, align_common_columns, pad_to_schema
@@ -79,10 +78,9 @@ class LoadLog:
         return f"{self.root}/log"
 
     def entries(self, run_id: str) -> list:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.path).where(F.col("run_id") == run_id).collect()
-        except AnalysisException:
-            return []
+        # An empty append creates the log folder on first use, so the read below always finds it.
+        self.spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(self.path)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.path).where(F.col("run_id") == run_id).collect()
 
     def mark(self, run_id: str, attempt: int, phase: str, rows: int) -> None:
         row = [(run_id, attempt, phase, int(rows), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]

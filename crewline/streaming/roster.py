@@ -17,7 +17,6 @@ from __future__ import annotations
 import threading
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,12 +37,14 @@ def land_batch(batch: DataFrame, batch_id: int, landing: str) -> None:
     batch.write.mode("overwrite").parquet(f"{landing}/batch={batch_id}")
 
 
+def prepare_landing(spark: SparkSession, landing: str, schema) -> None:
+    """Give a landing folder an empty, typed first part so it can be read before any batch."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{landing}/batch=-1")
+
+
 def landed(spark: SparkSession, landing: str, schema) -> DataFrame:
-    """Every row landed so far, in the source schema (empty before the first batch)."""
-    try:
-        df = spark.read.option("basePath", landing).parquet(landing)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    """Every row landed so far, in the source schema."""
+    df = spark.read.option("basePath", landing).parquet(landing)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
@@ -71,6 +72,9 @@ def stream_active_assignments(spark: SparkSession, stream: DataFrame, state_path
     work area and overwrites just those date partitions.
     """
     columns = stream.columns
+    schema = stream.schema
+    # An empty partitioned append creates the state folder, so every batch can read it.
+    spark.createDataFrame([], schema).write.mode("append").partitionBy("PAIRING_DATE").parquet(state_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -81,10 +85,7 @@ def stream_active_assignments(spark: SparkSession, stream: DataFrame, state_path
         touched = F.col("PAIRING_DATE").isin(known) if known else F.lit(False)
         if None in dates:
             touched = touched | F.col("PAIRING_DATE").isNull()
-        try:
-            state = s.read.parquet(state_path).where(touched).select(*columns)
-        except AnalysisException:
-            state = s.createDataFrame([], batch.schema)
+        state = s.read.schema(schema).parquet(state_path).where(touched).select(*columns)
         merged = merge_assignment_versions(state, batch.select(*columns))
         staged = f"{checkpoint.rstrip('/')}/merged/batch={batch_id}"
         merged.write.mode("overwrite").parquet(staged)
@@ -130,6 +131,8 @@ def stream_roster_append(spark: SparkSession, streams: dict[str, DataFrame], tar
     ``target`` plus ``table``.
     """
     schemas = {n: s.schema for n, s in streams.items()}
+    for name, schema in schemas.items():
+        prepare_landing(spark, f"{work}/landing/{name}", schema)
     queries = []
     for name, stream in streams.items():
         landing = f"{work}/landing/{name}"
