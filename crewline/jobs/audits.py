@@ -238,3 +238,27 @@ MALFORMED_TIME_QUARANTINE_SQL = (
     "SCHED_DEPARTURE_TIME IS NOT NULL AND NOT regexp_full_match(SCHED_DEPARTURE_TIME, "
     "'([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')"
 )
+
+
+def roster_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored roster rows, within the legs' pairing-date span, whose values the current roster
+    (loose rules) now gives differently."""
+    lo, hi = A.pairing_date_bounds(load(spark, data_dir, "flight_leg"))
+    return A.roster_value_drift(load(spark, data_dir, "roster"), roster_rows(spark, data_dir), lo, hi)
+
+
+_DRIFT = ("SCHED_DEPARTURE_TIME", "SCHED_ARRIVAL_TIME", "EQUIPMENT", "FIN_NO", "shed_dept_hour")
+_KEYS = ", ".join(MATCH_KEY)
+ROSTER_VALUE_DRIFT_SQL = (
+    f"{roster_ctes()}, "
+    f"s AS (SELECT {_KEYS}, {', '.join(_DRIFT)} FROM roster WHERE PAIRING_DATE BETWEEN "
+    "(SELECT min(PAIRING_DATE) FROM flight_leg) AND (SELECT max(PAIRING_DATE) FROM flight_leg) "
+    f"QUALIFY row_number() OVER (PARTITION BY {_KEYS} ORDER BY "
+    + ", ".join(f"{c} ASC NULLS FIRST" for c in (*MATCH_KEY, *_DRIFT)) + ") = 1), "
+    f"c AS (SELECT {_KEYS}, {', '.join(_DRIFT)} FROM r QUALIFY row_number() OVER (PARTITION BY {_KEYS} ORDER BY "
+    + ", ".join(f"{c} ASC NULLS FIRST" for c in (*MATCH_KEY, *_DRIFT)) + ") = 1) "
+    "SELECT " + ", ".join(f"s.{k}" for k in MATCH_KEY) + ", "
+    + ", ".join(f"s.{c} AS {c}_stored, c.{c} AS {c}_current" for c in _DRIFT)
+    + f" FROM s JOIN c ON {_nse('s', 'c', MATCH_KEY)} WHERE "
+    + " OR ".join(f"s.{c} IS DISTINCT FROM c.{c}" for c in _DRIFT)
+)

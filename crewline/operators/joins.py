@@ -25,12 +25,14 @@ def _pairs(on: Keys) -> list[tuple[str, str]]:
 
 
 def join_null_safe(x: DataFrame, y: DataFrame, on: Keys, how: str = "inner",
-                   suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
+                   suffixes: tuple[str, str] = ("_x", "_y"), hint: str | None = None) -> DataFrame:
     """Join on keys that match null with null; only non-key names both sides share get suffixes.
 
     ``on`` lists key names, or ``(left_name, right_name)`` pairs for keys named differently.
     The output has the keys once (left names, left values) first, then the left's other columns,
-    then the right's other columns. ``how`` is ``inner`` or ``left``.
+    then the right's other columns. ``how`` is ``inner`` or ``left``. ``hint`` (for example
+    ``"merge"``) fixes the join strategy; give it only where the optimizer's size estimate is known
+    to be wrong, such as after an ``explode`` that multiplies rows.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
@@ -47,6 +49,8 @@ def join_null_safe(x: DataFrame, y: DataFrame, on: Keys, how: str = "inner",
     if clash:
         raise ValueError(f"suffixed names collide: {sorted(clash)}")
     xa, ya = x.alias("__jx"), y.alias("__jy")
+    if hint is not None:
+        xa, ya = xa.hint(hint), ya.hint(hint)
     cond = [F.col(f"__jx.`{a}`").eqNullSafe(F.col(f"__jy.`{b}`")) for a, b in pairs]
     joined = xa.join(ya, cond, how)
     return joined.select(

@@ -55,13 +55,18 @@ def conditional_latest(df: DataFrame, keys: Sequence[str], newest_only: Column,
                        order: Sequence[Column] | None = None) -> DataFrame:
     """Newest rows for rows of class ``newest_only``, every row of class ``keep_all``, nothing else.
 
-    The class must be fixed within a key (for example when it is decided by a key column), so
-    each key's newest stamp is taken among rows of its own class. Splitting the classes lets the
-    newest-only branch keep the map-side group limit that an ``OR`` filter would lose.
+    Recency is judged within the key among rows of the same class, so a newer row of another class
+    hides nothing. One window partitioned by the keys and the class serves both classes, so the
+    input is read once, and when the input is already partitioned on a subset of the keys the
+    window adds no shuffle.
     """
+    require_columns(df, keys)
+    order = list(order) if order is not None else newest_first()
+    cls, r = helper_name(df, "newest_class"), helper_name(df, "rank")
     newest = F.coalesce(newest_only, F.lit(False))
     every = F.coalesce(keep_all, F.lit(False)) & ~newest
-    return latest_per_key(df.where(newest), keys, order).unionByName(df.where(every))
+    ranked = df.withColumn(cls, newest).withColumn(r, F.rank().over(_by([*keys, cls]).orderBy(*order)))
+    return ranked.where((F.col(cls) & (F.col(r) == 1)) | every).drop(cls, r)
 
 
 def group_id(df: DataFrame, keys: Sequence[str], checkpoint: bool = True) -> DataFrame:

@@ -251,3 +251,31 @@ def require_source_schemas(tables: Mapping[str, DataFrame],
     bad = [f"{t}.{c} ({'wrong type' if p else 'missing'})" for t, c, p, ok in schema_findings(tables, subset) if not ok]
     if bad:
         raise SourceSchemaError("sources do not match the roster jobs: " + ", ".join(bad))
+
+
+DRIFT_COLUMNS = ("SCHED_DEPARTURE_TIME", "SCHED_ARRIVAL_TIME", "EQUIPMENT", "FIN_NO", "shed_dept_hour")
+
+
+def roster_value_drift(stored: DataFrame, current: DataFrame, lo, hi,
+                       columns: Sequence[str] = DRIFT_COLUMNS) -> DataFrame:
+    """Stored roster keys the current roster still produces, with schedule or aircraft values that
+    changed since the row was loaded (an insert-only load never updates them).
+
+    Each side is cut to one row per key first (the first in its own column order), so the
+    comparison cannot fan out. Output: the key, then ``<column>_stored`` and ``<column>_current``
+    for every compared column; only keys where some pair differs (null equal to null) appear.
+    """
+    if lo is None or hi is None:
+        return stored.limit(0).select(*ROSTER_MATCH_KEY)
+    keys = list(ROSTER_MATCH_KEY)
+    shared = [c for c in columns if c in stored.columns and c in current.columns]
+    old = stored.where(F.col("PAIRING_DATE").between(F.lit(lo), F.lit(hi))).select(*keys, *shared)
+    new = current.select(*keys, *shared)
+    j = join_first_match(old, new, keys, [F.col(c).asc_nulls_first() for c in old.columns],
+                         [F.col(c).asc_nulls_first() for c in new.columns], suffixes=("_stored", "_current"))
+    changed = None
+    for c in shared:
+        diff = ~F.col(f"{c}_stored").eqNullSafe(F.col(f"{c}_current"))
+        changed = diff if changed is None else changed | diff
+    pairs = [F.col(f"{c}_{side}") for c in shared for side in ("stored", "current")]
+    return j.where(changed if changed is not None else F.lit(False)).select(*keys, *pairs)

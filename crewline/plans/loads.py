@@ -72,19 +72,27 @@ class LoadLog:
     def __init__(self, spark: SparkSession, table: str, root: str | None = None):
         self.spark = spark
         self.root = (root or f"{checkpoint_dir(spark).rstrip('/')}/crewline-loads/{table.replace('.', '_')}")
+        self._seen: dict[str, list] = {}
+        self._ready = False
 
     @property
     def path(self) -> str:
         return f"{self.root}/log"
 
     def entries(self, run_id: str) -> list:
-        # An empty append creates the log folder on first use, so the read below always finds it.
-        self.spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(self.path)
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.path).where(F.col("run_id") == run_id).collect()
+        if run_id not in self._seen:
+            if not self._ready:
+                # An empty append creates the log folder on first use, so the read always finds it.
+                self.spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(self.path)
+                self._ready = True
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.path)
+            self._seen[run_id] = log.where(F.col("run_id") == run_id).collect()
+        return self._seen[run_id]
 
     def mark(self, run_id: str, attempt: int, phase: str, rows: int) -> None:
         row = [(run_id, attempt, phase, int(rows), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        self._seen.pop(run_id, None)
 
     def rows_path(self, run_id: str, attempt: int, part: str = "rows") -> str:
         safe = "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in run_id)
@@ -239,14 +247,16 @@ def backfill_new_rows(flight_history: DataFrame, flight_leg: DataFrame, master_p
 
 
 def backfill(spark: SparkSession, flight_history: DataFrame, flight_leg: DataFrame, master_pairing: DataFrame,
-             table: str, lo, hi, rules: RosterRules = LOOSE, runs_per_job: int = 14,
+             table: str, lo, hi, rules: RosterRules = LOOSE, runs_per_job: int = 31,
              flight_back: int = FLIGHT_BACK, pairing_back: int = PAIRING_BACK, ahead: int = AHEAD,
              log_root: str | None = None) -> list[LoadReport]:
     """Load a long past range as successive incremental runs, one per run date.
 
-    Runs are grouped ``runs_per_job`` at a time into one job each (each source row is repeated
-    at most ``runs_per_job`` times in it); groups run in date order so later ones see the rows
-    earlier ones appended. Every group is a staged append, so a stopped backfill resumes.
+    Runs are grouped ``runs_per_job`` at a time into one job each; groups run in date order so
+    later ones see the rows earlier ones appended. Inside a job a source row is repeated once per
+    run whose window holds it: at most ``runs_per_job`` and at most the window length (38 days for
+    pairings), so a job holds at most that many copies of the rows of its date span. Every group
+    is a staged append, so a stopped backfill resumes.
     """
     if runs_per_job < 1:
         raise ValueError("runs_per_job must be at least 1")

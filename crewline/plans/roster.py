@@ -123,14 +123,15 @@ def deadhead_legs(flight_leg: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     return first.where(F.col(dh)).drop(dh)
 
 
-def flight_legs_matched(flights: DataFrame, legs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def flight_legs_matched(flights: DataFrame, legs: DataFrame, scope: Sequence[str] = (),
+                        join_hint: str | None = None) -> DataFrame:
     """Each current flight paired with the operating legs that fly it (many-to-many).
 
     The match is on flight number, city pair and scheduled departure and arrival dates, null equal
     to null; the departure time is not compared. Shared non-key names get ``_x`` (flight) and
     ``_y`` (leg).
     """
-    return join_null_safe(flights, legs, _k(scope, MATCH_KEY), "inner")
+    return join_null_safe(flights, legs, _k(scope, MATCH_KEY), "inner", hint=join_hint)
 
 
 def active_assignments(master_pairing: DataFrame, rules: RosterRules = LOOSE, scope: Sequence[str] = ()) -> DataFrame:
@@ -158,13 +159,13 @@ def eligible_assignments(master_pairing: DataFrame, rules: RosterRules = LOOSE,
 
 
 def crew_on_flights(matched: DataFrame, assignments: DataFrame, rules: RosterRules = LOOSE,
-                    scope: Sequence[str] = ()) -> DataFrame:
+                    scope: Sequence[str] = (), join_hint: str | None = None) -> DataFrame:
     """People attached to matched legs by seat; placeholder crew removed; one row per person and
     seat leg departure (earliest flight, leg and assignment arrival first).
 
     The assignment's columns keep bare names, because nothing else carries them bare.
     """
-    joined = join_null_safe(matched, assignments, _k(scope, SEAT), "inner")
+    joined = join_null_safe(matched, assignments, _k(scope, SEAT), "inner", hint=join_hint)
     kept = joined.where(not_in_list("CREW_ID", rules.excluded_crew))
     spread = kept.repartition(*[F.col(c) for c in _k(scope, CREW_LEG)])
     return first_per_key(spread, _k(scope, CREW_DEDUP_KEY), _order(*JOIN_ORDER))
@@ -200,10 +201,16 @@ def crew_roster(resolved: DataFrame, scope: Sequence[str] = (), extra: Sequence[
 def roster_from_sources(flight_history: DataFrame, flight_leg: DataFrame, master_pairing: DataFrame,
                         rules: RosterRules = LOOSE, scope: Sequence[str] = (), extra: Sequence[str] = (),
                         with_hour: bool = True) -> DataFrame:
-    """The whole chain: current flights, operating legs, match, eligible crew, fleet rule, layout."""
+    """The whole chain: current flights, operating legs, match, eligible crew, fleet rule, layout.
+
+    With a ``scope`` the inputs are usually rows repeated once per scope value (``explode``), which
+    the optimizer does not count when it estimates sizes; the two joins are then pinned to
+    sort-merge so that no repeated side is broadcast on an estimate that is too small.
+    """
+    hint = "merge" if scope else None
     matched = flight_legs_matched(current_flights(flight_history, rules, scope),
-                                  operating_legs(flight_leg, rules, scope), scope)
-    crewed = crew_on_flights(matched, eligible_assignments(master_pairing, rules, scope), rules, scope)
+                                  operating_legs(flight_leg, rules, scope), scope, hint)
+    crewed = crew_on_flights(matched, eligible_assignments(master_pairing, rules, scope), rules, scope, hint)
     return crew_roster(fleet_seat_resolution(crewed, rules, scope), scope, extra, with_hour)
 
 

@@ -9,11 +9,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, app_name: str = "crewline") -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "crewline", driver_memory: str = "8g") -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
     On a cluster, pass no master and let ``spark-submit`` decide; shuffle partitions are then
-    taken from the cluster's defaults and resized at run time by adaptive execution.
+    taken from the cluster's defaults and resized at run time by adaptive execution. With a
+    local master the one JVM gets ``driver_memory`` (it holds every executor thread).
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -24,7 +25,8 @@ def build_session(master: str | None = None, app_name: str = "crewline") -> Spar
         .config("spark.sql.session.timeZone", "UTC")
     )
     if master:
-        builder = builder.master(master).config("spark.sql.shuffle.partitions", "8")
+        builder = (builder.master(master).config("spark.sql.shuffle.partitions", "8")
+                   .config("spark.driver.memory", driver_memory))
     return builder.getOrCreate()
 
 

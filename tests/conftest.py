@@ -23,6 +23,7 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", f"{work}/checkpoints")
+               .config("spark.driver.memory", "6g")
                .config("spark.sql.warehouse.dir", f"{work}/warehouse")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
