@@ -255,10 +255,10 @@ ROSTER_VALUE_DRIFT_SQL = (
     "(SELECT min(PAIRING_DATE) FROM flight_leg) AND (SELECT max(PAIRING_DATE) FROM flight_leg) "
     f"QUALIFY row_number() OVER (PARTITION BY {_KEYS} ORDER BY "
     + ", ".join(f"{c} ASC NULLS FIRST" for c in (*MATCH_KEY, *_DRIFT)) + ") = 1), "
-    f"c AS (SELECT {_KEYS}, {', '.join(_DRIFT)} FROM r QUALIFY row_number() OVER (PARTITION BY {_KEYS} ORDER BY "
+    f"cur AS (SELECT {_KEYS}, {', '.join(_DRIFT)} FROM r QUALIFY row_number() OVER (PARTITION BY {_KEYS} ORDER BY "
     + ", ".join(f"{c} ASC NULLS FIRST" for c in (*MATCH_KEY, *_DRIFT)) + ") = 1) "
     "SELECT " + ", ".join(f"s.{k}" for k in MATCH_KEY) + ", "
-    + ", ".join(f"s.{c} AS {c}_stored, c.{c} AS {c}_current" for c in _DRIFT)
-    + f" FROM s JOIN c ON {_nse('s', 'c', MATCH_KEY)} WHERE "
-    + " OR ".join(f"s.{c} IS DISTINCT FROM c.{c}" for c in _DRIFT)
+    + ", ".join(f"s.{c} AS {c}_stored, cur.{c} AS {c}_current" for c in _DRIFT)
+    + f" FROM s JOIN cur ON {_nse('s', 'cur', MATCH_KEY)} WHERE "
+    + " OR ".join(f"s.{c} IS DISTINCT FROM cur.{c}" for c in _DRIFT)
 )
