@@ -29,7 +29,19 @@ from crewline.operators.columns import all_null_columns, align_common_columns, p
 from crewline.operators.joins import join_anti
 from crewline.plans.audits import require_source_schemas
 from crewline.plans.rules import LOOSE, ROSTER_MATCH_KEY, STRICT, RosterRules
-from crewline.plans.roster import crew_base_by_month, roster_from_sources, roster_with_base
+from crewline.plans.roster import (
+    crew_base_by_month,
+    crew_candidates,
+    crew_roster,
+    current_flights,
+    eligible_assignments,
+    fleet_seat_resolution,
+    flight_legs_matched,
+    one_per_person_departure,
+    operating_legs,
+    roster_from_sources,
+    roster_with_base,
+)
 from crewline.session import checkpoint_dir
 from crewline.sources.sinks import (
     append_by_name,
@@ -215,32 +227,38 @@ def incremental_load(spark: SparkSession, flight_history: DataFrame, flight_leg:
 # ---------------------------------------------------------------- backfill
 
 
-def _explode_runs(df: DataFrame, date_col: str, back: int, ahead: int, lo: dt.date, hi: dt.date) -> DataFrame:
-    """Each row once per run date in ``[lo, hi]`` whose window ``[d - back, d + ahead]`` holds it."""
-    rows = scan_date_range(df, date_col, lo - dt.timedelta(days=back), hi + dt.timedelta(days=ahead))
-    d = F.col(date_col)
-    first = F.greatest(F.date_sub(d, ahead), F.lit(lo))
-    last = F.least(F.date_add(d, back), F.lit(hi))
-    return rows.withColumn("run_date", F.explode(F.sequence(first, last)))
-
-
 def backfill_new_rows(flight_history: DataFrame, flight_leg: DataFrame, master_pairing: DataFrame,
                       target: DataFrame, lo, hi, rules: RosterRules = LOOSE, flight_back: int = FLIGHT_BACK,
                       pairing_back: int = PAIRING_BACK, ahead: int = AHEAD) -> DataFrame:
     """What successive incremental runs for every date in ``[lo, hi]`` append, in one plan.
 
-    Each source row is repeated once per run whose window holds it and ``run_date`` joins every
-    key, so all runs are computed side by side. A key absent from the target is appended by the
-    first run that produces it, with all of that run's rows for it; later runs skip it.
+    Every version key contains the business date its window is cut on (the flight date for
+    flights, the pairing date for legs and assignments), so a key's versions are all inside a
+    run's window or all outside it. The version reductions and both joins therefore run once over
+    the span of all windows. Each joined crew row is then repeated once per run whose flight and
+    pairing windows both hold it (``run_date``), and only the last three steps, which compare rows
+    of different flights, run per run date. A key absent from the target is appended by the first
+    run that produces it, with all of that run's rows for it; later runs skip it.
     """
     lo, hi = _day(lo), _day(hi)
-    fh = _explode_runs(flight_history, "FLIGHT_DATE", flight_back, ahead, lo, hi)
-    fl = _explode_runs(flight_leg, "PAIRING_DATE", pairing_back, ahead, lo, hi)
-    mp = _explode_runs(master_pairing, "PAIRING_DATE", pairing_back, ahead, lo, hi)
-    runs = roster_from_sources(fh, fl, mp, rules, scope=("run_date",))
+    fh = scan_date_range(flight_history, "FLIGHT_DATE", lo - dt.timedelta(days=flight_back),
+                         hi + dt.timedelta(days=ahead))
+    fl = scan_date_range(flight_leg, "PAIRING_DATE", lo - dt.timedelta(days=pairing_back),
+                         hi + dt.timedelta(days=ahead))
+    mp = scan_date_range(master_pairing, "PAIRING_DATE", lo - dt.timedelta(days=pairing_back),
+                         hi + dt.timedelta(days=ahead))
+    matched = flight_legs_matched(current_flights(fh, rules), operating_legs(fl, rules))
+    candidates = crew_candidates(matched, eligible_assignments(mp, rules), rules)
+    fd, pd = F.col("FLIGHT_DATE_x"), F.col("PAIRING_DATE")
+    first = F.greatest(F.date_sub(fd, ahead), F.date_sub(pd, ahead), F.lit(lo))
+    last = F.least(F.date_add(fd, flight_back), F.date_add(pd, pairing_back), F.lit(hi))
+    runs = (candidates.where(fd.isNotNull() & pd.isNotNull() & (first <= last))
+            .withColumn("run_date", F.explode(F.sequence(first, last))))
+    scope = ("run_date",)
+    roster = crew_roster(fleet_seat_resolution(one_per_person_departure(runs, scope), rules, scope), scope)
     plo, phi = lo - dt.timedelta(days=pairing_back), hi + dt.timedelta(days=ahead)
     stored = target.where(F.col("PAIRING_DATE").between(F.lit(plo), F.lit(phi)))
-    fresh = join_anti(runs, stored, list(ROSTER_MATCH_KEY))
+    fresh = join_anti(roster, stored, list(ROSTER_MATCH_KEY))
     first_run = F.rank().over(Window.partitionBy(*ROSTER_MATCH_KEY).orderBy(F.col("run_date").asc()))
     chosen = fresh.withColumn("__first", first_run).where(F.col("__first") == 1).drop("__first", "run_date")
     return align_common_columns(chosen, target)
@@ -253,10 +271,10 @@ def backfill(spark: SparkSession, flight_history: DataFrame, flight_leg: DataFra
     """Load a long past range as successive incremental runs, one per run date.
 
     Runs are grouped ``runs_per_job`` at a time into one job each; groups run in date order so
-    later ones see the rows earlier ones appended. Inside a job a source row is repeated once per
-    run whose window holds it: at most ``runs_per_job`` and at most the window length (38 days for
-    pairings), so a job holds at most that many copies of the rows of its date span. Every group
-    is a staged append, so a stopped backfill resumes.
+    later ones see the rows earlier ones appended. Inside a job only the joined crew rows are
+    repeated, once per run whose windows hold them: at most ``runs_per_job`` times and at most the
+    flight window's length (34 days). Every group is a staged append, so a stopped backfill
+    resumes.
     """
     if runs_per_job < 1:
         raise ValueError("runs_per_job must be at least 1")

@@ -158,19 +158,33 @@ def eligible_assignments(master_pairing: DataFrame, rules: RosterRules = LOOSE,
     return seat_locked_assignments(active, rules, scope) if rules.seat_lock else active
 
 
-def crew_on_flights(matched: DataFrame, assignments: DataFrame, rules: RosterRules = LOOSE,
+def crew_candidates(matched: DataFrame, assignments: DataFrame, rules: RosterRules = LOOSE,
                     scope: Sequence[str] = (), join_hint: str | None = None) -> DataFrame:
-    """People attached to matched legs by seat; placeholder crew removed; one row per person and
-    seat leg departure (earliest flight, leg and assignment arrival first).
+    """People attached to matched legs by seat, placeholder crew removed; before de-duplication.
 
     The assignment's columns keep bare names, because nothing else carries them bare.
     """
     joined = join_null_safe(matched, assignments, _k(scope, SEAT), "inner", hint=join_hint)
-    kept = joined.where(not_in_list("CREW_ID", rules.excluded_crew))
-    spread = kept.repartition(*[F.col(c) for c in _k(scope, CREW_LEG)])
+    return joined.where(not_in_list("CREW_ID", rules.excluded_crew))
+
+
+def one_per_person_departure(candidates: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One row per person and seat leg departure: earliest flight, leg and assignment arrival.
+
+    This is where the crew rows are repartitioned once, on seat, city pair and departure date;
+    the later windows of the chain reuse that partitioning.
+    """
+    spread = candidates.repartition(*[F.col(c) for c in _k(scope, CREW_LEG)])
     return first_per_key(spread, _k(scope, CREW_DEDUP_KEY), _order(*JOIN_ORDER))
 
 
+def crew_on_flights(matched: DataFrame, assignments: DataFrame, rules: RosterRules = LOOSE,
+                    scope: Sequence[str] = (), join_hint: str | None = None) -> DataFrame:
+    """People attached to matched legs by seat; placeholder crew removed; one row per person and
+    seat leg departure (earliest flight, leg and assignment arrival first)."""
+    return one_per_person_departure(crew_candidates(matched, assignments, rules, scope, join_hint), scope)
+
+
 def fleet_class(rules: RosterRules = LOOSE):
     """1: pilot on the fleet type, 2: cabin crew on it, 3: anything else (nulls included)."""
     equip, ind = F.col("EQUIPMENT"), F.col("CREW_INDICATOR")

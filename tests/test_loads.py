@@ -5,6 +5,9 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import os
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -49,14 +52,15 @@ def test_rerun_after_a_stop_completes_the_staged_rows_exactly(spark, small_dir):
     assert sum(final.values()) == sum(original.values()) + staged_rows
 
 
-def test_backfill_equals_one_incremental_run_per_day(spark, small_dir):
-    lo, days = dt.date(2026, 10, 20), 5
-    batched = working_roster(spark, small_dir)
-    Ld.backfill(spark, *sources(spark, small_dir, *SOURCES), batched, lo, lo + dt.timedelta(days=days - 1),
-                runs_per_job=2)
-    daily = working_roster(spark, small_dir)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_backfill_equals_one_incremental_run_per_day(spark, folder):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    lo, days = dt.date(2026, 10, 27), 7
+    batched = working_roster(spark, data)
+    Ld.backfill(spark, *sources(spark, data, *SOURCES), batched, lo, lo + dt.timedelta(days=days - 1), runs_per_job=3)
+    daily = working_roster(spark, data)
     for i in range(days):
-        Ld.incremental_load(spark, *sources(spark, small_dir, *SOURCES), daily, lo + dt.timedelta(days=i))
+        Ld.incremental_load(spark, *sources(spark, data, *SOURCES), daily, lo + dt.timedelta(days=i))
     assert bag(spark.table(batched)) == bag(spark.table(daily))
 
 
@@ -104,8 +108,6 @@ def test_append_matches_columns_by_name(spark):
 
 
 def test_missing_source_column_stops_the_load(spark, small_dir):
-    import pytest
-
     from crewline.plans.audits import SourceSchemaError
 
     fh, fl, mp = sources(spark, small_dir, *SOURCES)
