@@ -22,14 +22,40 @@ def _by(keys: Sequence[str]):
     return Window.partitionBy(*[F.col(k) for k in keys])
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column] | None = None) -> DataFrame:
-    """Every row carrying its key's newest stamp; rows tied on the stamp are all kept."""
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column] | None = None,
+                   salt_buckets: int = 0) -> DataFrame:
+    """Every row carrying its key's newest stamp; rows tied on the stamp are all kept.
+
+    With ``salt_buckets > 1`` (default order only) a key is first split into that many buckets:
+    the newest rows of each bucket are found with the map-side group limit, each key's newest
+    stamp is taken from those with a partial aggregate, and the candidates are joined back to it.
+    No step then needs all rows of one key in one task, which matters when a single key (such as
+    a missing crew ID) holds a large share of the rows and many of them tie on the newest stamp.
+    """
     require_columns(df, keys)
+    if salt_buckets and salt_buckets > 1:
+        if order is not None:
+            raise ValueError("salted reduction supports the default newest-first order only")
+        return _salted_latest(df, list(keys), salt_buckets)
     order = list(order) if order is not None else newest_first()
     r = helper_name(df, "rank")
     return df.withColumn(r, F.rank().over(_by(keys).orderBy(*order))).where(F.col(r) == 1).drop(r)
 
 
+def _salted_latest(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    salt, r, sk, top = (helper_name(df, n) for n in ("salt", "rank", "stamp", "top"))
+    stamp = F.struct(F.col("UPDATE_DATE").isNull(), F.col("UPDATE_DATE"),
+                     F.col("UPDATE_TIME").isNull(), F.col("UPDATE_TIME"))
+    salted = df.withColumn(salt, F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets)))
+    candidates = (salted.withColumn(r, F.rank().over(_by([*keys, salt]).orderBy(*newest_first())))
+                  .where(F.col(r) == 1).drop(r, salt).withColumn(sk, stamp))
+    names = [f"{top}_{i}" for i in range(len(keys))]
+    newest = (candidates.groupBy(*keys).agg(F.max(sk).alias(top))
+              .select(*[F.col(k).alias(n) for k, n in zip(keys, names)], top))
+    joined = candidates.join(newest, [candidates[k].eqNullSafe(newest[n]) for k, n in zip(keys, names)], "inner")
+    return joined.where(F.col(sk) == F.col(top)).select(*[candidates[c] for c in df.columns])
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Exactly one row per key: the first in ``order``, which must make the choice deterministic
     (end it with a unique column such as an arrival sequence)."""
@@ -45,10 +71,10 @@ def filter_then_latest(df: DataFrame, predicate: Column, keys: Sequence[str],
 
 
 def latest_then_filter(df: DataFrame, keys: Sequence[str], predicate: Column,
-                       order: Sequence[Column] | None = None) -> DataFrame:
+                       order: Sequence[Column] | None = None, salt_buckets: int = 0) -> DataFrame:
     """Newest rows of each key, kept only when they pass ``predicate``: a newer failing row
     removes the key."""
-    return latest_per_key(df, keys, order).where(predicate)
+    return latest_per_key(df, keys, order, salt_buckets).where(predicate)
 
 
 def conditional_latest(df: DataFrame, keys: Sequence[str], newest_only: Column, keep_all: Column,

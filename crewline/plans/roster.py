@@ -140,7 +140,8 @@ def active_assignments(master_pairing: DataFrame, rules: RosterRules = LOOSE, sc
     Ties are all kept; a newer inactive row removes the person's older active rows for that date.
     """
     return latest_then_filter(master_pairing, _k(scope, ASSIGNMENT_KEY),
-                              F.col("PAIRING_STATUS") == F.lit(rules.active_status))
+                              F.col("PAIRING_STATUS") == F.lit(rules.active_status),
+                              salt_buckets=rules.hot_key_buckets)
 
 
 def seat_locked_assignments(assignments: DataFrame, rules: RosterRules = LOOSE,

@@ -165,3 +165,23 @@ def test_conditional_latest_keeps_shared_and_drops_others(spark):
     pos = F.col("PAIRING_POSITION")
     out = V.conditional_latest(df, ["seat", "PAIRING_POSITION"], pos.isin("CA"), pos.isin("FA"))
     assert rows(out, "src_seq") == [(2,), (3,), (4,)]
+
+
+def test_salted_reduction_equals_the_plain_window(spark, odd_dir):
+    mp = spark.read.parquet(f"{odd_dir}/master_pairing.parquet")
+    # A hot key: many open-seat rows (no crew ID) on one date, most tied on the newest stamp.
+    hot = spark.range(3000).select(
+        (F.col("id") + 10_000_000).alias("src_seq"), F.lit(None).cast("string").alias("CREW_ID"),
+        F.lit(D(2026, 10, 9)).alias("PAIRING_DATE"), F.lit("0042").alias("PAIRING_NO"),
+        F.lit("FA").alias("PAIRING_POSITION"), F.lit("A").alias("PAIRING_STATUS"), F.lit("FA").alias("CREW_INDICATOR"),
+        F.lit("2026-10").alias("BID_PERIOD"), F.lit("u").alias("UPDATED_BY"),
+        F.when(F.col("id") % 10 == 0, F.lit(D(2026, 9, 1))).otherwise(F.lit(D(2026, 9, 2))).alias("UPDATE_DATE"),
+        F.lit("08:00:00").alias("UPDATE_TIME"))
+    data = mp.unionByName(hot)
+    keys = ["CREW_ID", "PAIRING_DATE"]
+    plain = V.latest_per_key(data, keys)
+    salted = V.latest_per_key(data, keys, salt_buckets=8)
+    assert salted.columns == plain.columns
+    assert sorted(tuple(r) for r in salted.collect()) == sorted(tuple(r) for r in plain.collect())
+    active = R.active_assignments(data, LOOSE.with_(hot_key_buckets=8))
+    assert active.count() == R.active_assignments(data).count()
