@@ -6,6 +6,8 @@ returns a lazy DataFrame over the whole table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,8 +74,14 @@ SCAN_ROLLING_WINDOW_SQL = (
 )
 
 
-def scan_cached(spark: SparkSession, data_dir: str, name: str = "crewline_master_pairing") -> DataFrame:
-    """Assignment versions loaded once per session under a view name and served from cache after."""
+def scan_cached(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """Assignment versions loaded once per session under a view name and served from cache after.
+
+    The cache is keyed on the name; by default the name is derived from the data folder, so two
+    folders never share a cached view.
+    """
+    if name is None:
+        name = "crewline_master_pairing_" + hashlib.sha1(data_dir.encode()).hexdigest()[:12]
     return T.scan_cached(spark, name, lambda: load(spark, data_dir, "master_pairing"))
 
 

@@ -185,3 +185,14 @@ def test_salted_reduction_equals_the_plain_window(spark, odd_dir):
     assert sorted(tuple(r) for r in salted.collect()) == sorted(tuple(r) for r in plain.collect())
     active = R.active_assignments(data, LOOSE.with_(hot_key_buckets=8))
     assert active.count() == R.active_assignments(data).count()
+
+
+def test_cached_scan_is_served_once_per_name(spark, small_dir, odd_dir):
+    from crewline.jobs.operators import scan_cached
+
+    first = scan_cached(spark, small_dir, name="cached_assignments_test")
+    assert spark.catalog.isCached("cached_assignments_test")
+    again = scan_cached(spark, small_dir, name="cached_assignments_test")
+    assert again.count() == first.count()
+    other = scan_cached(spark, odd_dir)
+    assert other.count() == spark.read.parquet(f"{odd_dir}/master_pairing.parquet").count()
