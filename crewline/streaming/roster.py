@@ -1,15 +1,15 @@
 """Structured Streaming versions of the roster jobs.
 
-Both jobs use ``foreachBatch`` with a checkpoint. Every micro-batch is first landed in a folder
-named after its batch id (overwritten if the batch is replayed after a restart, so nothing lands
-twice), and the derived table is then recomputed from what has landed and published as a new
-version. The derived state therefore never depends on how the input was split into batches, and
-a version superseded by a later arrival leaves no trace.
+Both jobs use ``foreachBatch`` with a checkpoint, and neither deletes a file: new content always
+goes to new folders, and catalog entries are repointed. The derived state never depends on how
+the input was split into batches, and a version superseded by a later arrival leaves no trace.
 
 * ``stream_active_assignments`` keeps, per person and pairing date, the newest versions of every
-  status in a state table partitioned by pairing date. A batch rewrites only the dates it touches.
-* ``stream_roster_append`` keeps the rows an incremental load would append to a roster target,
-  recomputed over the run's bounded window after each batch.
+  status in a catalog table partitioned by pairing date. A batch reads and rewrites only the dates
+  it touches.
+* ``stream_roster_append`` appends each source's batches to a landing folder and republishes the
+  rows an incremental load would append to a roster target, recomputed over the run's bounded
+  window after each batch.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,24 +32,34 @@ from crewline.sources.sinks import publish_version
 _REFRESH_LOCK = threading.Lock()
 
 
-def land_batch(batch: DataFrame, batch_id: int, landing: str) -> None:
-    """Write one micro-batch under ``landing/batch=<id>``; a replayed batch replaces its folder."""
-    batch.write.mode("overwrite").parquet(f"{landing}/batch={batch_id}")
+def land_batch(batch: DataFrame, landing: str) -> None:
+    """Append one micro-batch to a landing folder.
+
+    A batch replayed after a restart may land twice; source rows are unique by ``src_seq`` and a
+    replay carries the same rows, so ``landed`` drops such copies and nothing is ever deleted.
+    """
+    batch.write.mode("append").parquet(landing)
 
 
 def prepare_landing(spark: SparkSession, landing: str, schema) -> None:
-    """Give a landing folder an empty, typed first part so it can be read before any batch."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{landing}/batch=-1")
+    """Create a landing folder with the source schema, so it can be read before any batch."""
+    spark.createDataFrame([], schema).write.mode("append").parquet(landing)
 
 
 def landed(spark: SparkSession, landing: str, schema) -> DataFrame:
-    """Every row landed so far, in the source schema."""
-    df = spark.read.option("basePath", landing).parquet(landing)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    """Every row landed so far, once each, in the source schema."""
+    df = spark.read.schema(schema).parquet(landing)
+    return df.dropDuplicates(["src_seq"])
 
 
 # ---------------------------------------------------------------- active assignments
 
+STATE_DAY = "state_day"
+
+
+def _state_day() -> Column:
+    return F.coalesce(F.date_format(F.col("PAIRING_DATE"), "yyyy-MM-dd"), F.lit("none"))
+
 
 def merge_assignment_versions(state: DataFrame, batch: DataFrame) -> DataFrame:
     """Newest versions per person and pairing date over the state plus a batch.
@@ -63,34 +73,36 @@ def merge_assignment_versions(state: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_per_key(unique, list(ASSIGNMENT_KEY))
 
 
-def stream_active_assignments(spark: SparkSession, stream: DataFrame, state_path: str, checkpoint: str,
-                              available_now: bool = True) -> StreamingQuery:
-    """Keep newest assignment versions in ``state_path`` as ``stream`` delivers rows.
+def stream_active_assignments(spark: SparkSession, stream: DataFrame, state_table: str, work: str,
+                              checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the newest assignment versions of every status in catalog table ``state_table``.
 
-    Read the active assignments with ``read_active_assignments``. Each batch reads the state only
-    for the pairing dates it touches (partition pruning), merges, stages the merged dates in the
-    work area and overwrites just those date partitions.
+    The table is partitioned by pairing date. Each batch reads the state of only the dates it
+    touches, merges the batch in, writes the merged dates to a new folder under ``work`` and points
+    those date partitions at it; other dates are neither read nor rewritten, and no file is ever
+    deleted. A batch replayed after a restart merges to the same rows. Read the active rows with
+    ``read_active_assignments``.
     """
     columns = stream.columns
-    schema = stream.schema
-    # An empty partitioned append creates the state folder, so every batch can read it.
-    spark.createDataFrame([], schema).write.mode("append").partitionBy("PAIRING_DATE").parquet(state_path)
+    if not spark.catalog.tableExists(state_table):
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stream.schema.fields)
+        spark.sql(f"CREATE TABLE {state_table} ({fields}, `{STATE_DAY}` string) USING parquet "
+                  f"PARTITIONED BY ({STATE_DAY}) LOCATION '{work.rstrip('/')}/state-root'")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        dates = [r[0] for r in batch.select("PAIRING_DATE").distinct().collect()]
-        if not dates:
+        days = [r[0] for r in batch.select(_state_day()).distinct().collect()]
+        if not days:
             return
-        known = [d for d in dates if d is not None]
-        touched = F.col("PAIRING_DATE").isin(known) if known else F.lit(False)
-        if None in dates:
-            touched = touched | F.col("PAIRING_DATE").isNull()
-        state = s.read.schema(schema).parquet(state_path).where(touched).select(*columns)
-        merged = merge_assignment_versions(state, batch.select(*columns))
-        staged = f"{checkpoint.rstrip('/')}/merged/batch={batch_id}"
-        merged.write.mode("overwrite").parquet(staged)
-        (s.read.parquet(staged).select(*columns).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("PAIRING_DATE").parquet(state_path))
+        state = s.table(state_table).where(F.col(STATE_DAY).isin(days)).select(*columns)
+        merged = merge_assignment_versions(state, batch.select(*columns)).withColumn(STATE_DAY, _state_day())
+        folder = f"{work.rstrip('/')}/state/batch-{batch_id}-{uuid.uuid4().hex[:12]}"
+        merged.write.mode("errorifexists").partitionBy(STATE_DAY).parquet(folder)
+        for day in days:
+            spec, where = f"PARTITION ({STATE_DAY} = '{day}')", f"{folder}/{STATE_DAY}={day}"
+            s.sql(f"ALTER TABLE {state_table} ADD IF NOT EXISTS {spec} LOCATION '{where}'")
+            s.sql(f"ALTER TABLE {state_table} {spec} SET LOCATION '{where}'")
+        s.catalog.refreshTable(state_table)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if available_now:
@@ -98,9 +110,9 @@ def stream_active_assignments(spark: SparkSession, stream: DataFrame, state_path
     return writer.start()
 
 
-def read_active_assignments(spark: SparkSession, state_path: str, columns, status: str = "A") -> DataFrame:
+def read_active_assignments(spark: SparkSession, state_table: str, columns, status: str = "A") -> DataFrame:
     """The active assignments the stream maintains, with the source's column order."""
-    return spark.read.parquet(state_path).where(F.col("PAIRING_STATUS") == F.lit(status)).select(*columns)
+    return spark.table(state_table).where(F.col("PAIRING_STATUS") == F.lit(status)).select(*columns)
 
 
 # ---------------------------------------------------------------- roster append
@@ -138,7 +150,7 @@ def stream_roster_append(spark: SparkSession, streams: dict[str, DataFrame], tar
         landing = f"{work}/landing/{name}"
 
         def process(batch: DataFrame, batch_id: int, landing=landing) -> None:
-            land_batch(batch, batch_id, landing)
+            land_batch(batch, landing)
             with _REFRESH_LOCK:
                 refresh_appended(batch.sparkSession, work, schemas, target, table, as_of, rules)
 

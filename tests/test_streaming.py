@@ -21,8 +21,16 @@ def test_newer_rows_first_then_older_then_restart(spark, odd_dir):
     # Newest versions arrive first, older ones later, so late older rows must not win.
     ordered = mp.orderBy(mp["UPDATE_DATE"].desc_nulls_first(), mp["src_seq"])
     ordered.repartitionByRange(3, mp["UPDATE_DATE"].desc_nulls_first()).write.parquet(f"{work}/input")
-    state, checkpoint = f"{work}/state", f"{work}/checkpoint"
+    table, checkpoint = "assignment_state_test", f"{work}/checkpoint"
     for _ in range(2):
         stream = spark.readStream.schema(mp.schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/input")
-        stream_active_assignments(spark, stream, state, checkpoint).awaitTermination()
-    assert bag(read_active_assignments(spark, state, mp.columns)) == bag(active_assignments(mp))
+        stream_active_assignments(spark, stream, table, work, checkpoint).awaitTermination()
+    assert bag(read_active_assignments(spark, table, mp.columns)) == bag(active_assignments(mp))
+
+
+def test_a_replayed_batch_changes_nothing(spark, odd_dir):
+    from crewline.streaming.roster import merge_assignment_versions
+
+    mp = load(spark, odd_dir, "master_pairing")
+    once = merge_assignment_versions(mp.limit(0), mp)
+    assert bag(merge_assignment_versions(once, mp)) == bag(once)
