@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crewline.jobs.common import STAMP_SQL, load, sources
+from crewline.jobs.roster import SOURCES as ROSTER_SOURCES
 from crewline.jobs.roster import matched, roster_rows
 from crewline.jobs.roster_sql import (
     HOUR_SQL,
@@ -262,3 +263,27 @@ ROSTER_VALUE_DRIFT_SQL = (
     + f" FROM s JOIN cur ON {_nse('s', 'cur', MATCH_KEY)} WHERE "
     + " OR ".join(f"s.{c} IS DISTINCT FROM cur.{c}" for c in _DRIFT)
 )
+
+
+def pairing_base_mismatch(spark: SparkSession, data_dir: str, lo: str = "2026-07", hi: str = "2027-01") -> DataFrame:
+    """Trips of the strict roster whose first leg leaves from none of the person's bases."""
+    strict = R.roster_from_sources(*sources(spark, data_dir, *ROSTER_SOURCES), STRICT, extra=("BID_PERIOD",),
+                                   with_hour=False)
+    bases = R.crew_base_by_month(load(spark, data_dir, "master_schedule"), lo, hi)
+    return A.pairing_base_mismatch(R.roster_with_base(strict, bases))
+
+
+PAIRING_BASE_MISMATCH_SQL = (
+    f"WITH rb AS ({roster_with_base_sql()}), "
+    "f AS (SELECT PAIRING_NO, PAIRING_DATE, CREW_ID, SCHED_DEPARTURE_DATE, SCHED_DEPARTURE_TIME, DEPARTING_CITY "
+    "FROM rb QUALIFY row_number() OVER (PARTITION BY PAIRING_NO, PAIRING_DATE, CREW_ID ORDER BY "
+    "SCHED_DEPARTURE_DATE ASC NULLS LAST, SCHED_DEPARTURE_TIME ASC NULLS LAST, FLIGHT_NO ASC NULLS LAST, "
+    "DEPARTING_CITY ASC NULLS LAST) = 1), "
+    "b AS (SELECT PAIRING_NO, PAIRING_DATE, CREW_ID, list_sort(list_distinct(list(BASE) FILTER (WHERE BASE IS NOT NULL))) "
+    "AS bases FROM rb GROUP BY ALL) "
+    "SELECT f.PAIRING_NO, f.PAIRING_DATE, f.CREW_ID, f.SCHED_DEPARTURE_DATE AS first_departure_date, "
+    "f.SCHED_DEPARTURE_TIME AS first_departure_time, f.DEPARTING_CITY AS first_departing_city, b.bases "
+    "FROM f JOIN b ON f.PAIRING_NO IS NOT DISTINCT FROM b.PAIRING_NO AND f.PAIRING_DATE IS NOT DISTINCT FROM "
+    "b.PAIRING_DATE AND f.CREW_ID IS NOT DISTINCT FROM b.CREW_ID "
+    "WHERE len(b.bases) > 0 AND NOT coalesce(list_contains(b.bases, f.DEPARTING_CITY), false)"
+)

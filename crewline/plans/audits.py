@@ -279,3 +279,24 @@ def roster_value_drift(stored: DataFrame, current: DataFrame, lo, hi,
         changed = diff if changed is None else changed | diff
     pairs = [F.col(f"{c}_{side}") for c in shared for side in ("stored", "current")]
     return j.where(changed if changed is not None else F.lit(False)).select(*keys, *pairs)
+
+
+def pairing_base_mismatch(roster: DataFrame) -> DataFrame:
+    """Trips whose first rostered leg does not leave from any of the person's bases.
+
+    ``roster`` carries ``BASE`` (as ``roster_with_base`` gives it; a person with two bases has two
+    rows per leg). Per pairing, pairing date and person the first leg is the earliest scheduled
+    departure (date, then time, then flight number and city, missing values last), found with one
+    grouped minimum; the bases are the distinct non-missing ``BASE`` values. Only trips with at
+    least one known base appear.
+    """
+    trip = ["PAIRING_NO", "PAIRING_DATE", "CREW_ID"]
+    parts = ["SCHED_DEPARTURE_DATE", "SCHED_DEPARTURE_TIME", "FLIGHT_NO", "DEPARTING_CITY"]
+    first = F.struct(*[x for c in parts for x in (F.col(c).isNull().alias(f"{c}_missing"), F.col(c))])
+    per_trip = roster.groupBy(*trip).agg(F.min(first).alias("first"),
+                                         F.array_sort(F.collect_set("BASE")).alias("bases"))
+    city = F.col("first.DEPARTING_CITY")
+    return (per_trip.where((F.size("bases") > 0) & ~F.coalesce(F.array_contains("bases", city), F.lit(False)))
+            .select(*trip, F.col("first.SCHED_DEPARTURE_DATE").alias("first_departure_date"),
+                    F.col("first.SCHED_DEPARTURE_TIME").alias("first_departure_time"),
+                    city.alias("first_departing_city"), "bases"))

@@ -75,6 +75,7 @@ PAIRS = [
     (au.crew_daily_legs, au.CREW_DAILY_LEGS_SQL),
     (au.double_booked_seats, au.DOUBLE_BOOKED_SEATS_SQL),
     (au.roster_value_drift, au.ROSTER_VALUE_DRIFT_SQL),
+    (au.pairing_base_mismatch, au.PAIRING_BASE_MISMATCH_SQL),
     (ld.roster_incremental_load, rs.ROSTER_INCREMENTAL_LOAD_SQL),
     (ld.roster_strict_incremental, rs.ROSTER_STRICT_INCREMENTAL_SQL),
     (ld.count_rows_written, rs.COUNT_ROWS_WRITTEN_SQL),
