@@ -2,6 +2,7 @@
 
 from crewline.functions.expressions import (
     case_label,
+    date_offset,
     fill_null,
     hour_of_day,
     in_list,
@@ -15,6 +16,7 @@ from crewline.functions.expressions import (
 
 __all__ = [
     "case_label",
+    "date_offset",
     "fill_null",
     "hour_of_day",
     "in_list",

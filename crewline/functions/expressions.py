@@ -90,3 +90,8 @@ def case_label(branches: Sequence[tuple[Column, object]], default) -> Column:
 def month_label(date: str | Column) -> Column:
     """yyyy-MM text of a date; null for a null date."""
     return F.date_format(_col(date), "yyyy-MM")
+
+
+def date_offset(date: str | Column, days: int) -> Column:
+    """The date shifted by whole days (negative goes back); null for a null date."""
+    return F.date_add(_col(date), F.lit(int(days)))

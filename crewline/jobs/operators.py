@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from crewline.functions.expressions import (
     case_label,
+    date_offset,
     fill_null,
     hour_of_day,
     in_list,
@@ -387,6 +388,25 @@ def month_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
 MONTH_LABEL_SQL = "SELECT src_seq, PAIRING_DATE, strftime(PAIRING_DATE, '%Y-%m') AS BID_DATE FROM master_pairing"
 
 
+def date_offset_job(spark: SparkSession, data_dir: str, back: int = 3, ahead: int = 30) -> DataFrame:
+    """For each flight version, the first and last run date whose rolling window reads it.
+
+    A run on date ``r`` reads flight dates in ``[r - back, r + ahead]``, so a version dated ``d`` is
+    read by the runs from ``d - ahead`` through ``d + back``; a version updated after the last of
+    them is never loaded.
+    """
+    return load(spark, data_dir, "flight_history").select(
+        "src_seq", "FLIGHT_DATE",
+        date_offset("FLIGHT_DATE", -ahead).alias("first_run_date"),
+        date_offset("FLIGHT_DATE", back).alias("last_run_date"))
+
+
+DATE_OFFSET_SQL = (
+    "SELECT src_seq, FLIGHT_DATE, CAST(FLIGHT_DATE - INTERVAL 30 DAY AS DATE) AS first_run_date, "
+    "CAST(FLIGHT_DATE + INTERVAL 3 DAY AS DATE) AS last_run_date FROM flight_history"
+)
+
+
 # ---------------------------------------------------------------- joins
 
 

@@ -49,6 +49,7 @@ PAIRS = [
     (op.fill_null_job, op.FILL_NULL_SQL),
     (op.case_label_job, op.CASE_LABEL_SQL),
     (op.month_label_job, op.MONTH_LABEL_SQL),
+    (op.date_offset_job, op.DATE_OFFSET_SQL),
     (ro.current_flights, rs.CURRENT_FLIGHTS_SQL),
     (ro.operating_legs, rs.OPERATING_LEGS_SQL),
     (ro.flight_legs_matched, rs.FLIGHT_LEGS_MATCHED_SQL),

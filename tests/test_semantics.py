@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from crewline.functions.expressions import hour_of_day, not_in_list, version_stamp
+from crewline.functions.expressions import date_offset, hour_of_day, not_in_list, version_stamp
 from crewline.operators import columns as C
 from crewline.operators import joins as J
 from crewline.operators import versions as V
@@ -107,6 +107,18 @@ def test_active_assignments_newer_inactive_removes_older_active(spark, small_dir
     assert rows(locked, "src_seq") == [(4,), (6,)]
 
 
+def test_date_offset_crosses_months_years_and_leap_days(spark):
+    df = spark.createDataFrame([(1, D(2026, 1, 2)), (2, D(2028, 2, 28)), (3, None), (4, D(2026, 12, 30))],
+                               "src_seq long, d date")
+    out = df.select("src_seq", date_offset("d", -3).alias("back"), date_offset("d", 2).alias("ahead"))
+    assert rows(out, "src_seq", "back", "ahead") == [
+        (1, D(2025, 12, 30), D(2026, 1, 4)),
+        (2, D(2028, 2, 25), D(2028, 3, 1)),
+        (3, None, None),
+        (4, D(2026, 12, 27), D(2027, 1, 1)),
+    ]
+
+
 def test_exclusion_list_keeps_missing_and_lookalike_ids(spark):
     df = spark.createDataFrame([("7",), ("16",), (" 7",), ("07",), (None,), ("37",)], "CREW_ID string")
     assert sorted(r[0] or "" for r in df.where(not_in_list("CREW_ID", ["7", "37"])).collect()) == ["", " 7", "07", "16"]
