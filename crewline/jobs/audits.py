@@ -287,3 +287,24 @@ PAIRING_BASE_MISMATCH_SQL = (
     "b.PAIRING_DATE AND f.CREW_ID IS NOT DISTINCT FROM b.CREW_ID "
     "WHERE len(b.bases) > 0 AND NOT coalesce(list_contains(b.bases, f.DEPARTING_CITY), false)"
 )
+
+
+def pairing_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legs of the strict roster that do not leave from where the person's previous leg of the same
+    trip arrived."""
+    return A.pairing_continuity_breaks(roster_rows(spark, data_dir, STRICT))
+
+
+_LEG_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in A.LEG_ORDER)
+PAIRING_CONTINUITY_BREAKS_SQL = (
+    f"{roster_ctes(True)}, "
+    "l AS (SELECT DISTINCT PAIRING_NO, PAIRING_DATE, CREW_ID, " + ", ".join(A.LEG_ORDER) + " FROM r "
+    "WHERE CREW_ID IS NOT NULL), "
+    "s AS (SELECT *, lag(FLIGHT_NO) OVER w AS previous_flight_no, "
+    "lag(SCHED_DEPARTURE_DATE) OVER w AS previous_departure_date, "
+    "lag(ARRIVAL_CITY) OVER w AS previous_arrival_city, row_number() OVER w AS k FROM l "
+    f"WINDOW w AS (PARTITION BY PAIRING_NO, PAIRING_DATE, CREW_ID ORDER BY {_LEG_ORDER})) "
+    "SELECT PAIRING_NO, PAIRING_DATE, CREW_ID, previous_flight_no, previous_departure_date, previous_arrival_city, "
+    "FLIGHT_NO, SCHED_DEPARTURE_DATE, SCHED_DEPARTURE_TIME, DEPARTING_CITY FROM s "
+    "WHERE k > 1 AND previous_arrival_city IS DISTINCT FROM DEPARTING_CITY"
+)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from crewline.functions.expressions import newest_first
 from crewline.operators.columns import helper_name, require_columns
+from crewline.operators.sequence import global_row_numbers
 
 
 def _by(keys: Sequence[str]):
@@ -99,27 +100,9 @@ def group_id(df: DataFrame, keys: Sequence[str], checkpoint: bool = True) -> Dat
     """The distinct keys numbered 1, 2, ... in key order (ascending, nulls last), without gaps.
 
     A global ``row_number`` would pull every key into one task. Instead the distinct keys are
-    range-partitioned and sorted, numbered inside each partition, and shifted by the sizes of
-    the partitions before them. The numbered keys are checkpointed so that the partition sizes
-    and the numbers come from the same materialised data.
+    numbered with ``global_row_numbers``: range-partitioned, numbered inside each partition and
+    shifted by the sizes of the partitions before them.
     """
     require_columns(df, keys)
     order = [F.col(k).asc_nulls_last() for k in keys]
-    distinct = df.select(*keys).distinct()
-    pid, local = helper_name(distinct, "part"), helper_name(distinct, "local")
-    numbered = (distinct.repartitionByRange(*order)
-                .withColumn(pid, F.spark_partition_id())
-                .withColumn(local, F.row_number().over(Window.partitionBy(pid).orderBy(*order))))
-    if checkpoint:
-        numbered = numbered.checkpoint(eager=True)
-    sizes = sorted((r[pid], r["n"]) for r in numbered.groupBy(pid).agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, total = {}, 0
-    for part, n in sizes:
-        offsets[part] = total
-        total += n
-    if offsets:
-        offset = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o).cast("bigint"))])
-        gid = (F.col(local) + offset[F.col(pid)]).cast("bigint")
-    else:
-        gid = F.col(local).cast("bigint")
-    return numbered.select(*keys, gid.alias("group_id"))
+    return global_row_numbers(df.select(*keys).distinct(), order, "group_id", checkpoint).select(*keys, "group_id")

@@ -15,6 +15,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from crewline.functions.expressions import not_in_list, valid_padded_time
 from crewline.operators.joins import join_anti, join_first_match, join_null_safe
+from crewline.operators.sequence import with_previous
 from crewline.operators.versions import latest_then_filter
 from crewline.plans.rules import DROP_CODES, EXCLUDED_CREW_IDS, ROSTER_MATCH_KEY, SEAT, SINGLE_SEATS
 
@@ -300,3 +301,28 @@ def pairing_base_mismatch(roster: DataFrame) -> DataFrame:
             .select(*trip, F.col("first.SCHED_DEPARTURE_DATE").alias("first_departure_date"),
                     F.col("first.SCHED_DEPARTURE_TIME").alias("first_departure_time"),
                     city.alias("first_departing_city"), "bases"))
+
+
+TRIP = ("PAIRING_NO", "PAIRING_DATE", "CREW_ID")
+LEG_ORDER = ("SCHED_DEPARTURE_DATE", "SCHED_DEPARTURE_TIME", "FLIGHT_NO", "DEPARTING_CITY", "ARRIVAL_CITY")
+
+
+def pairing_continuity_breaks(roster: DataFrame) -> DataFrame:
+    """Legs of a trip that do not leave from the city where the person's previous leg arrived.
+
+    A trip is one person's legs on one pairing and pairing date; rows without a crew ID belong to
+    no one and are skipped. Repeated roster rows of one leg count once. Legs follow each other by
+    scheduled departure date, then departure time text, flight number and cities (missing values
+    last). The previous leg comes from ``with_previous``, which never sorts a whole trip in one
+    task. A missing city differs from a known one. Output: the trip, the previous leg's flight,
+    departure date and arrival city, then the leg's flight, departure date, time and city.
+    """
+    legs = roster.where(F.col("CREW_ID").isNotNull()).select(*TRIP, *LEG_ORDER).distinct()
+    order = [F.col(c).asc_nulls_last() for c in LEG_ORDER]
+    chained = with_previous(legs, list(TRIP), order, ["FLIGHT_NO", "SCHED_DEPARTURE_DATE", "ARRIVAL_CITY"])
+    broken = F.col("prev_exists") & ~F.col("prev_ARRIVAL_CITY").eqNullSafe(F.col("DEPARTING_CITY"))
+    return chained.where(broken).select(
+        *TRIP, F.col("prev_FLIGHT_NO").alias("previous_flight_no"),
+        F.col("prev_SCHED_DEPARTURE_DATE").alias("previous_departure_date"),
+        F.col("prev_ARRIVAL_CITY").alias("previous_arrival_city"), "FLIGHT_NO", "SCHED_DEPARTURE_DATE",
+        "SCHED_DEPARTURE_TIME", "DEPARTING_CITY")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from crewline.functions.expressions import date_offset, hour_of_day, not_in_list, version_stamp
 from crewline.operators import columns as C
 from crewline.operators import joins as J
+from crewline.operators import sequence as Q
 from crewline.operators import versions as V
 from crewline.plans import roster as R
 from crewline.plans.rules import LOOSE, STRICT
@@ -208,3 +209,32 @@ def test_cached_scan_is_served_once_per_name(spark, small_dir, odd_dir):
     assert again.count() == first.count()
     other = scan_cached(spark, odd_dir)
     assert other.count() == spark.read.parquet(f"{odd_dir}/master_pairing.parquet").count()
+
+
+def test_previous_row_spans_partitions_of_a_hot_group(spark):
+    # One hot key holds most rows; null keys form their own group; one group has a single row.
+    data = [("hot", i % 7, i) for i in range(300)] + [(None, 2, 1000), (None, 1, 1001), ("solo", 5, 2000)]
+    data += [("cold", 3, 3000 + i) for i in range(5)]
+    df = spark.createDataFrame(data, "k string, v int, id long")
+    spark.conf.set("spark.sql.shuffle.partitions", "6")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spread = df.repartitionByRange(F.col("k").asc_nulls_last(), "v", "id").where(F.col("k") == "hot")
+        assert spread.select(F.spark_partition_id()).distinct().count() > 2
+        out = Q.with_previous(df, ["k"], [F.col("v").asc(), F.col("id").asc()], ["id", "v"])
+        got = {r["id"]: (r["prev_exists"], r["prev_id"], r["prev_v"]) for r in out.collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    expected = {}
+    for key in {k for k, _, _ in data}:
+        members = sorted((v, i) for k, v, i in data if k == key)
+        for n, (v, i) in enumerate(members):
+            expected[i] = (True, members[n - 1][1], members[n - 1][0]) if n else (False, None, None)
+    assert got == expected
+
+
+def test_global_row_numbers_are_dense_and_ordered(spark):
+    df = spark.range(0, 500).select((F.col("id") * 7 % 500).alias("x"))
+    out = Q.global_row_numbers(df, [F.col("x").asc()], "n").collect()
+    assert sorted((r["n"], r["x"]) for r in out) == [(i + 1, i) for i in range(500)]
