@@ -9,6 +9,7 @@ from crewline.functions.expressions import (
     month_label,
     newest_first,
     not_in_list,
+    seconds_of_day,
     stamp_ties,
     valid_padded_time,
     version_stamp,
@@ -23,6 +24,7 @@ __all__ = [
     "month_label",
     "newest_first",
     "not_in_list",
+    "seconds_of_day",
     "stamp_ties",
     "valid_padded_time",
     "version_stamp",

@@ -62,6 +62,13 @@ def valid_padded_time(time: str | Column) -> Column:
     return _col(time).rlike(PADDED_TIME_PATTERN)
 
 
+def seconds_of_day(time: str | Column) -> Column:
+    """Seconds since midnight of ``HH:mm:ss`` text; null unless the text is a valid padded time."""
+    t = _col(time)
+    parts = [F.substring(t, start, 2).cast("int") for start in (1, 4, 7)]
+    return F.when(valid_padded_time(t), parts[0] * 3600 + parts[1] * 60 + parts[2])
+
+
 def fill_null(c: str | Column, value) -> Column:
     """Replace null with a constant."""
     return F.coalesce(_col(c), F.lit(value))

@@ -308,3 +308,32 @@ PAIRING_CONTINUITY_BREAKS_SQL = (
     "FLIGHT_NO, SCHED_DEPARTURE_DATE, SCHED_DEPARTURE_TIME, DEPARTING_CITY FROM s "
     "WHERE k > 1 AND previous_arrival_city IS DISTINCT FROM DEPARTING_CITY"
 )
+
+
+def short_connections(spark: SparkSession, data_dir: str, min_minutes: int = 30) -> DataFrame:
+    """Same-airport connections of the strict roster shorter than ``min_minutes`` (default 30)."""
+    return A.short_connections(roster_rows(spark, data_dir, STRICT), min_minutes)
+
+
+def _seconds_sql(time: str) -> str:
+    return (f"CASE WHEN regexp_full_match({time}, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') THEN "
+            f"CAST(substr({time}, 1, 2) AS INTEGER) * 3600 + CAST(substr({time}, 4, 2) AS INTEGER) * 60 "
+            f"+ CAST(substr({time}, 7, 2) AS INTEGER) END")
+
+
+_CONNECTION_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in (*A.LEG_ORDER, "SCHED_ARRIVAL_DATE", "SCHED_ARRIVAL_TIME"))
+SHORT_CONNECTIONS_SQL = (
+    f"{roster_ctes(True)}, "
+    "l AS (SELECT DISTINCT PAIRING_NO, PAIRING_DATE, CREW_ID, " + ", ".join(A.LEG_ORDER)
+    + ", SCHED_ARRIVAL_DATE, SCHED_ARRIVAL_TIME FROM r WHERE CREW_ID IS NOT NULL), "
+    "s AS (SELECT *, lag(FLIGHT_NO) OVER w AS previous_flight_no, lag(ARRIVAL_CITY) OVER w AS previous_city, "
+    "lag(SCHED_ARRIVAL_DATE) OVER w AS previous_arrival_date, lag(SCHED_ARRIVAL_TIME) OVER w AS previous_arrival_time, "
+    "row_number() OVER w AS k FROM l "
+    f"WINDOW w AS (PARTITION BY PAIRING_NO, PAIRING_DATE, CREW_ID ORDER BY {_CONNECTION_ORDER})), "
+    "g AS (SELECT *, ((SCHED_DEPARTURE_DATE - previous_arrival_date) * 86400 "
+    f"+ {_seconds_sql('SCHED_DEPARTURE_TIME')} - {_seconds_sql('previous_arrival_time')}) / 60.0 "
+    "AS connection_minutes FROM s WHERE k > 1 AND previous_city = DEPARTING_CITY) "
+    "SELECT PAIRING_NO, PAIRING_DATE, CREW_ID, previous_flight_no, previous_arrival_date, previous_arrival_time, "
+    "DEPARTING_CITY AS connection_city, FLIGHT_NO, SCHED_DEPARTURE_DATE, SCHED_DEPARTURE_TIME, connection_minutes "
+    "FROM g WHERE connection_minutes < 30"
+)

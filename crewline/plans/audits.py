@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from crewline.functions.expressions import not_in_list, valid_padded_time
+from crewline.functions.expressions import not_in_list, seconds_of_day, valid_padded_time
 from crewline.operators.joins import join_anti, join_first_match, join_null_safe
 from crewline.operators.sequence import with_previous
 from crewline.operators.versions import latest_then_filter
@@ -326,3 +326,29 @@ def pairing_continuity_breaks(roster: DataFrame) -> DataFrame:
         F.col("prev_SCHED_DEPARTURE_DATE").alias("previous_departure_date"),
         F.col("prev_ARRIVAL_CITY").alias("previous_arrival_city"), "FLIGHT_NO", "SCHED_DEPARTURE_DATE",
         "SCHED_DEPARTURE_TIME", "DEPARTING_CITY")
+
+
+def short_connections(roster: DataFrame, min_minutes: int = 30) -> DataFrame:
+    """Consecutive legs of a trip that connect at one airport with less than ``min_minutes`` between
+    the scheduled arrival and the next scheduled departure; overlaps show as negative minutes.
+
+    Legs follow each other as in ``pairing_continuity_breaks`` (arrival date and time break the
+    remaining ties); repeated roster rows of one leg count once. Both times are local times of the
+    same airport, so their difference needs no time zone. Only legs that leave from the known city
+    where the previous leg arrived, with both times valid ``HH:mm:ss`` text, are judged.
+    """
+    arrival = ("SCHED_ARRIVAL_DATE", "SCHED_ARRIVAL_TIME")
+    legs = roster.where(F.col("CREW_ID").isNotNull()).select(*TRIP, *LEG_ORDER, *arrival).distinct()
+    order = [F.col(c).asc_nulls_last() for c in (*LEG_ORDER, *arrival)]
+    chained = with_previous(legs, list(TRIP), order, ["FLIGHT_NO", "ARRIVAL_CITY", *arrival])
+    seconds = (F.datediff("SCHED_DEPARTURE_DATE", "prev_SCHED_ARRIVAL_DATE") * 86400
+               + seconds_of_day("SCHED_DEPARTURE_TIME") - seconds_of_day("prev_SCHED_ARRIVAL_TIME"))
+    minutes = seconds / F.lit(60.0)
+    connected = F.col("prev_exists") & (F.col("prev_ARRIVAL_CITY") == F.col("DEPARTING_CITY"))
+    return (chained.where(connected).withColumn("connection_minutes", minutes)
+            .where(F.col("connection_minutes") < F.lit(float(min_minutes)))
+            .select(*TRIP, F.col("prev_FLIGHT_NO").alias("previous_flight_no"),
+                    F.col("prev_SCHED_ARRIVAL_DATE").alias("previous_arrival_date"),
+                    F.col("prev_SCHED_ARRIVAL_TIME").alias("previous_arrival_time"),
+                    F.col("DEPARTING_CITY").alias("connection_city"), "FLIGHT_NO", "SCHED_DEPARTURE_DATE",
+                    "SCHED_DEPARTURE_TIME", "connection_minutes"))

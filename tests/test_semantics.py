@@ -13,6 +13,7 @@ from crewline.operators import columns as C
 from crewline.operators import joins as J
 from crewline.operators import sequence as Q
 from crewline.operators import versions as V
+from crewline.plans import audits as A
 from crewline.plans import roster as R
 from crewline.plans.rules import LOOSE, STRICT
 
@@ -238,3 +239,32 @@ def test_global_row_numbers_are_dense_and_ordered(spark):
     df = spark.range(0, 500).select((F.col("id") * 7 % 500).alias("x"))
     out = Q.global_row_numbers(df, [F.col("x").asc()], "n").collect()
     assert sorted((r["n"], r["x"]) for r in out) == [(i + 1, i) for i in range(500)]
+
+
+def test_short_connections_and_continuity_breaks(spark):
+    cols = ("PAIRING_NO string, PAIRING_DATE date, CREW_ID string, FLIGHT_NO string, DEPARTING_CITY string, "
+            "ARRIVAL_CITY string, SCHED_DEPARTURE_DATE date, SCHED_DEPARTURE_TIME string, "
+            "SCHED_ARRIVAL_DATE date, SCHED_ARRIVAL_TIME string")
+    p, day, nxt = "P1", D(2026, 11, 1), D(2026, 11, 2)
+    legs = [
+        (p, day, "c1", "100", "AAA", "BBB", day, "08:00:00", day, "09:00:00"),
+        (p, day, "c1", "100", "AAA", "BBB", day, "08:00:00", day, "09:00:00"),  # repeated row
+        (p, day, "c1", "101", "BBB", "CCC", day, "09:20:00", day, "23:50:00"),  # 20 min sit: short
+        (p, day, "c1", "102", "CCC", "DDD", nxt, "00:05:00", nxt, "01:00:00"),  # over midnight: 15 min
+        (p, day, "c1", "103", "DDD", "EEE", nxt, "00:30:00", nxt, "02:00:00"),  # overlap: -30 min
+        (p, day, "c1", "104", "XXX", "YYY", nxt, "05:00:00", nxt, "06:00:00"),  # city change: a break
+        (p, day, "c1", "105", "YYY", "ZZZ", nxt, "6:10:00", nxt, "07:00:00"),   # malformed time
+        (p, day, "c1", "106", "ZZZ", "AAA", nxt, "09:00:00", nxt, "10:00:00"),  # long sit
+        (p, day, None, "200", "AAA", "BBB", day, "08:00:00", day, "09:00:00"),  # no crew ID
+        (p, day, None, "201", "BBB", "CCC", day, "09:05:00", day, "10:00:00"),
+        (p, day, "c2", "300", "AAA", None, day, "08:00:00", day, "09:00:00"),   # missing arrival city
+        (p, day, "c2", "301", "BBB", "CCC", day, "09:05:00", day, "10:00:00"),
+    ]
+    roster = spark.createDataFrame(legs, cols)
+    short = A.short_connections(roster, 30)
+    assert rows(short, "FLIGHT_NO", "connection_city", "connection_minutes") == [
+        ("101", "BBB", 20.0), ("102", "CCC", 15.0), ("103", "DDD", -30.0)]
+    breaks = A.pairing_continuity_breaks(roster)
+    # Departure time orders as text, so the unpadded 6:10:00 of 105 falls after 09:00:00 of 106.
+    assert rows(breaks, "CREW_ID", "previous_flight_no", "FLIGHT_NO") == [
+        ("c1", "103", "104"), ("c1", "104", "106"), ("c1", "106", "105"), ("c2", "300", "301")]
