@@ -21,6 +21,7 @@ from crewline.plans import audits as A
 from crewline.plans import roster as R
 from crewline.plans.loads import rebuild_rows, without_empty_columns
 from crewline.plans.rules import DROP_CODES, EXCLUDED_CREW_IDS, SINGLE_SEATS, STRICT
+from crewline.session import reliable_checkpoint
 from crewline.sources.tables import SOURCE_TABLES
 
 
@@ -35,7 +36,7 @@ def _nse(a: str, b: str, cols) -> str:
 def rebuilt_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rebuild's rows with default ranges, checkpointed, empty columns removed (not written)."""
     rows = rebuild_rows(*sources(spark, data_dir, "flight_history", "flight_leg", "master_pairing", "master_schedule"))
-    return without_empty_columns(rows.checkpoint(eager=True))
+    return without_empty_columns(reliable_checkpoint(rows))
 
 
 REBUILD_SQL = roster_with_base_sql(

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewline.operators.columns import helper_name, require_columns
+from crewline.session import reliable_checkpoint
 
 
 def global_row_numbers(df: DataFrame, order: Sequence[Column], name: str = "row_number",
@@ -35,7 +36,7 @@ def global_row_numbers(df: DataFrame, order: Sequence[Column], name: str = "row_
                 .withColumn(pid, F.spark_partition_id())
                 .withColumn(mid, F.monotonically_increasing_id()))
     if checkpoint:
-        numbered = numbered.checkpoint(eager=True)
+        numbered = reliable_checkpoint(numbered)
     sizes = sorted((r[pid], r["n"]) for r in numbered.groupBy(pid).agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, total = {}, 0
     for part, n in sizes:

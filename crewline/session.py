@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "crewline", driver_memory: str = "8g") -> SparkSession:
@@ -49,6 +49,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back, cutting its lineage.
+
+    Later actions read the written rows instead of recomputing the plan, and a lost executor
+    costs no recomputation from the sources.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared folder for one job's written tables."""
     base = checkpoint_dir(spark).rstrip("/")
