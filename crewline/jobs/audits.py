@@ -338,3 +338,19 @@ SHORT_CONNECTIONS_SQL = (
     "DEPARTING_CITY AS connection_city, FLIGHT_NO, SCHED_DEPARTURE_DATE, SCHED_DEPARTURE_TIME, connection_minutes "
     "FROM g WHERE connection_minutes < 30"
 )
+
+
+def duty_streaks(spark: SparkSession, data_dir: str, min_days: int = 1) -> DataFrame:
+    """Runs of consecutive duty days per person on the strict roster (every run by default)."""
+    return A.duty_streaks(roster_rows(spark, data_dir, STRICT), min_days)
+
+
+DUTY_STREAKS_SQL = (
+    f"{roster_ctes(True)}, "
+    "d AS (SELECT DISTINCT CREW_ID, SCHED_DEPARTURE_DATE AS duty_day FROM r "
+    "WHERE CREW_ID IS NOT NULL AND SCHED_DEPARTURE_DATE IS NOT NULL), "
+    "n AS (SELECT *, (duty_day - DATE '1970-01-01') - row_number() OVER (PARTITION BY CREW_ID ORDER BY duty_day) "
+    "AS run FROM d) "
+    "SELECT CREW_ID, min(duty_day) AS first_day, max(duty_day) AS last_day, count(*) AS days FROM n "
+    "GROUP BY CREW_ID, run"
+)

@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from crewline.functions.expressions import not_in_list, seconds_of_day, valid_padded_time
 from crewline.operators.joins import join_anti, join_first_match, join_null_safe
-from crewline.operators.sequence import with_previous
+from crewline.operators.sequence import global_row_numbers, with_previous
 from crewline.operators.versions import latest_then_filter
 from crewline.plans.rules import DROP_CODES, EXCLUDED_CREW_IDS, ROSTER_MATCH_KEY, SEAT, SINGLE_SEATS
 
@@ -352,3 +352,23 @@ def short_connections(roster: DataFrame, min_minutes: int = 30) -> DataFrame:
                     F.col("prev_SCHED_ARRIVAL_TIME").alias("previous_arrival_time"),
                     F.col("DEPARTING_CITY").alias("connection_city"), "FLIGHT_NO", "SCHED_DEPARTURE_DATE",
                     "SCHED_DEPARTURE_TIME", "connection_minutes"))
+
+
+def duty_streaks(roster: DataFrame, min_days: int = 1) -> DataFrame:
+    """Runs of consecutive calendar days on which a person has rostered legs, of at least
+    ``min_days`` days: the person, the first and last day and the number of days.
+
+    A duty day is a leg's scheduled departure date; rows without a crew ID or date are skipped.
+    The distinct (person, day) rows are numbered in that order across the whole table; inside a
+    run the day number minus the row number is constant, so one grouped aggregate on the person and
+    that difference gives every run, with partial aggregation before the shuffle.
+    """
+    days = (roster.where(F.col("CREW_ID").isNotNull() & F.col("SCHED_DEPARTURE_DATE").isNotNull())
+            .select("CREW_ID", F.col("SCHED_DEPARTURE_DATE").alias("duty_day")).distinct())
+    numbered = global_row_numbers(days, [F.col("CREW_ID").asc(), F.col("duty_day").asc()], "n")
+    run = (F.datediff("duty_day", F.lit("1970-01-01").cast("date")).cast("bigint") - F.col("n")).alias("run")
+    return (numbered.groupBy("CREW_ID", run)
+            .agg(F.min("duty_day").alias("first_day"), F.max("duty_day").alias("last_day"),
+                 F.count(F.lit(1)).alias("days"))
+            .where(F.col("days") >= F.lit(min_days))
+            .select("CREW_ID", "first_day", "last_day", "days"))

@@ -79,6 +79,7 @@ PAIRS = [
     (au.pairing_base_mismatch, au.PAIRING_BASE_MISMATCH_SQL),
     (au.pairing_continuity_breaks, au.PAIRING_CONTINUITY_BREAKS_SQL),
     (au.short_connections, au.SHORT_CONNECTIONS_SQL),
+    (au.duty_streaks, au.DUTY_STREAKS_SQL),
     (ld.roster_incremental_load, rs.ROSTER_INCREMENTAL_LOAD_SQL),
     (ld.roster_strict_incremental, rs.ROSTER_STRICT_INCREMENTAL_SQL),
     (ld.count_rows_written, rs.COUNT_ROWS_WRITTEN_SQL),

@@ -268,3 +268,15 @@ def test_short_connections_and_continuity_breaks(spark):
     # Departure time orders as text, so the unpadded 6:10:00 of 105 falls after 09:00:00 of 106.
     assert rows(breaks, "CREW_ID", "previous_flight_no", "FLIGHT_NO") == [
         ("c1", "103", "104"), ("c1", "104", "106"), ("c1", "106", "105"), ("c2", "300", "301")]
+
+
+def test_duty_streaks_split_on_gaps_and_people(spark):
+    cols = "CREW_ID string, SCHED_DEPARTURE_DATE date, FLIGHT_NO string"
+    legs = [("a", D(2026, 12, 30), "1"), ("a", D(2026, 12, 30), "2"), ("a", D(2026, 12, 31), "3"),
+            ("a", D(2027, 1, 1), "4"), ("a", D(2027, 1, 3), "5"), ("b", D(2027, 1, 2), "6"),
+            ("b", D(2027, 1, 3), "7"), (None, D(2027, 1, 1), "8"), ("c", None, "9")]
+    out = A.duty_streaks(spark.createDataFrame(legs, cols))
+    assert rows(out, "CREW_ID", "first_day", "last_day", "days") == [
+        ("a", D(2026, 12, 30), D(2027, 1, 1), 3), ("a", D(2027, 1, 3), D(2027, 1, 3), 1),
+        ("b", D(2027, 1, 2), D(2027, 1, 3), 2)]
+    assert rows(A.duty_streaks(spark.createDataFrame(legs, cols), 2), "CREW_ID", "days") == [("a", 3), ("b", 2)]
