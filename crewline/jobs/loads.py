@@ -75,7 +75,7 @@ def roster_range_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roster_backfill_range(spark: SparkSession, data_dir: str, lo: str = "2026-10-01", hi: str = "2026-12-31",
-                          runs_per_job: int = 31) -> DataFrame:
+                          runs_per_job: int = 92) -> DataFrame:
     """Every row a backfill of daily incremental runs over ``[lo, hi]`` appended to the roster."""
     table = working_roster(spark, data_dir)
     reports = Ld.backfill(spark, *sources(spark, data_dir, *SOURCES), table, lo, hi, LOOSE, runs_per_job)

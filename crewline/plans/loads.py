@@ -265,7 +265,7 @@ def backfill_new_rows(flight_history: DataFrame, flight_leg: DataFrame, master_p
 
 
 def backfill(spark: SparkSession, flight_history: DataFrame, flight_leg: DataFrame, master_pairing: DataFrame,
-             table: str, lo, hi, rules: RosterRules = LOOSE, runs_per_job: int = 31,
+             table: str, lo, hi, rules: RosterRules = LOOSE, runs_per_job: int = 92,
              flight_back: int = FLIGHT_BACK, pairing_back: int = PAIRING_BACK, ahead: int = AHEAD,
              log_root: str | None = None) -> list[LoadReport]:
     """Load a long past range as successive incremental runs, one per run date.
@@ -273,8 +273,10 @@ def backfill(spark: SparkSession, flight_history: DataFrame, flight_leg: DataFra
     Runs are grouped ``runs_per_job`` at a time into one job each; groups run in date order so
     later ones see the rows earlier ones appended. Inside a job only the joined crew rows are
     repeated, once per run whose windows hold them: at most ``runs_per_job`` times and at most the
-    flight window's length (34 days). Every group is a staged append, so a stopped backfill
-    resumes.
+    flight window's length (34 days). Because of that cap, a larger group costs little more per
+    row, while every extra group reduces its own overlapping source span again; the default, a
+    quarter, takes one job for three months. Every group is a staged append, so a stopped backfill
+    resumes, losing at most the group in progress.
     """
     if runs_per_job < 1:
         raise ValueError("runs_per_job must be at least 1")
