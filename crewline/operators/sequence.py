@@ -28,7 +28,9 @@ def global_row_numbers(df: DataFrame, order: Sequence[Column], name: str = "row_
     inside a partition comes from ``monotonically_increasing_id`` (partition id in the high bits,
     position in the low bits), so no further shuffle is needed. The range bounds come from a
     sample, so the numbered rows are checkpointed to the session's checkpoint folder: the partition
-    sizes (one collected row per partition) and the numbers then describe the same data.
+    sizes and the numbers then describe the same data. Each row finds its partition's offset through
+    a broadcast join with a table of one row per non-empty partition, a size bounded by the
+    partition count rather than by the data.
     """
     pid, mid = helper_name(df, "part"), helper_name(df, "mono")
     order = list(order)
@@ -38,17 +40,16 @@ def global_row_numbers(df: DataFrame, order: Sequence[Column], name: str = "row_
     if checkpoint:
         numbered = reliable_checkpoint(numbered)
     sizes = sorted((r[pid], r["n"]) for r in numbered.groupBy(pid).agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, total = {}, 0
+    offsets, total = [], 0
     for part, n in sizes:
-        offsets[part] = total
+        offsets.append((part, total))
         total += n
+    off = helper_name(df, "offset")
+    table = df.sparkSession.createDataFrame(offsets, f"{pid} int, {off} bigint")
     local = F.col(mid) - F.shiftleft(F.col(pid).cast("bigint"), 33) + F.lit(1)
-    if offsets:
-        offset = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o).cast("bigint"))])
-        number = (local + offset[F.col(pid)]).cast("bigint")
-    else:
-        number = local.cast("bigint")
-    return numbered.withColumn(name, number).drop(pid, mid)
+    number = (local + F.col(off)).cast("bigint")
+    return (numbered.join(F.broadcast(table), pid, "inner")
+            .select(*df.columns, number.alias(name)))
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column], columns: Sequence[str],
