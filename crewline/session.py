@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,10 +64,12 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def strip_scheme(path: str) -> str:
-    """Local filesystem path of a ``file:`` URI, for callers that need ``os`` access."""
-    return path[len("file:"):] if path.startswith("file:") else path
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet to a fresh folder under the shared one, and read back.
 
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or os.path.isabs(path)
+    Unlike a checkpoint, the rows are computed only once, and later steps read only the columns they
+    need.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
