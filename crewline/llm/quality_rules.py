@@ -36,7 +36,7 @@ RULES = (
     Rule("over three exclamation marks in ten words", lambda t: 10 * t.n_shouts > 3 * t.n_words),
     Rule("over three words of ten in capitals", lambda t: 10 * t.n_upper > 3 * t.n_words),
     Rule("over one word in five equals the word before", lambda t: 5 * t.n_same_neighbours > t.n_words),
-    Rule("over three lines of ten repeat an earlier one", lambda t: 10 * t.n_dup_lines > 3 * len(t.lines)),
+    Rule("over half of the lines repeat an earlier one", lambda t: 2 * t.n_dup_lines > len(t.lines)),
     Rule("words of over 20 characters on average", lambda t: t.word_chars > 20 * t.n_words),
 )
 COSTS = pa.schema([("rule", pa.int32()), ("seconds", pa.float64()), ("rejected", pa.int64())])
