@@ -69,6 +69,13 @@ class TokenEncoder:
     def _library(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _apart(self, words: list[str]) -> list[bytes]:
+        """The ids of each word; one call for all of them is cheaper than one for each."""
+        found = self.library.encode(" ".join(words), add_special_tokens=False)
+        ids, word = np.array(found.ids, "<u4").tobytes(), np.array(found.word_ids)
+        cuts = [0, *(4 * np.flatnonzero(np.diff(word)) + 4).tolist(), len(ids)]
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+
     def _words(self, text: str) -> bytes:
         words = PLAIN_SPLIT.findall(text.lower())
         try:
@@ -76,8 +83,8 @@ class TokenEncoder:
         except KeyError:
             if len(self.known) > self.remember:
                 self.known.clear()
-            for word in set(words).difference(self.known):
-                self.known[word] = self._library(word)
+            new = list(set(words).difference(self.known))
+            self.known.update(zip(new, self._apart(new), strict=True))
             return b"".join(map(self.known.__getitem__, words))
 
 
