@@ -36,8 +36,8 @@ class PieceCounter:
         self.by_word = (not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces)
                         and self.library.normalize(probe) == SPACE + probe.replace(" ", SPACE))
         words = [p[1:] for p in pieces if p[0] == SPACE and len(p) > 1 and SPACE not in p[1:]]
-        self.whole = frozenset(w for w, ids in zip(words, self.library.encode(words, num_threads=1), strict=True)
-                               if len(ids) == 1)
+        proven = (w for w, ids in zip(words, self.library.encode(words, num_threads=1), strict=True) if len(ids) == 1)
+        self.whole = frozenset(["", *proven])  # a space that ends the text is a token, too
 
     def count(self, text: str | None) -> int:
         if not text:
