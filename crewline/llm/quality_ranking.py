@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewline.llm.text_measures import TextMeasures
-from crewline.llm.texts import keep_texts, measure_texts
+from crewline.llm.texts import bounded_sample, keep_texts, measure_texts
 
 
 def text_features(text: str | None) -> list[float]:
@@ -80,19 +80,18 @@ def fit_ranking(features: np.ndarray, labels: np.ndarray, pairs: int = 100_000,
 
 def train_ranking(documents: DataFrame, labels: DataFrame, label: str = "quality", id_column: str = "doc_id",
                   text: str = "text", most_rows: int = 20_000) -> RankingModel:
-    """Fit on at most ``most_rows`` labelled documents, taken in the order of a hash of their id.
+    """Fit on a random sample of at most ``most_rows`` labelled documents.
 
     Rows of ``labels`` without an id or with another label than 0 or 1 are ignored.
     """
     usable = labels.where(F.col(id_column).isNotNull() & F.col(label).isin(0, 1))
-    sample = (usable.select(F.col(id_column).alias("labelled"), F.col(label).cast("int").alias("label"))
-              .orderBy(F.xxhash64("labelled"), "labelled", "label").limit(most_rows))
+    sample = bounded_sample(usable.select(F.col(id_column).alias("labelled"), F.col(label).cast("int").alias("label")), most_rows)
     rows = (documents.select(F.col(id_column).alias("labelled"), F.col(text).alias("text"))
             .join(F.broadcast(sample), "labelled"))  # at most most_rows ids
     found = measure_texts(rows, "text", ["labelled", "label"], pa.schema([("features", pa.list_(pa.float64()))]),
                           lambda texts: [[text_features(t) for t in texts]])
     # Repeated document ids could make the join larger than the sample.
-    table = found.orderBy(F.xxhash64("labelled"), "labelled", "label", "features").limit(most_rows).toArrow()
+    table = found.orderBy("labelled", "label", "features").limit(most_rows).toArrow()
     width = len(text_features(None))
     features = np.array(table["features"].to_pylist(), float).reshape(-1, width)
     return fit_ranking(features, table["label"].to_numpy())

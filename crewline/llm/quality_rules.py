@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from crewline.llm.text_measures import TextMeasures
-from crewline.llm.texts import keep_texts, measure_texts, slices
+from crewline.llm.texts import bounded_sample, keep_texts, measure_texts, slices
 
 
 class Rule(NamedTuple):
@@ -43,7 +43,7 @@ COSTS = pa.schema([("rule", pa.int32()), ("seconds", pa.float64()), ("rejected",
 
 
 def order_rules(documents: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", sample_rows: int = 500) -> list[Rule]:
-    """``rules`` by rejections per second on ``sample_rows`` texts, chosen by a hash of the text.
+    """``rules`` by rejections per second on a random sample of up to ``sample_rows`` texts.
 
     Each rule is timed on fresh measures, as if it came first. Without texts the order stays.
     """
@@ -57,8 +57,7 @@ def order_rules(documents: DataFrame, rules: Sequence[Rule] = RULES, text: str =
                     found.append({"rule": i, "seconds": time.thread_time() - start, "rejected": rejected})
                 yield pa.RecordBatch.from_pylist(found, COSTS)
 
-    texts = documents.select(F.col(text).alias("text to time"))
-    sample = texts.orderBy(F.xxhash64("text to time")).limit(sample_rows)
+    sample = bounded_sample(documents.select(text), sample_rows)
     costs = (sample.mapInArrow(run, from_arrow_schema(COSTS)).groupBy("rule")
              .agg(F.sum("seconds").alias("seconds"), F.sum("rejected").alias("rejected")).collect())
     worth = {r["rule"]: r["rejected"] / max(r["seconds"], 1e-9) for r in costs}

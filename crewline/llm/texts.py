@@ -31,6 +31,15 @@ def slices(batch: pa.RecordBatch, column: int, max_bytes: int = SLICE_BYTES) ->
         yield batch.slice(start, end - start)
 
 
+def bounded_sample(rows: DataFrame, most_rows: int, seed: int = 5) -> DataFrame:
+    """All of ``rows``, or a random sample of up to ``most_rows`` if there are more.
+
+    Each task draws its own share, so that no task gets more than the sample.
+    """
+    n = rows.count()
+    return rows if n <= most_rows else rows.sample(fraction=0.95 * most_rows / n, seed=seed).limit(most_rows)
+
+
 def measure_texts(rows: DataFrame, text: str | Column, carry: Sequence[str | Column], fields: pa.Schema,
                   measure: Callable[[list[str | None]], Sequence[Sequence]]) -> DataFrame:
     """The ``carry`` columns of ``rows`` with the ``fields`` that ``measure`` computes from its texts.

@@ -15,6 +15,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewline.llm.texts import bounded_sample
+
 FEATURES = ("length", "depth", "digits", "entropy", "parameters", "labels", "hyphens", "domain_bad", "domain_seen")
 
 
@@ -86,13 +88,12 @@ def as_vectors(rows: DataFrame, domains: DataFrame, usual: float) -> DataFrame:
 
 def train_url_model(labelled: DataFrame, url: str = "url", bad: str = "bad", most_rows: int = 20_000, trees: int = 20,
                     depth: int = 4, smoothing: float = 20.0) -> UrlModel:
-    """Trees trained from at most ``most_rows`` distinct labelled urls, taken in the order of a hash.
+    """Trees trained from the distinct urls in a random sample of at most ``most_rows`` labelled ones.
 
     ``bad`` is a boolean; rows without it are ignored. Bad and good urls weigh the same in total.
     """
-    sample = (labelled.where(F.col(bad).isNotNull()).select(F.col(url).alias("url"), F.col(bad).cast("double").alias("bad"))
-              .distinct().orderBy(F.xxhash64("url"), "url", "bad").limit(most_rows))
-    rows = with_features(sample, "url").cache()
+    known = labelled.where(F.col(bad).isNotNull()).select(F.col(url).alias("url"), F.col(bad).cast("double").alias("bad"))
+    rows = with_features(bounded_sample(known, most_rows).distinct(), "url").cache()
     counts = rows.agg(F.count("*").alias("n"), F.coalesce(F.sum("bad"), F.lit(0.0)).alias("bad")).first()
     usual = counts["bad"] / max(counts["n"], 1)
     domains = (rows.groupBy(F.col("lexical.domain").alias("of_domain"))
