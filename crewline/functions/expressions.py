@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A time of day with a one- or two-digit hour 0-23 and two-digit minutes and seconds.
-LOOSE_TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+LOOSE_TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # A time of day written exactly HH:mm:ss.
-PADDED_TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+PADDED_TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -63,10 +63,10 @@ def valid_padded_time(time: str | Column) -> Column:
 
 
 def seconds_of_day(time: str | Column) -> Column:
-    """Seconds since midnight of ``HH:mm:ss`` text; null unless the text is a valid padded time."""
+    """Seconds since midnight of ``H:mm:ss`` or ``HH:mm:ss`` text; null for null or any other form."""
     t = _col(time)
-    parts = [F.substring(t, start, 2).cast("int") for start in (1, 4, 7)]
-    return F.when(valid_padded_time(t), parts[0] * 3600 + parts[1] * 60 + parts[2])
+    parts = [F.substring(F.lpad(t, 8, "0"), start, 2).cast("int") for start in (1, 4, 7)]
+    return F.when(t.rlike(LOOSE_TIME_PATTERN), parts[0] * 3600 + parts[1] * 60 + parts[2])
 
 
 def fill_null(c: str | Column, value) -> Column:

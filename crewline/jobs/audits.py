@@ -9,6 +9,7 @@ from crewline.jobs.roster import SOURCES as ROSTER_SOURCES
 from crewline.jobs.roster import matched, roster_rows
 from crewline.jobs.roster_sql import (
     HOUR_SQL,
+    seconds_sql,
     MATCHED_CTE,
     MATCH_KEY,
     assignments_cte,
@@ -19,9 +20,8 @@ from crewline.jobs.roster_sql import (
 )
 from crewline.plans import audits as A
 from crewline.plans import roster as R
-from crewline.plans.loads import rebuild_rows, without_empty_columns
+from crewline.plans.loads import rebuild_rows
 from crewline.plans.rules import DROP_CODES, EXCLUDED_CREW_IDS, SINGLE_SEATS, STRICT
-from crewline.session import reliable_checkpoint
 from crewline.sources.tables import SOURCE_TABLES
 
 
@@ -34,9 +34,8 @@ def _nse(a: str, b: str, cols) -> str:
 
 
 def rebuilt_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rebuild's rows with default ranges, checkpointed, empty columns removed (not written)."""
-    rows = rebuild_rows(*sources(spark, data_dir, "flight_history", "flight_leg", "master_pairing", "master_schedule"))
-    return without_empty_columns(reliable_checkpoint(rows))
+    """The rebuild's rows with default ranges (a plan; nothing written)."""
+    return rebuild_rows(*sources(spark, data_dir, "flight_history", "flight_leg", "master_pairing", "master_schedule"))
 
 
 REBUILD_SQL = roster_with_base_sql(
@@ -243,18 +242,15 @@ MALFORMED_TIME_QUARANTINE_SQL = (
 
 
 def roster_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored roster rows, within the legs' pairing-date span, whose values the current roster
-    (loose rules) now gives differently."""
-    lo, hi = A.pairing_date_bounds(load(spark, data_dir, "flight_leg"))
-    return A.roster_value_drift(load(spark, data_dir, "roster"), roster_rows(spark, data_dir), lo, hi)
+    """Stored roster rows whose values the current roster (loose rules) now gives differently."""
+    return A.roster_value_drift(load(spark, data_dir, "roster"), roster_rows(spark, data_dir))
 
 
 _DRIFT = ("SCHED_DEPARTURE_TIME", "SCHED_ARRIVAL_TIME", "EQUIPMENT", "FIN_NO", "shed_dept_hour")
 _KEYS = ", ".join(MATCH_KEY)
 ROSTER_VALUE_DRIFT_SQL = (
     f"{roster_ctes()}, "
-    f"s AS (SELECT {_KEYS}, {', '.join(_DRIFT)} FROM roster WHERE PAIRING_DATE BETWEEN "
-    "(SELECT min(PAIRING_DATE) FROM flight_leg) AND (SELECT max(PAIRING_DATE) FROM flight_leg) "
+    f"s AS (SELECT {_KEYS}, {', '.join(_DRIFT)} FROM roster "
     f"QUALIFY row_number() OVER (PARTITION BY {_KEYS} ORDER BY "
     + ", ".join(f"{c} ASC NULLS FIRST" for c in (*MATCH_KEY, *_DRIFT)) + ") = 1), "
     f"cur AS (SELECT {_KEYS}, {', '.join(_DRIFT)} FROM r QUALIFY row_number() OVER (PARTITION BY {_KEYS} ORDER BY "
@@ -266,19 +262,19 @@ ROSTER_VALUE_DRIFT_SQL = (
 )
 
 
-def pairing_base_mismatch(spark: SparkSession, data_dir: str, lo: str = "2026-07", hi: str = "2027-01") -> DataFrame:
+def pairing_base_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips of the strict roster whose first leg leaves from none of the person's bases."""
     strict = R.roster_from_sources(*sources(spark, data_dir, *ROSTER_SOURCES), STRICT, extra=("BID_PERIOD",),
                                    with_hour=False)
-    bases = R.crew_base_by_month(load(spark, data_dir, "master_schedule"), lo, hi)
+    bases = R.crew_base_by_month(load(spark, data_dir, "master_schedule"))
     return A.pairing_base_mismatch(R.roster_with_base(strict, bases))
 
 
 PAIRING_BASE_MISMATCH_SQL = (
-    f"WITH rb AS ({roster_with_base_sql()}), "
+    f"WITH rb AS (SELECT * FROM ({roster_with_base_sql(all_months=True)}) WHERE CREW_ID IS NOT NULL), "
     "f AS (SELECT PAIRING_NO, PAIRING_DATE, CREW_ID, SCHED_DEPARTURE_DATE, SCHED_DEPARTURE_TIME, DEPARTING_CITY "
     "FROM rb QUALIFY row_number() OVER (PARTITION BY PAIRING_NO, PAIRING_DATE, CREW_ID ORDER BY "
-    "SCHED_DEPARTURE_DATE ASC NULLS LAST, SCHED_DEPARTURE_TIME ASC NULLS LAST, FLIGHT_NO ASC NULLS LAST, "
+    f"SCHED_DEPARTURE_DATE ASC NULLS LAST, {seconds_sql('SCHED_DEPARTURE_TIME')} ASC NULLS LAST, SCHED_DEPARTURE_TIME ASC NULLS LAST, FLIGHT_NO ASC NULLS LAST, "
     "DEPARTING_CITY ASC NULLS LAST) = 1), "
     "b AS (SELECT PAIRING_NO, PAIRING_DATE, CREW_ID, list_sort(list_distinct(list(BASE) FILTER (WHERE BASE IS NOT NULL))) "
     "AS bases FROM rb GROUP BY ALL) "
@@ -296,7 +292,8 @@ def pairing_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.pairing_continuity_breaks(roster_rows(spark, data_dir, STRICT))
 
 
-_LEG_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in A.LEG_ORDER)
+_LEG_TERMS = ("SCHED_DEPARTURE_DATE", seconds_sql("SCHED_DEPARTURE_TIME"), *A.LEG_ORDER[1:])
+_LEG_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in _LEG_TERMS)
 PAIRING_CONTINUITY_BREAKS_SQL = (
     f"{roster_ctes(True)}, "
     "l AS (SELECT DISTINCT PAIRING_NO, PAIRING_DATE, CREW_ID, " + ", ".join(A.LEG_ORDER) + " FROM r "
@@ -316,13 +313,7 @@ def short_connections(spark: SparkSession, data_dir: str, min_minutes: int = 30)
     return A.short_connections(roster_rows(spark, data_dir, STRICT), min_minutes)
 
 
-def _seconds_sql(time: str) -> str:
-    return (f"CASE WHEN regexp_full_match({time}, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') THEN "
-            f"CAST(substr({time}, 1, 2) AS INTEGER) * 3600 + CAST(substr({time}, 4, 2) AS INTEGER) * 60 "
-            f"+ CAST(substr({time}, 7, 2) AS INTEGER) END")
-
-
-_CONNECTION_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in (*A.LEG_ORDER, "SCHED_ARRIVAL_DATE", "SCHED_ARRIVAL_TIME"))
+_CONNECTION_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in (*_LEG_TERMS, "SCHED_ARRIVAL_DATE", "SCHED_ARRIVAL_TIME"))
 SHORT_CONNECTIONS_SQL = (
     f"{roster_ctes(True)}, "
     "l AS (SELECT DISTINCT PAIRING_NO, PAIRING_DATE, CREW_ID, " + ", ".join(A.LEG_ORDER)
@@ -332,7 +323,7 @@ SHORT_CONNECTIONS_SQL = (
     "row_number() OVER w AS k FROM l "
     f"WINDOW w AS (PARTITION BY PAIRING_NO, PAIRING_DATE, CREW_ID ORDER BY {_CONNECTION_ORDER})), "
     "g AS (SELECT *, ((SCHED_DEPARTURE_DATE - previous_arrival_date) * 86400 "
-    f"+ {_seconds_sql('SCHED_DEPARTURE_TIME')} - {_seconds_sql('previous_arrival_time')}) / 60.0 "
+    f"+ {seconds_sql('SCHED_DEPARTURE_TIME')} - {seconds_sql('previous_arrival_time')}) / 60.0 "
     "AS connection_minutes FROM s WHERE k > 1 AND previous_city = DEPARTING_CITY) "
     "SELECT PAIRING_NO, PAIRING_DATE, CREW_ID, previous_flight_no, previous_arrival_date, previous_arrival_time, "
     "DEPARTING_CITY AS connection_city, FLIGHT_NO, SCHED_DEPARTURE_DATE, SCHED_DEPARTURE_TIME, connection_minutes "

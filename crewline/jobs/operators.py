@@ -25,6 +25,7 @@ from crewline.jobs.common import STAMP_SQL, load
 from crewline.operators import columns as C
 from crewline.operators import joins as J
 from crewline.operators import versions as V
+from crewline.plans.audits import PILOT_FLIGHT_KEY, pilot_rows_per_flight
 from crewline.plans.rules import EXCLUDED_CREW_IDS, SHARED_SEATS, SINGLE_SEATS
 from crewline.sources import tables as T
 
@@ -237,22 +238,6 @@ GROUP_COUNT_SQL = (
     "GROUP BY ALL"
 )
 
-PILOT_FLIGHT_KEY = ["FLIGHT_DATE", "FLIGHT_NO", "DEPARTING_CITY", "ARRIVAL_CITY", "SCHED_DEPARTURE_TIME",
-                    "SCHED_ARRIVAL_TIME"]
-
-
-def pilot_rows_per_flight(roster: DataFrame) -> DataFrame:
-    """Every pilot row with the number of pilot rows on its flight.
-
-    The count is a grouped aggregate joined back on the flight key rather than a window, so a
-    flight with very many rows is counted with map-side partial sums instead of in one task.
-    """
-    pilots = roster.where(F.col("CREW_INDICATOR") == F.lit("P")).select(*PILOT_FLIGHT_KEY, "PAIRING_NO")
-    counts = pilots.groupBy(*PILOT_FLIGHT_KEY).agg(F.count(F.lit(1)).alias("n"))
-    joined = J.join_null_safe(pilots, counts, PILOT_FLIGHT_KEY, "inner")
-    return joined.select(*PILOT_FLIGHT_KEY, "n", "PAIRING_NO")
-
-
 def group_count_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     return pilot_rows_per_flight(load(spark, data_dir, "roster"))
 

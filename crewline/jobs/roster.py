@@ -11,7 +11,7 @@ from crewline.jobs.common import load, sources
 from crewline.operators.columns import drop_all_null_columns
 from crewline.plans import roster as R
 from crewline.plans.rules import LOOSE, ROSTER_MATCH_KEY, STRICT, RosterRules
-from crewline.session import reliable_checkpoint
+from crewline.session import written
 
 SOURCES = ("flight_history", "flight_leg", "master_pairing")
 
@@ -77,10 +77,10 @@ def roster_rows(spark: SparkSession, data_dir: str, rules: RosterRules = LOOSE)
 def crew_roster(spark: SparkSession, data_dir: str, rules: RosterRules = LOOSE) -> DataFrame:
     """The shaped roster without columns that hold no value (key columns always stay).
 
-    The rows are checkpointed to the shared folder first, so the emptiness check and the result
+    The rows are written to the shared folder first, so the emptiness check and the result
     read the same materialised rows instead of running the whole chain twice.
     """
-    rows = reliable_checkpoint(roster_rows(spark, data_dir, rules))
+    rows = written(roster_rows(spark, data_dir, rules), "roster")
     return drop_all_null_columns(rows, keep=ROSTER_MATCH_KEY)
 
 
@@ -93,4 +93,4 @@ def roster_with_base(spark: SparkSession, data_dir: str, lo: str = "2026-07", hi
     strict = R.roster_from_sources(*sources(spark, data_dir, *SOURCES), STRICT, extra=("BID_PERIOD",),
                                    with_hour=False)
     rows = R.roster_with_base(strict, R.crew_base_by_month(load(spark, data_dir, "master_schedule"), lo, hi))
-    return drop_all_null_columns(reliable_checkpoint(rows), keep=ROSTER_MATCH_KEY)
+    return drop_all_null_columns(written(rows, "roster-with-base"), keep=ROSTER_MATCH_KEY)

@@ -14,6 +14,13 @@ HOUR_SQL = ("CASE WHEN regexp_full_match(SCHED_DEPARTURE_TIME, '([01]?[0-9]|2[0-
             "THEN CAST(split_part(SCHED_DEPARTURE_TIME, ':', 1) AS INTEGER) END")
 
 
+def seconds_sql(time: str) -> str:
+    """Seconds since midnight of ``H:mm:ss`` or ``HH:mm:ss`` text."""
+    part = [f"CAST(split_part({time}, ':', {i}) AS INTEGER)" for i in (1, 2, 3)]
+    return (f"CASE WHEN regexp_full_match({time}, '([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') THEN "
+            f"{part[0]} * 3600 + {part[1]} * 60 + {part[2]} END")
+
+
 def _in(values) -> str:
     return ", ".join(f"'{v}'" for v in values)
 
@@ -69,7 +76,8 @@ MATCHED_CTE = f"""m AS (
   SELECT f.FLIGHT_NO, f.DEPARTING_CITY, f.ARRIVAL_CITY, f.SCHED_DEPARTURE_DATE, f.SCHED_ARRIVAL_DATE,
     f.src_seq AS src_seq_x, l.src_seq AS src_seq_y, f.FLIGHT_DATE AS FLIGHT_DATE_x, l.FLIGHT_DATE AS FLIGHT_DATE_y,
     f.SCHED_DEPARTURE_TIME AS SCHED_DEPARTURE_TIME_x, l.SCHED_DEPARTURE_TIME AS SCHED_DEPARTURE_TIME_y,
-    f.SCHED_ARRIVAL_TIME AS SCHED_ARRIVAL_TIME_x, f.EQUIPMENT, f.EQUIPMENT_CODE, f.FIN_NO, l.PAIRING_NO,
+    f.SCHED_ARRIVAL_TIME AS SCHED_ARRIVAL_TIME_x, f.EQUIPMENT, f.EQUIPMENT_CODE, f.FIN_NO,
+    f.SCHED_DEPARTURE_GMT_VAR AS SCHED_DEPARTURE_GMT_VAR_x, f.SCHED_ARRIVAL_GMT_VAR AS SCHED_ARRIVAL_GMT_VAR_x, l.PAIRING_NO,
     l.PAIRING_DATE, l.PAIRING_POSITION, l.CREW_INDICATOR AS CREW_INDICATOR_y, l.shed_dept_hour
   FROM cf f JOIN lg l ON {_nse('f', 'l', MATCH)})"""
 
@@ -94,7 +102,8 @@ r AS (
   SELECT PAIRING_NO, PAIRING_DATE, PAIRING_POSITION, FLIGHT_NO, FLIGHT_DATE_y AS FLIGHT_DATE, DEPARTING_CITY,
     ARRIVAL_CITY, SCHED_DEPARTURE_DATE, SCHED_DEPARTURE_TIME_x AS SCHED_DEPARTURE_TIME, SCHED_ARRIVAL_DATE,
     SCHED_ARRIVAL_TIME_x AS SCHED_ARRIVAL_TIME, EQUIPMENT, EQUIPMENT_CODE, FIN_NO, CREW_ID,
-    CREW_INDICATOR_y AS CREW_INDICATOR, shed_dept_hour, BID_PERIOD
+    CREW_INDICATOR_y AS CREW_INDICATOR, shed_dept_hour,
+    SCHED_DEPARTURE_GMT_VAR_x AS SCHED_DEPARTURE_GMT_VAR, SCHED_ARRIVAL_GMT_VAR_x AS SCHED_ARRIVAL_GMT_VAR, BID_PERIOD
   FROM fr
   QUALIFY row_number() OVER (PARTITION BY {CREW_LEG}, CREW_ID, FLIGHT_NO, FLIGHT_DATE_x
     ORDER BY src_seq_x, src_seq_y, src_seq) = 1)"""
@@ -121,7 +130,7 @@ CURRENT_FLIGHTS_SQL = f"WITH {current_flights_cte()} SELECT * FROM cf"
 OPERATING_LEGS_SQL = f"WITH {operating_legs_cte(False)} SELECT * FROM lg"
 FLIGHT_LEGS_MATCHED_SQL = (
     f"WITH {current_flights_cte()}, {operating_legs_cte(False)}, {MATCHED_CTE} "
-    "SELECT * EXCLUDE (EQUIPMENT_CODE) FROM m"
+    "SELECT * EXCLUDE (EQUIPMENT_CODE, SCHED_DEPARTURE_GMT_VAR_x, SCHED_ARRIVAL_GMT_VAR_x) FROM m"
 )
 ACTIVE_ASSIGNMENTS_SQL = f"WITH {assignments_cte(False)} SELECT * FROM aa"
 SEAT_LOCKED_ASSIGNMENTS_SQL = f"WITH {assignments_cte(True)} SELECT * FROM sa"
@@ -130,7 +139,7 @@ _CREW_COLS = ("src_seq_x, src_seq_y, src_seq, PAIRING_NO, PAIRING_DATE, PAIRING_
               "UPDATE_DATE, UPDATE_TIME")
 CREW_ON_FLIGHTS_SQL = f"{roster_ctes()} SELECT {_CREW_COLS} FROM c"
 FLEET_SEAT_RESOLUTION_SQL = f"{roster_ctes()} SELECT {_CREW_COLS} FROM fr"
-CREW_ROSTER_SQL = f"{roster_ctes()} SELECT {ROSTER_COLUMNS} FROM r"
+CREW_ROSTER_SQL = f"{roster_ctes()} SELECT {ROSTER_COLUMNS}, SCHED_DEPARTURE_GMT_VAR, SCHED_ARRIVAL_GMT_VAR FROM r"
 CREW_BASE_BY_MONTH_SQL = (
     "SELECT DISTINCT CREW_ID, BID_DATE, BASE FROM master_schedule WHERE BID_DATE BETWEEN '2026-07' AND '2027-01'"
 )
@@ -141,11 +150,12 @@ _BASE_COLUMNS = ("r.PAIRING_NO, r.PAIRING_DATE, r.PAIRING_POSITION, r.FLIGHT_NO,
 
 
 def roster_with_base_sql(flight_where: str = "TRUE", pairing_where: str = "TRUE",
-                         month_lo: str = "2026-07", month_hi: str = "2027-01") -> str:
+                         month_lo: str = "2026-07", month_hi: str = "2027-01", all_months: bool = False) -> str:
+    months = "TRUE" if all_months else f"BID_DATE BETWEEN '{month_lo}' AND '{month_hi}'"
     return (
         f"{roster_ctes(True, flight_where, pairing_where)}, "
         f"b AS (SELECT DISTINCT CREW_ID, BID_DATE, BASE FROM master_schedule "
-        f"WHERE BID_DATE BETWEEN '{month_lo}' AND '{month_hi}') "
+        f"WHERE {months}) "
         f"SELECT {_BASE_COLUMNS} FROM r LEFT JOIN b ON r.CREW_ID IS NOT DISTINCT FROM b.CREW_ID "
         "AND r.BID_PERIOD IS NOT DISTINCT FROM b.BID_DATE"
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
@@ -257,8 +257,7 @@ def require_source_schemas(tables: Mapping[str, DataFrame],
 DRIFT_COLUMNS = ("SCHED_DEPARTURE_TIME", "SCHED_ARRIVAL_TIME", "EQUIPMENT", "FIN_NO", "shed_dept_hour")
 
 
-def roster_value_drift(stored: DataFrame, current: DataFrame, lo, hi,
-                       columns: Sequence[str] = DRIFT_COLUMNS) -> DataFrame:
+def roster_value_drift(stored: DataFrame, current: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) -> DataFrame:
     """Stored roster keys the current roster still produces, with schedule or aircraft values that
     changed since the row was loaded (an insert-only load never updates them).
 
@@ -266,11 +265,9 @@ def roster_value_drift(stored: DataFrame, current: DataFrame, lo, hi,
     comparison cannot fan out. Output: the key, then ``<column>_stored`` and ``<column>_current``
     for every compared column; only keys where some pair differs (null equal to null) appear.
     """
-    if lo is None or hi is None:
-        return stored.limit(0).select(*ROSTER_MATCH_KEY)
     keys = list(ROSTER_MATCH_KEY)
     shared = [c for c in columns if c in stored.columns and c in current.columns]
-    old = stored.where(F.col("PAIRING_DATE").between(F.lit(lo), F.lit(hi))).select(*keys, *shared)
+    old = stored.select(*keys, *shared)
     new = current.select(*keys, *shared)
     j = join_first_match(old, new, keys, [F.col(c).asc_nulls_first() for c in old.columns],
                          [F.col(c).asc_nulls_first() for c in new.columns], suffixes=("_stored", "_current"))
@@ -287,14 +284,15 @@ def pairing_base_mismatch(roster: DataFrame) -> DataFrame:
 
     ``roster`` carries ``BASE`` (as ``roster_with_base`` gives it; a person with two bases has two
     rows per leg). Per pairing, pairing date and person the first leg is the earliest scheduled
-    departure (date, then time, then flight number and city, missing values last), found with one
-    grouped minimum; the bases are the distinct non-missing ``BASE`` values. Only trips with at
-    least one known base appear.
+    departure (date, then time of day, then flight number and city, missing values last), found with
+    one grouped minimum; the bases are the distinct non-missing ``BASE`` values. Rows without a crew
+    ID belong to no one and are skipped. Only trips with at least one known base appear.
     """
     trip = ["PAIRING_NO", "PAIRING_DATE", "CREW_ID"]
-    parts = ["SCHED_DEPARTURE_DATE", "SCHED_DEPARTURE_TIME", "FLIGHT_NO", "DEPARTING_CITY"]
-    first = F.struct(*[x for c in parts for x in (F.col(c).isNull().alias(f"{c}_missing"), F.col(c))])
-    per_trip = roster.groupBy(*trip).agg(F.min(first).alias("first"),
+    parts = {"SCHED_DEPARTURE_DATE": F.col("SCHED_DEPARTURE_DATE"), "seconds": seconds_of_day("SCHED_DEPARTURE_TIME"),
+             **{c: F.col(c) for c in ("SCHED_DEPARTURE_TIME", "FLIGHT_NO", "DEPARTING_CITY")}}
+    first = F.struct(*[x for name, c in parts.items() for x in (c.isNull().alias(f"{name}_missing"), c.alias(name))])
+    per_trip = roster.where(F.col("CREW_ID").isNotNull()).groupBy(*trip).agg(F.min(first).alias("first"),
                                          F.array_sort(F.collect_set("BASE")).alias("bases"))
     city = F.col("first.DEPARTING_CITY")
     return (per_trip.where((F.size("bases") > 0) & ~F.coalesce(F.array_contains("bases", city), F.lit(False)))
@@ -307,19 +305,25 @@ TRIP = ("PAIRING_NO", "PAIRING_DATE", "CREW_ID")
 LEG_ORDER = ("SCHED_DEPARTURE_DATE", "SCHED_DEPARTURE_TIME", "FLIGHT_NO", "DEPARTING_CITY", "ARRIVAL_CITY")
 
 
+def leg_order(*more: str) -> list[Column]:
+    """Legs by scheduled departure date and time of day; the time's text, the other columns of
+    ``LEG_ORDER`` and ``more`` break ties. Missing values and malformed times come last."""
+    day, *rest = [F.col(c).asc_nulls_last() for c in (*LEG_ORDER, *more)]
+    return [day, seconds_of_day("SCHED_DEPARTURE_TIME").asc_nulls_last(), *rest]
+
+
 def pairing_continuity_breaks(roster: DataFrame) -> DataFrame:
     """Legs of a trip that do not leave from the city where the person's previous leg arrived.
 
     A trip is one person's legs on one pairing and pairing date; rows without a crew ID belong to
     no one and are skipped. Repeated roster rows of one leg count once. Legs follow each other by
-    scheduled departure date, then departure time text, flight number and cities (missing values
+    scheduled departure date, then time of day, flight number and cities (missing values
     last). The previous leg comes from ``with_previous``, which never sorts a whole trip in one
     task. A missing city differs from a known one. Output: the trip, the previous leg's flight,
     departure date and arrival city, then the leg's flight, departure date, time and city.
     """
     legs = roster.where(F.col("CREW_ID").isNotNull()).select(*TRIP, *LEG_ORDER).distinct()
-    order = [F.col(c).asc_nulls_last() for c in LEG_ORDER]
-    chained = with_previous(legs, list(TRIP), order, ["FLIGHT_NO", "SCHED_DEPARTURE_DATE", "ARRIVAL_CITY"])
+    chained = with_previous(legs, list(TRIP), leg_order(), ["FLIGHT_NO", "SCHED_DEPARTURE_DATE", "ARRIVAL_CITY"])
     broken = F.col("prev_exists") & ~F.col("prev_ARRIVAL_CITY").eqNullSafe(F.col("DEPARTING_CITY"))
     return chained.where(broken).select(
         *TRIP, F.col("prev_FLIGHT_NO").alias("previous_flight_no"),
@@ -335,12 +339,11 @@ def short_connections(roster: DataFrame, min_minutes: int = 30) -> DataFrame:
     Legs follow each other as in ``pairing_continuity_breaks`` (arrival date and time break the
     remaining ties); repeated roster rows of one leg count once. Both times are local times of the
     same airport, so their difference needs no time zone. Only legs that leave from the known city
-    where the previous leg arrived, with both times valid ``HH:mm:ss`` text, are judged.
+    where the previous leg arrived, with both times valid, are judged.
     """
     arrival = ("SCHED_ARRIVAL_DATE", "SCHED_ARRIVAL_TIME")
     legs = roster.where(F.col("CREW_ID").isNotNull()).select(*TRIP, *LEG_ORDER, *arrival).distinct()
-    order = [F.col(c).asc_nulls_last() for c in (*LEG_ORDER, *arrival)]
-    chained = with_previous(legs, list(TRIP), order, ["FLIGHT_NO", "ARRIVAL_CITY", *arrival])
+    chained = with_previous(legs, list(TRIP), leg_order(*arrival), ["FLIGHT_NO", "ARRIVAL_CITY", *arrival])
     seconds = (F.datediff("SCHED_DEPARTURE_DATE", "prev_SCHED_ARRIVAL_DATE") * 86400
                + seconds_of_day("SCHED_DEPARTURE_TIME") - seconds_of_day("prev_SCHED_ARRIVAL_TIME"))
     minutes = seconds / F.lit(60.0)

@@ -4,11 +4,11 @@ backfill of many run dates.
 Every append goes through the same staged protocol, which makes a load safe to rerun after it
 stopped at any point:
 
-1. the new rows are computed against the target and written once to a run folder in the shared
-   work area; a ``staged`` entry with their count goes to the load log;
+1. the new rows are computed against the target and written once to a run folder beside the
+   target; a ``staged`` entry with their count goes to the load log there;
 2. the staged rows are appended to the target by column name, and a ``committed`` entry follows.
 
-A run that finds its newest attempt staged but not committed resumes it: it appends only the
+A load that finds an attempt staged but not committed completes it first: it appends only the
 staged rows the target does not already hold, compared as a multiset. That is exact, because no
 staged row can equal a row the target had before the run (each one's key was absent from it).
 Staging also gives the appended rows back after the write, when an anti-join against the target
@@ -18,6 +18,7 @@ would no longer find them. Jobs assume one writer per target at a time.
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -30,6 +31,7 @@ from crewline.operators.joins import join_anti
 from crewline.plans.audits import require_source_schemas
 from crewline.plans.rules import LOOSE, ROSTER_MATCH_KEY, STRICT, RosterRules
 from crewline.plans.roster import (
+    CREW_LEG,
     crew_base_by_month,
     crew_candidates,
     crew_roster,
@@ -42,7 +44,6 @@ from crewline.plans.roster import (
     roster_from_sources,
     roster_with_base,
 )
-from crewline.session import checkpoint_dir
 from crewline.sources.sinks import (
     append_by_name,
     publish_version,
@@ -57,6 +58,7 @@ FLIGHT_BACK, PAIRING_BACK, AHEAD = 3, 7, 30
 LOG_SCHEMA = StructType([
     StructField("run_id", StringType()), StructField("attempt", IntegerType()), StructField("phase", StringType()),
     StructField("rows", LongType()), StructField("at", TimestampType()),
+    StructField("location", StringType()),
 ])
 
 
@@ -79,48 +81,45 @@ def _day(d) -> dt.date:
 
 
 class LoadLog:
-    """Append-only Parquet log of load phases for one target, in the shared work area."""
+    """Append-only Parquet log of load phases for one target.
+
+    It lies beside the target's data, so that a load rerun in another Spark application finds it.
+    """
 
     def __init__(self, spark: SparkSession, table: str, root: str | None = None):
-        self.spark = spark
-        self.root = (root or f"{checkpoint_dir(spark).rstrip('/')}/crewline-loads/{table.replace('.', '_')}")
-        self._seen: dict[str, list] = {}
-        self._ready = False
+        self.spark, self.table = spark, table
+        self.root = root or f"{posixpath.dirname(table_location(spark, table).rstrip('/'))}/{table.replace('.', '_')}-loads"
+        self._seen: list | None = None
 
     @property
     def path(self) -> str:
         return f"{self.root}/log"
 
-    def entries(self, run_id: str) -> list:
-        if run_id not in self._seen:
-            if not self._ready:
-                # An empty append creates the log folder on first use, so the read always finds it.
-                self.spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(self.path)
-                self._ready = True
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.path)
-            self._seen[run_id] = log.where(F.col("run_id") == run_id).collect()
-        return self._seen[run_id]
+    def entries(self) -> list:
+        if self._seen is None:
+            # An empty append creates the log folder on first use, so the read always finds it.
+            self.spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(self.path)
+            self._seen = self.spark.read.schema(LOG_SCHEMA).parquet(self.path).collect()
+        return self._seen
 
     def mark(self, run_id: str, attempt: int, phase: str, rows: int) -> None:
-        row = [(run_id, attempt, phase, int(rows), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+        at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        row = [(run_id, attempt, phase, int(rows), at, table_location(self.spark, self.table))]
         self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
-        self._seen.pop(run_id, None)
+        self._seen = None
 
     def rows_path(self, run_id: str, attempt: int, part: str = "rows") -> str:
         safe = "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in run_id)
         return f"{self.root}/runs/{safe}/attempt-{attempt}/{part}"
 
-    def pending(self, run_id: str) -> int | None:
-        """The newest attempt of ``run_id`` if it was staged and never committed."""
-        entries = self.entries(run_id)
-        if not entries:
-            return None
-        last = max(e["attempt"] for e in entries)
-        phases = {e["phase"] for e in entries if e["attempt"] == last}
-        return last if "staged" in phases and "committed" not in phases else None
+    def pending(self):
+        """The log entry of the attempt that was staged and neither committed nor cancelled, if any."""
+        ended = {(e["run_id"], e["attempt"]) for e in self.entries() if e["phase"] != "staged"}
+        staged = [e for e in self.entries() if e["phase"] == "staged" and (e["run_id"], e["attempt"]) not in ended]
+        return max(staged, key=lambda e: e["at"], default=None)
 
     def next_attempt(self, run_id: str) -> int:
-        return max((e["attempt"] for e in self.entries(run_id)), default=0) + 1
+        return max((e["attempt"] for e in self.entries() if e["run_id"] == run_id), default=0) + 1
 
 
 def stage_rows(spark: SparkSession, log: LoadLog, run_id: str, new_rows: DataFrame) -> tuple[int, str, int]:
@@ -154,15 +153,31 @@ def commit_staged(spark: SparkSession, log: LoadLog, table: str, run_id: str, at
     return rows
 
 
+def finish_pending(spark: SparkSession, table: str, log_root: str | None = None) -> LoadReport | None:
+    """Complete the append that a stopped load left behind, whichever load that was.
+
+    Every load does this first, so no half-written append survives a later change of the target. If
+    the target has been replaced since, the old attempt is cancelled.
+    """
+    log = LoadLog(spark, table, log_root)
+    found = log.pending()
+    if found is None:
+        return None
+    run_id, attempt = found["run_id"], found["attempt"]
+    if found["location"] != table_location(spark, table):
+        log.mark(run_id, attempt, "cancelled", 0)
+        return None
+    rows = commit_staged(spark, log, table, run_id, attempt, resume=True)
+    return LoadReport(table, run_id, attempt, rows_appended=rows, resumed=True, staged=log.rows_path(run_id, attempt))
+
+
 def staged_append(spark: SparkSession, table: str, run_id: str, compute: Callable[[], DataFrame],
                   log_root: str | None = None) -> LoadReport:
-    """Run one append under the staged protocol (resuming a stopped attempt of the same run)."""
+    """Run one append under the staged protocol (completing a stopped attempt of the same run)."""
+    finished = finish_pending(spark, table, log_root)
+    if finished and finished.run_id == run_id:
+        return finished
     log = LoadLog(spark, table, log_root)
-    pending = log.pending(run_id)
-    if pending is not None:
-        rows = commit_staged(spark, log, table, run_id, pending, resume=True)
-        return LoadReport(table, run_id, pending, rows_appended=rows, resumed=True,
-                          staged=log.rows_path(run_id, pending))
     attempt, path, _ = stage_rows(spark, log, run_id, compute())
     rows = commit_staged(spark, log, table, run_id, attempt)
     return LoadReport(table, run_id, attempt, rows_appended=rows, staged=path)
@@ -235,9 +250,11 @@ def backfill_new_rows(flight_history: DataFrame, flight_leg: DataFrame, master_p
     Every version key contains the business date its window is cut on (the flight date for
     flights, the pairing date for legs and assignments), so a key's versions are all inside a
     run's window or all outside it. The version reductions and both joins therefore run once over
-    the span of all windows. Each joined crew row is then repeated once per run whose flight and
+    the span of all windows. Each joined crew row then belongs to the runs whose flight and
     pairing windows both hold it (``run_date``), and only the last three steps, which compare rows
-    of different flights, run per run date. A key absent from the target is appended by the first
+    of different flights, run per run date. What they see of a seat leg changes only where a window
+    starts or ends, so its rows are repeated for those dates alone: once, unless the leg's rows
+    are of flights on different dates. A key absent from the target is appended by the first
     run that produces it, with all of that run's rows for it; later runs skip it.
     """
     lo, hi = _day(lo), _day(hi)
@@ -252,8 +269,13 @@ def backfill_new_rows(flight_history: DataFrame, flight_leg: DataFrame, master_p
     fd, pd = F.col("FLIGHT_DATE_x"), F.col("PAIRING_DATE")
     first = F.greatest(F.date_sub(fd, ahead), F.date_sub(pd, ahead), F.lit(lo))
     last = F.least(F.date_add(fd, flight_back), F.date_add(pd, pairing_back), F.lit(hi))
-    runs = (candidates.where(fd.isNotNull() & pd.isNotNull() & (first <= last))
-            .withColumn("run_date", F.explode(F.sequence(first, last))))
+    leg = Window.partitionBy(*CREW_LEG)
+    edges = F.array_union(F.collect_set("__first").over(leg), F.collect_set(F.date_add("__last", 1)).over(leg))
+    runs = (candidates.withColumn("__first", first).withColumn("__last", last)
+            .where(fd.isNotNull() & pd.isNotNull() & (F.col("__first") <= F.col("__last")))
+            .withColumn("__edges", edges)
+            .withColumn("run_date", F.explode(F.filter("__edges", lambda d: d.between(F.col("__first"), F.col("__last")))))
+            .drop("__first", "__last", "__edges"))
     scope = ("run_date",)
     roster = crew_roster(fleet_seat_resolution(one_per_person_departure(runs, scope), rules, scope), scope)
     plo, phi = lo - dt.timedelta(days=pairing_back), hi + dt.timedelta(days=ahead)
@@ -271,12 +293,9 @@ def backfill(spark: SparkSession, flight_history: DataFrame, flight_leg: DataFra
     """Load a long past range as successive incremental runs, one per run date.
 
     Runs are grouped ``runs_per_job`` at a time into one job each; groups run in date order so
-    later ones see the rows earlier ones appended. Inside a job only the joined crew rows are
-    repeated, once per run whose windows hold them: at most ``runs_per_job`` times and at most the
-    flight window's length (34 days). Because of that cap, a larger group costs little more per
-    row, while every extra group reduces its own overlapping source span again; the default, a
-    quarter, takes one job for three months. Every group is a staged append, so a stopped backfill
-    resumes, losing at most the group in progress.
+    later ones see the rows earlier ones appended. Every group reduces its own overlapping source
+    span; the default, a quarter, takes one job for three months. Every group is a staged append,
+    so a stopped backfill resumes, losing at most the group in progress.
     """
     if runs_per_job < 1:
         raise ValueError("runs_per_job must be at least 1")
@@ -355,6 +374,7 @@ def range_replace(spark: SparkSession, flight_history: DataFrame, flight_leg: Da
     """
     require_source_schemas({"flight_history": flight_history, "flight_leg": flight_leg,
                             "master_pairing": master_pairing, "master_schedule": master_schedule})
+    finish_pending(spark, table)
     stored = spark.table(table)
     p = F.col("PAIRING_DATE")
     in_range = p.between(F.lit(_day(pairings[0])), F.lit(_day(pairings[1])))

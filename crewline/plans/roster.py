@@ -56,7 +56,11 @@ ROSTER_LAYOUT = (
     ("CREW_ID", "CREW_ID"),
     ("CREW_INDICATOR", "CREW_INDICATOR_y"),
     ("shed_dept_hour", "shed_dept_hour"),
+    ("SCHED_DEPARTURE_GMT_VAR", "SCHED_DEPARTURE_GMT_VAR_x"),
+    ("SCHED_ARRIVAL_GMT_VAR", "SCHED_ARRIVAL_GMT_VAR_x"),
 )
+# Left out where the roster gets its bases instead.
+HOUR_AND_OFFSETS = ("shed_dept_hour", "SCHED_DEPARTURE_GMT_VAR", "SCHED_ARRIVAL_GMT_VAR")
 
 
 def _k(scope: Sequence[str], keys: Sequence[str]) -> list[str]:
@@ -206,9 +210,9 @@ def crew_roster(resolved: DataFrame, scope: Sequence[str] = (), extra: Sequence[
                 with_hour: bool = True) -> DataFrame:
     """Collapse retimed duplicates (one row per seat leg, person, flight number and flight date)
     and lay the rows out as the roster. ``extra`` columns of the crew rows are carried after the
-    layout, for later stages; the departure hour can be left out."""
+    layout, for later stages; the departure hour and the flight's GMT offsets can be left out."""
     one = first_per_key(resolved, _k(scope, ROSTER_DEDUP_KEY), _order(*JOIN_ORDER))
-    layout = [(o, s) for o, s in ROSTER_LAYOUT if with_hour or o != "shed_dept_hour"]
+    layout = [(o, s) for o, s in ROSTER_LAYOUT if with_hour or o not in HOUR_AND_OFFSETS]
     return one.select(*[F.col(s) for s in scope], *[F.col(s).alias(o) for o, s in layout],
                       *[F.col(c) for c in extra])
 

@@ -13,8 +13,10 @@ target schema by name (missing columns become typed nulls), so files stay unifor
 from __future__ import annotations
 
 import posixpath
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,9 +47,40 @@ def sibling_folder(location: str, name: str) -> str:
     return f"{parent}/{name.replace('.', '_')}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finds a file or folder at ``path``, in whatever store it lies."""
+    try:
+        spark.read.format("binaryFile").load(path).limit(0).collect()
+    except AnalysisException:
+        return False
+    return True
+
+
+def versions_folder(parent: str, name: str) -> str:
+    return f"{parent.rstrip('/')}/{name.replace('.', '_')}-versions"
+
+
+def record_version(spark: SparkSession, name: str, location: str, schema: StructType) -> None:
+    """Note beside the data where table ``name`` now lies, for sessions whose catalog doesn't know it."""
+    row = [(location, ddl(schema), time.time())]
+    (spark.createDataFrame(row, "location string, columns string, at double").coalesce(1)
+     .write.mode("append").parquet(versions_folder(posixpath.dirname(location.rstrip("/")), name)))
+
+
+def restore_table(spark: SparkSession, name: str, parent: str) -> None:
+    """Register table ``name`` again from the newest version noted in the folder ``parent``.
+
+    A catalog that is kept in memory ends with its application; the data and these notes stay.
+    """
+    if not spark.catalog.tableExists(name):
+        newest = spark.read.parquet(versions_folder(parent, name)).orderBy(F.col("at").desc()).first()
+        spark.sql(f"CREATE TABLE {_quote(name)} ({newest['columns']}) USING parquet LOCATION '{newest['location']}'")
+
+
 def create_table(spark: SparkSession, name: str, location: str, schema: StructType) -> None:
     """Register an external Parquet table over ``location`` with an explicit schema, so an empty
     folder still has one."""
+    record_version(spark, name, location, schema)
     spark.sql(f"CREATE TABLE {_quote(name)} ({ddl(schema)}) USING parquet LOCATION '{location}'")
 
 
@@ -60,13 +93,16 @@ def write_version(df: DataFrame, location: str) -> Observation:
 
 def publish_version(spark: SparkSession, name: str, location: str, schema: StructType) -> None:
     """Point table ``name`` at a written folder. With an unchanged schema this is one catalog
-    update (``SET LOCATION``); a new schema re-registers the table."""
+    update (``SET LOCATION``); a new schema re-registers the table, and ``restore_table`` completes
+    that if the session ends in between."""
     if spark.catalog.tableExists(name):
         current = spark.table(name).schema
         if [(f.name, f.dataType) for f in current.fields] == [(f.name, f.dataType) for f in schema.fields]:
+            record_version(spark, name, location, schema)
             spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
             spark.catalog.refreshTable(name)
             return
+        record_version(spark, name, location, schema)
         spark.sql(f"DROP TABLE {_quote(name)}")
     create_table(spark, name, location, schema)
 

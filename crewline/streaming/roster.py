@@ -15,17 +15,20 @@ the input was split into batches, and a version superseded by a later arrival le
 from __future__ import annotations
 
 import threading
+import time
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crewline.operators.columns import pad_to_schema
 from crewline.operators.versions import latest_per_key
 from crewline.plans.loads import AHEAD, FLIGHT_BACK, PAIRING_BACK, incremental_new_rows
 from crewline.plans.rules import LOOSE, RosterRules
 from crewline.plans.roster import ASSIGNMENT_KEY
-from crewline.sources.sinks import publish_version
+from crewline.sources.sinks import ddl, path_exists, publish_version
+from crewline.sources.tables import rolling_window, scan_date_range
 
 # Batches of different source streams run on separate driver threads; refreshes of one derived
 # table must not interleave their publish steps.
@@ -46,21 +49,52 @@ def prepare_landing(spark: SparkSession, landing: str, schema) -> None:
     spark.createDataFrame([], schema).write.mode("append").parquet(landing)
 
 
-def landed(spark: SparkSession, landing: str, schema) -> DataFrame:
-    """Every row landed so far, once each, in the source schema."""
-    df = spark.read.schema(schema).parquet(landing)
-    return df.dropDuplicates(["src_seq"])
+def landed(spark: SparkSession, landing: str, schema, date: str, lo, hi) -> DataFrame:
+    """The rows landed so far whose ``date`` lies in ``[lo, hi]``, once each, in the source schema.
+
+    The range comes before the duplicate check, so it reaches the scan and only the window is shuffled;
+    copies of a row are identical, so both orders give the same rows.
+    """
+    return scan_date_range(spark.read.schema(schema).parquet(landing), date, lo, hi).dropDuplicates(["src_seq"])
 
 
 # ---------------------------------------------------------------- active assignments
 
 STATE_DAY = "state_day"
+STATE_LOG = "day string, folder string, at double"
 
 
 def _state_day() -> Column:
     return F.coalesce(F.date_format(F.col("PAIRING_DATE"), "yyyy-MM-dd"), F.lit("none"))
 
 
+def open_state(spark: SparkSession, schema, state_table: str, work: str, checkpoint: str) -> None:
+    """Register the state table, with the partitions that earlier batches left.
+
+    A catalog kept in memory forgets the table when its application ends; the log in ``work`` says
+    where each date's newest rows lie. A stream that has a checkpoint but no state can't go on.
+    """
+    if spark.catalog.tableExists(state_table):
+        return
+    log = f"{work.rstrip('/')}/state-log"
+    known = path_exists(spark, log)
+    if not known and path_exists(spark, f"{checkpoint.rstrip('/')}/commits"):
+        raise ValueError(f"the stream at {checkpoint} has run before, but its state isn't in {work}")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {state_table} ({fields}, `{STATE_DAY}` string) USING parquet "
+              f"PARTITIONED BY ({STATE_DAY}) LOCATION '{work.rstrip('/')}/state-root'")
+    if known:
+        newest = spark.read.schema(STATE_LOG).parquet(log).groupBy("day").agg(F.max_by("folder", "at").alias("folder"))
+        for day, folder in newest.collect():  # one row per date
+            point_day(spark, state_table, day, folder)
+
+
+def point_day(spark: SparkSession, state_table: str, day: str, folder: str) -> None:
+    spec, where = f"PARTITION ({STATE_DAY} = '{day}')", f"{folder}/{STATE_DAY}={day}"
+    spark.sql(f"ALTER TABLE {state_table} ADD IF NOT EXISTS {spec} LOCATION '{where}'")
+    spark.sql(f"ALTER TABLE {state_table} {spec} SET LOCATION '{where}'")
+
+
 def merge_assignment_versions(state: DataFrame, batch: DataFrame) -> DataFrame:
     """Newest versions per person and pairing date over the state plus a batch.
 
@@ -84,10 +118,7 @@ def stream_active_assignments(spark: SparkSession, stream: DataFrame, state_tabl
     ``read_active_assignments``.
     """
     columns = stream.columns
-    if not spark.catalog.tableExists(state_table):
-        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stream.schema.fields)
-        spark.sql(f"CREATE TABLE {state_table} ({fields}, `{STATE_DAY}` string) USING parquet "
-                  f"PARTITIONED BY ({STATE_DAY}) LOCATION '{work.rstrip('/')}/state-root'")
+    open_state(spark, stream.schema, state_table, work, checkpoint)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -98,10 +129,10 @@ def stream_active_assignments(spark: SparkSession, stream: DataFrame, state_tabl
         merged = merge_assignment_versions(state, batch.select(*columns)).withColumn(STATE_DAY, _state_day())
         folder = f"{work.rstrip('/')}/state/batch-{batch_id}-{uuid.uuid4().hex[:12]}"
         merged.write.mode("errorifexists").partitionBy(STATE_DAY).parquet(folder)
+        (s.createDataFrame([(day, folder, time.time()) for day in days], STATE_LOG).coalesce(1)
+         .write.mode("append").parquet(f"{work.rstrip('/')}/state-log"))
         for day in days:
-            spec, where = f"PARTITION ({STATE_DAY} = '{day}')", f"{folder}/{STATE_DAY}={day}"
-            s.sql(f"ALTER TABLE {state_table} ADD IF NOT EXISTS {spec} LOCATION '{where}'")
-            s.sql(f"ALTER TABLE {state_table} {spec} SET LOCATION '{where}'")
+            point_day(s, state_table, day, folder)
         s.catalog.refreshTable(state_table)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -120,18 +151,50 @@ def read_active_assignments(spark: SparkSession, state_table: str, columns, stat
 
 def refresh_appended(spark: SparkSession, work: str, schemas: dict, target: DataFrame, table: str, as_of,
                      rules: RosterRules = LOOSE, flight_back: int = FLIGHT_BACK, pairing_back: int = PAIRING_BACK,
-                     ahead: int = AHEAD) -> None:
-    """Recompute the rows the landed sources add to ``target`` and publish them as table ``table``."""
-    fh, fl, mp = [landed(spark, f"{work}/landing/{n}", schemas[n])
-                  for n in ("flight_history", "flight_leg", "master_pairing")]
+                     ahead: int = AHEAD, into_target: bool = False) -> None:
+    """Recompute the rows the landed sources add to ``target`` and publish them in table ``table``."""
+    windows = {"flight_history": ("FLIGHT_DATE", flight_back), "flight_leg": ("PAIRING_DATE", pairing_back),
+               "master_pairing": ("PAIRING_DATE", pairing_back)}
+    fh, fl, mp = [landed(spark, f"{work}/landing/{n}", schemas[n], date, *rolling_window(as_of, back, ahead))
+                  for n, (date, back) in windows.items()]
     rows = incremental_new_rows(fh, fl, mp, target, as_of, rules, flight_back, pairing_back, ahead)
     location = f"{work}/appended/v-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("errorifexists").parquet(location)
-    publish_version(spark, table, location, rows.schema)
+    if into_target:
+        pad_to_schema(rows, target.schema).write.mode("errorifexists").parquet(location)
+        point_part(spark, table, "stream", location)
+    else:
+        rows.write.mode("errorifexists").parquet(location)
+        publish_version(spark, table, location, rows.schema)
+
+
+LOADED_BY = "loaded_by"
+
+
+def point_part(spark: SparkSession, table: str, part: str, location: str) -> None:
+    """Let one part of a streaming target read from ``location``, in one catalog update."""
+    spec = f"PARTITION ({LOADED_BY} = '{part}')"
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {spec} LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+
+
+def create_streaming_target(spark: SparkSession, stored: DataFrame, table: str, work: str) -> DataFrame:
+    """A roster table of two parts: the ``stored`` rows, and those that a stream adds.
+
+    The stream replaces its own part as a whole when newer versions supersede rows, and never touches
+    the stored part. Returns the stored rows as written, the target that the stream compares with.
+    """
+    location = f"{work}/stored-{uuid.uuid4().hex[:12]}"
+    stored.write.mode("errorifexists").parquet(location)
+    spark.sql(f"CREATE TABLE {table} ({ddl(stored.schema)}, `{LOADED_BY}` string) USING parquet "
+              f"PARTITIONED BY ({LOADED_BY}) LOCATION '{work}/parts'")
+    point_part(spark, table, "stored", location)
+    return spark.read.schema(stored.schema).parquet(location)
 
 
 def stream_roster_append(spark: SparkSession, streams: dict[str, DataFrame], target: DataFrame, table: str,
-                         work: str, as_of, rules: RosterRules = LOOSE, available_now: bool = True) -> list[StreamingQuery]:
+                         work: str, as_of, rules: RosterRules = LOOSE, available_now: bool = True,
+                         into_target: bool = False) -> list[StreamingQuery]:
     """Run one streaming query per source; after each landed batch, the rows the sources add to the
     roster ``target`` (insert-only, anti-matched on the roster key) are recomputed over the run's
     window and published as table ``table``.
@@ -140,7 +203,8 @@ def stream_roster_append(spark: SparkSession, streams: dict[str, DataFrame], tar
     DataFrames. With ``available_now`` each query drains what is available before the next
     starts, and the function returns when all are done; otherwise the queries keep running.
     ``target`` is the roster as it was before streaming began; readers see the roster as
-    ``target`` plus ``table``.
+    ``target`` plus ``table``. With ``into_target``, ``table`` is a roster made by
+    ``create_streaming_target`` and holds both.
     """
     schemas = {n: s.schema for n, s in streams.items()}
     for name, schema in schemas.items():
@@ -152,7 +216,7 @@ def stream_roster_append(spark: SparkSession, streams: dict[str, DataFrame], tar
         def process(batch: DataFrame, batch_id: int, landing=landing) -> None:
             land_batch(batch, landing)
             with _REFRESH_LOCK:
-                refresh_appended(batch.sparkSession, work, schemas, target, table, as_of, rules)
+                refresh_appended(batch.sparkSession, work, schemas, target, table, as_of, rules, into_target=into_target)
 
         writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{work}/checkpoints/{name}")
         if available_now:

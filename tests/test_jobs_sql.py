@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from crewline.jobs import audits as au
+from crewline.jobs import flight_times as ft
 from crewline.jobs import loads as ld
 from crewline.jobs import operators as op
 from crewline.jobs import roster as ro
@@ -80,6 +81,13 @@ PAIRS = [
     (au.pairing_continuity_breaks, au.PAIRING_CONTINUITY_BREAKS_SQL),
     (au.short_connections, au.SHORT_CONNECTIONS_SQL),
     (au.duty_streaks, au.DUTY_STREAKS_SQL),
+    (ft.roster_utc, ft.ROSTER_UTC_SQL),
+    (ft.crew_flight_time, ft.CREW_FLIGHT_TIME_SQL),
+    (ft.short_rest_report, ft.SHORT_REST_REPORT_SQL),
+    (ft.base_utilisation, ft.BASE_UTILISATION_SQL),
+    (ft.roster_change_report, ft.ROSTER_CHANGE_REPORT_SQL),
+    (ft.false_active_removal, ft.FALSE_ACTIVE_REMOVAL_SQL),
+    (ft.roster_changed_trips_load, ft.ROSTER_CHANGED_TRIPS_LOAD_SQL),
     (ld.roster_incremental_load, rs.ROSTER_INCREMENTAL_LOAD_SQL),
     (ld.roster_strict_incremental, rs.ROSTER_STRICT_INCREMENTAL_SQL),
     (ld.count_rows_written, rs.COUNT_ROWS_WRITTEN_SQL),

@@ -87,9 +87,9 @@ def test_operating_legs_newer_deadhead_removes_and_tie_keeps_operating(spark, sm
 
 def test_departure_hour_reads_only_well_formed_times(spark):
     df = spark.createDataFrame([("7:05:00",), ("07:05:00",), ("07:05",), ("",), ("24:00:00",), (None,),
-                                ("23:59:59",), ("7:5:00",)], "t string")
+                                ("23:59:59",), ("7:5:00",), ("08:00:00\n",)], "t string")
     got = [r[0] for r in df.select(hour_of_day("t")).collect()]
-    assert got == [7, 7, None, None, None, None, 23, None]
+    assert got == [7, 7, None, None, None, None, 23, None, None]
 
 
 def test_active_assignments_newer_inactive_removes_older_active(spark, small_dir):
@@ -253,7 +253,7 @@ def test_short_connections_and_continuity_breaks(spark):
         (p, day, "c1", "102", "CCC", "DDD", nxt, "00:05:00", nxt, "01:00:00"),  # over midnight: 15 min
         (p, day, "c1", "103", "DDD", "EEE", nxt, "00:30:00", nxt, "02:00:00"),  # overlap: -30 min
         (p, day, "c1", "104", "XXX", "YYY", nxt, "05:00:00", nxt, "06:00:00"),  # city change: a break
-        (p, day, "c1", "105", "YYY", "ZZZ", nxt, "6:10:00", nxt, "07:00:00"),   # malformed time
+        (p, day, "c1", "105", "YYY", "ZZZ", nxt, "6:10:00", nxt, "07:00:00"),   # hour of one digit: 10 min
         (p, day, "c1", "106", "ZZZ", "AAA", nxt, "09:00:00", nxt, "10:00:00"),  # long sit
         (p, day, None, "200", "AAA", "BBB", day, "08:00:00", day, "09:00:00"),  # no crew ID
         (p, day, None, "201", "BBB", "CCC", day, "09:05:00", day, "10:00:00"),
@@ -263,11 +263,10 @@ def test_short_connections_and_continuity_breaks(spark):
     roster = spark.createDataFrame(legs, cols)
     short = A.short_connections(roster, 30)
     assert rows(short, "FLIGHT_NO", "connection_city", "connection_minutes") == [
-        ("101", "BBB", 20.0), ("102", "CCC", 15.0), ("103", "DDD", -30.0)]
+        ("101", "BBB", 20.0), ("102", "CCC", 15.0), ("103", "DDD", -30.0), ("105", "YYY", 10.0)]
     breaks = A.pairing_continuity_breaks(roster)
-    # Departure time orders as text, so the unpadded 6:10:00 of 105 falls after 09:00:00 of 106.
     assert rows(breaks, "CREW_ID", "previous_flight_no", "FLIGHT_NO") == [
-        ("c1", "103", "104"), ("c1", "104", "106"), ("c1", "106", "105"), ("c2", "300", "301")]
+        ("c1", "103", "104"), ("c2", "300", "301")]
 
 
 def test_duty_streaks_split_on_gaps_and_people(spark):
