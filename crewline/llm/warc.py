@@ -52,6 +52,8 @@ def record_uri(page: Column) -> Column:
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, rows_per_file: int = 10_000) -> None:
     """Write a record per row of ``pages`` (``page_id, url, html``) to gzip-compressed files in ``path``.
 
+    Spark names them ``.txt.gz``; each is one gzip stream that archive readers take from its start.
+
     A null html is an empty payload. A null url is written as ``urn:unknown``; white space and control
     characters in a url are escaped, as a header is one line.
     """
