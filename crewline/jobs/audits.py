@@ -21,7 +21,8 @@ from crewline.jobs.roster_sql import (
 from crewline.plans import audits as A
 from crewline.plans import roster as R
 from crewline.plans.loads import rebuild_rows
-from crewline.plans.rules import DROP_CODES, EXCLUDED_CREW_IDS, SINGLE_SEATS, STRICT
+from crewline.plans.rules import DROP_CODES, EXCLUDED_CREW_IDS, LOOSE, SINGLE_SEATS, STRICT
+from crewline.session import written
 from crewline.sources.tables import SOURCE_TABLES
 
 
@@ -146,7 +147,16 @@ STALE_ROSTER_ROWS_SQL = (
 
 
 def roster_rule_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.roster_rule_diff(roster_rows(spark, data_dir), roster_rows(spark, data_dir, STRICT))
+    """Roster keys that only the loose or only the strict rules produce.
+
+    Current flights and active assignments are the same for both, and are found once.
+    """
+    fh, fl, mp = sources(spark, data_dir, *ROSTER_SOURCES)
+    flights = written(R.current_flights(fh), "current-flights")
+    active = written(R.active_assignments(mp), "active-assignments")
+    loose = R.roster_from_current(flights, R.operating_legs(fl, LOOSE), active, LOOSE)
+    strict = R.roster_from_current(flights, R.operating_legs(fl, STRICT), R.seat_locked_assignments(active, STRICT), STRICT)
+    return A.roster_rule_diff(loose, strict)
 
 
 _DK = ("PAIRING_NO, PAIRING_DATE, PAIRING_POSITION, DEPARTING_CITY, ARRIVAL_CITY, FLIGHT_NO, FLIGHT_DATE, "

@@ -142,10 +142,14 @@ def active_assignments(master_pairing: DataFrame, rules: RosterRules = LOOSE, sc
     """Each person's newest assignment rows per pairing date, kept only when active.
 
     Ties are all kept; a newer inactive row removes the person's older active rows for that date.
+    Open seats, which have no crew ID, are one person here. They can be very many on one date, so
+    that group is reduced in buckets first.
     """
-    return latest_then_filter(master_pairing, _k(scope, ASSIGNMENT_KEY),
-                              F.col("PAIRING_STATUS") == F.lit(rules.active_status),
-                              salt_buckets=rules.hot_key_buckets)
+    keys, active = _k(scope, ASSIGNMENT_KEY), F.col("PAIRING_STATUS") == F.lit(rules.active_status)
+    people = latest_then_filter(master_pairing.where(F.col("CREW_ID").isNotNull()), keys, active)
+    open_seats = latest_then_filter(master_pairing.where(F.col("CREW_ID").isNull()), keys, active,
+                                    salt_buckets=rules.open_seat_buckets)
+    return people.unionByName(open_seats)
 
 
 def seat_locked_assignments(assignments: DataFrame, rules: RosterRules = LOOSE,
@@ -226,10 +230,15 @@ def roster_from_sources(flight_history: DataFrame, flight_leg: DataFrame, master
     the optimizer does not count when it estimates sizes; the two joins are then pinned to
     sort-merge so that no repeated side is broadcast on an estimate that is too small.
     """
+    return roster_from_current(current_flights(flight_history, rules, scope), operating_legs(flight_leg, rules, scope),
+                               eligible_assignments(master_pairing, rules, scope), rules, scope, extra, with_hour)
+
+
+def roster_from_current(flights: DataFrame, legs: DataFrame, assignments: DataFrame, rules: RosterRules = LOOSE,
+                        scope: Sequence[str] = (), extra: Sequence[str] = (), with_hour: bool = True) -> DataFrame:
+    """The roster from sources that are already reduced to their current versions."""
     hint = "merge" if scope else None
-    matched = flight_legs_matched(current_flights(flight_history, rules, scope),
-                                  operating_legs(flight_leg, rules, scope), scope, hint)
-    crewed = crew_on_flights(matched, eligible_assignments(master_pairing, rules, scope), rules, scope, hint)
+    crewed = crew_on_flights(flight_legs_matched(flights, legs, scope, hint), assignments, rules, scope, hint)
     return crew_roster(fleet_seat_resolution(crewed, rules, scope), scope, extra, with_hour)
 
 

@@ -46,9 +46,8 @@ class RosterRules:
     operating; ``"strict"`` keeps only legs whose marker is missing.
     ``seat_lock``: when true, a single seat keeps only its newest holders, shared seats keep all
     holders and any other position is dropped.
-    ``hot_key_buckets``: when above 1, the assignment reduction splits each person-and-date key
-    into that many buckets (see ``latest_per_key``); use it when one key, typically the open seats
-    with no crew ID, holds a large share of the rows with many ties on the newest stamp.
+    ``open_seat_buckets``: into how many buckets the assignments without a crew ID are split before
+    their newest versions are found (see ``latest_per_key``).
     """
 
     deadhead: str = "loose"
@@ -59,7 +58,7 @@ class RosterRules:
     fleet: str = FLEET_717
     active_status: str = "A"
     flight_status: str = "A"
-    hot_key_buckets: int = 0
+    open_seat_buckets: int = 32
 
     def __post_init__(self):
         if self.deadhead not in ("loose", "strict"):

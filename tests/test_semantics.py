@@ -197,7 +197,7 @@ def test_salted_reduction_equals_the_plain_window(spark, odd_dir):
     salted = V.latest_per_key(data, keys, salt_buckets=8)
     assert salted.columns == plain.columns
     assert sorted(tuple(r) for r in salted.collect()) == sorted(tuple(r) for r in plain.collect())
-    active = R.active_assignments(data, LOOSE.with_(hot_key_buckets=8))
+    active = R.active_assignments(data, LOOSE.with_(open_seat_buckets=8))
     assert active.count() == R.active_assignments(data).count()
 
 
