@@ -120,8 +120,8 @@ def pack_documents(documents: DataFrame, model: bytes, end_id: int, capacity: in
         for batch in batches:
             kind = batch.schema.types[0]
             for part in slices(batch, 1):
-                for doc, content in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    ids = encoder.encode(content) + end
+                for doc, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist()), strict=True):
+                    ids += end
                     n = len(ids) // 4
                     whole = n - n % capacity
                     for start in range(0, whole, capacity):

@@ -43,7 +43,7 @@ def write_token_files(documents: DataFrame, model: bytes, end_id: int, path: str
         file_number, total = TaskContext.get().partitionId(), 0
         for batch in batches:
             for part in slices(batch, 1):
-                ids = [encoder.encode(t) + end for t in part.column(1).to_pylist()]
+                ids = [i + end for i in encoder.encode(part.column(1).to_pylist())]
                 sizes = np.array([len(i) // 4 for i in ids], np.int64)
                 ends = np.cumsum(sizes)
                 values = pa.array(np.frombuffer(b"".join(ids), "<i4"))

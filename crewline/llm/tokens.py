@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -18,7 +19,7 @@ import numpy as np
 PLAIN = re.compile("[\n -~À-ÖØ-öø-ÿ¡¿«»]*")
 #: The split pattern of the supported tokenizers, and the same for lower-cased plain texts.
 LIBRARY_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-PLAIN_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-zß-öø-ÿ0-9]+")
+PLAIN_SPLIT = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|'(?:[stmd]|re|ve|ll)|[^\sa-zß-öø-ÿ0-9]+")
 NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 
 
@@ -53,39 +54,43 @@ class TokenEncoder:
         self.by_word = ([s["type"] for s in steps] == NORMALIZERS and not spec.get("post_processor")
                         and (splits[0].get("pattern") or {}).get("Regex") == LIBRARY_SPLIT
                         and not any(re.search(r"\s", s) for s in self.special))
+        suffix, vocabulary = spec["model"].get("end_of_word_suffix"), spec["model"].get("vocab") or {}
+        if self.by_word:
+            self.ends_word = np.zeros(self.library.get_vocab_size(), bool)
+            self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        if not text:
-            return b""
+    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers.
+
+        New words of all texts are learned together, so pass many texts at a time.
+        """
         if not self.by_word:
-            return self._library(text)
-        if PLAIN.fullmatch(text) and not any(s in text for s in self.special):
-            return self._words(text)
-        # No token spans a space or a line end, so the library needs to see the other chunks only.
-        return b"".join(self._words(c) if PLAIN.fullmatch(c) and not any(s in c for s in self.special)
-                        else self._library(c) for c in re.split("[ \n]", text))
+            return [self._library(t) if t else b"" for t in texts]
+        # No token spans a space or a line end, so the library needs to see the odd chunks only.
+        chunks = [[t or ""] if self._is_plain(t or "") else re.split("[ \n]", t) for t in texts]
+        words = [[PLAIN_SPLIT.findall(c.lower()) if self._is_plain(c) else self._library(c) for c in part] for part in chunks]
+        self._learn(set().union(*(w for part in words for w in part if isinstance(w, list))))
+        ids = self.known.__getitem__
+        return [b"".join(b"".join(map(ids, w)) if isinstance(w, list) else w for w in part) for part in words]
+
+    def _is_plain(self, text: str) -> bool:
+        return PLAIN.fullmatch(text) is not None and not any(s in text for s in self.special)
 
     def _library(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _apart(self, words: list[str]) -> list[bytes]:
-        """The ids of each word; one call for all of them is cheaper than one for each."""
-        found = self.library.encode(" ".join(words), add_special_tokens=False)
-        ids, word = np.array(found.ids, "<u4").tobytes(), np.array(found.word_ids)
-        cuts = [0, *(4 * np.flatnonzero(np.diff(word)) + 4).tolist(), len(ids)]
-        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
-
-    def _words(self, text: str) -> bytes:
-        words = PLAIN_SPLIT.findall(text.lower())
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            if len(self.known) > self.remember:
-                self.known.clear()
-            new = list(set(words).difference(self.known))
-            self.known.update(zip(new, self._apart(new), strict=True))
-            return b"".join(map(self.known.__getitem__, words))
+    def _learn(self, words: set[str]) -> None:
+        new = list(words.difference(self.known))
+        if len(self.known) + len(new) > self.remember:
+            self.known.clear()
+            new = list(words)
+        for i in range(0, len(new), 2000):
+            some = new[i:i + 2000]
+            # One call for many words is cheaper than one for each. Only the last token of a word ends it.
+            ids = np.array(self.library.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            cuts, data = [0, *(4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()], ids.tobytes()
+            apart = [data[a:b] for a, b in zip(cuts, cuts[1:])] if len(cuts) == len(some) + 1 else map(self._library, some)
+            self.known.update(zip(some, apart, strict=True))
 
 
 @lru_cache(maxsize=2)

@@ -41,8 +41,9 @@ def documents(spark):
 
 def test_ids_equal_the_library(spark):
     encoder = TokenEncoder(tokenizer_file("word_bpe_49k.json"), remember=50)
-    for text in odd_texts(3000):
-        assert encoder.encode(text) == np.array(encoder.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+    texts = odd_texts(3000)
+    for text, ids in zip([*texts, *texts], [*encoder.encode(texts), *(encoder.encode([t])[0] for t in texts)], strict=True):
+        assert ids == np.array(encoder.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
 
 
 def test_counts_equal_the_library(spark):
