@@ -1,4 +1,7 @@
-"""Quality rules and ranking, benchmark passages and near duplicates against brute force on small rows."""
+"""Quality rules and ranking, benchmark passages and near duplicates against brute force on small rows.
+
+All texts, junk included, are made up for the tests.
+"""
 
 from __future__ import annotations
 
