@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewline.llm.texts import bounded_sample
+from crewline.session import written
 
 FEATURES = ("length", "depth", "digits", "entropy", "parameters", "labels", "hyphens", "domain_bad", "domain_seen")
 
@@ -47,6 +48,11 @@ def url_path(url: str) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), "://[^/?#]*([^?#]*)", 1)
 
 
+def url_domain(url: str) -> Column:
+    """The last two labels of the host."""
+    return F.substring_index(url_host(url), ".", -2)
+
+
 def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> tuple[Column, Column]:
     """The longest rule that fits, as text, and its verdict; null if none does."""
     name = verdict = F.lit(None).cast("string")
@@ -72,13 +78,13 @@ def with_features(urls: DataFrame, url: str) -> DataFrame:
               "digits": occurrences(text, "0-9") / F.greatest(F.length(text), F.lit(1)), "entropy": entropy,
               "parameters": F.when(text.contains("?"), occurrences(text, "&") + 1).otherwise(0),
               "labels": occurrences(host, "."), "hyphens": occurrences(host, "-")}
-    return urls.withColumn("lexical", F.struct(F.substring_index(host, ".", -2).alias("domain"),
+    return urls.withColumn("lexical", F.struct(url_domain(url).alias("domain"),
                                                *[F.coalesce(v.cast("double"), F.lit(0.0)).alias(k) for k, v in values.items()]))
 
 
 def as_vectors(rows: DataFrame, domains: DataFrame, usual: float) -> DataFrame:
-    """``rows`` with ``url_vector``. ``domains`` has one row per domain of the bounded training sample."""
-    known = rows.join(F.broadcast(domains), F.col("lexical.domain") == domains.of_domain, "left")
+    """``rows`` with ``url_vector``. ``domains`` has one row per domain of all labelled urls, which can be many."""
+    known = rows.join(domains, F.col("lexical.domain") == domains.of_domain, "left")
     columns = [F.coalesce(F.col(name) if name.startswith("domain") else F.col(f"lexical.{name}"),
                           F.lit(usual if name == "domain_bad" else 0.0)).alias(f"url feature {name}") for name in FEATURES]
     full = known.select(*[rows[c] for c in rows.columns], *columns)
@@ -88,23 +94,24 @@ def as_vectors(rows: DataFrame, domains: DataFrame, usual: float) -> DataFrame:
 
 def train_url_model(labelled: DataFrame, url: str = "url", bad: str = "bad", most_rows: int = 20_000, trees: int = 20,
                     depth: int = 4, smoothing: float = 20.0) -> UrlModel:
-    """Trees trained from the distinct urls in a random sample of at most ``most_rows`` labelled ones.
+    """Statistics by domain over all distinct labelled urls, and trees trained from at most ``most_rows`` random ones.
 
     ``bad`` is a boolean; rows without it are ignored. Bad and good urls weigh the same in total.
     """
     known = labelled.where(F.col(bad).isNotNull()).select(F.col(url).alias("url"), F.col(bad).cast("double").alias("bad"))
-    rows = with_features(bounded_sample(known, most_rows).distinct(), "url").cache()
+    rows = written(known.distinct(), "labelled-urls")
     counts = rows.agg(F.count("*").alias("n"), F.coalesce(F.sum("bad"), F.lit(0.0)).alias("bad")).first()
     usual = counts["bad"] / max(counts["n"], 1)
-    domains = (rows.groupBy(F.col("lexical.domain").alias("of_domain"))
-               .agg(((F.sum("bad") + smoothing * usual) / (F.count("*") + smoothing)).alias("domain_bad"),
-                    F.log1p(F.count("*").cast("double")).alias("domain_seen")))
+    domains = written(rows.groupBy(url_domain("url").alias("of_domain"))
+                      .agg(((F.sum("bad") + smoothing * usual) / (F.count("*") + smoothing)).alias("domain_bad"),
+                           F.log1p(F.count("*").cast("double")).alias("domain_seen")), "url-domains")
     fitted = None
     if 0 < usual < 1:
+        sample = with_features(bounded_sample(rows, most_rows), "url").cache()
         weight = F.when(F.col("bad") == 1, 0.5 / usual).otherwise(0.5 / (1 - usual))
         trainer = GBTClassifier(featuresCol="url_vector", labelCol="bad", weightCol="weight", maxIter=trees, maxDepth=depth,
                                 seed=7)
-        fitted = trainer.fit(as_vectors(rows.withColumn("weight", weight), domains, usual))
+        fitted = trainer.fit(as_vectors(sample.withColumn("weight", weight), domains, usual))
     return UrlModel(fitted, domains, usual)
 
 

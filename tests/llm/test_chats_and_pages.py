@@ -91,6 +91,16 @@ def test_trees_judge_unseen_urls(spark):
     assert len(found) == 300 and sum((x.verdict == "block") == x.bad for x in found) >= 290
 
 
+def test_domains_outside_the_sample_keep_their_evidence(spark):
+    # Nothing but the domain tells the urls apart.
+    urls = [(100 * d + i, f"https://www.site{d:03}.com/{i:02}", d % 2 == 0) for d in range(300) for i in range(10)]
+    table = spark.createDataFrame(urls, "page_id long, url string, bad boolean")
+    model = train_url_model(table, most_rows=400)
+    assert model.domains.count() == 300
+    found = judge_urls(table, model, carry=["page_id", "bad"]).collect()
+    assert len(found) == 3000 and all((x.verdict == "block") == x.bad for x in found)
+
+
 def test_longest_rule_wins(spark):
     rules = [UrlRule("block", "net", "/"), UrlRule("allow", "b.net", "/en/"), UrlRule("block", "b.net", "/en/x")]
     urls = ["http://A.B.NET/en/1?q=http://c.org/", "http://ab.net/en/1", "http://b.net/en/xy#top", "http://b.net", "b.net/en/", None, "",
