@@ -18,6 +18,7 @@ from crewline.llm.quality_rules import judge_texts, order_rules
 from crewline.llm.token_counts import count_tokens
 from crewline.llm.token_files import checksums, read_token_files, write_token_files
 from crewline.llm.tokens import tokenizer_file
+from crewline.llm.unwanted_hosts import names_unwanted_trade
 from crewline.llm.url_filter import UrlRule, judge_urls, train_url_model, url_host
 from crewline.llm.warc import read_archives, write_archives
 from crewline.session import fresh_dir
@@ -27,8 +28,6 @@ WORD_TOKENS, END_ID = "word_bpe_49k.json", 1
 PIECE_TOKENS = "piece_bpe_32k.model"
 URL_RULES = (UrlRule("block", "net", "/"), UrlRule("allow", "example.net", "/en/"), UrlRule("block", "example.com", "/de/"),
              UrlRule("allow", "org", "/fr/"))
-#: Hosts that name one of these trades are the bad examples that the url model learns from.
-UNWANTED_TRADES = "adult|ads|bets|casino|pills|spam"
 
 
 def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +60,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block for the url of every page, by fixed rules or else by how the url is built."""
+    """Allow or block for the url of every page, by fixed rules or else by how the url is built.
+
+    Hosts that name an unwanted trade are the bad examples that the model learns from.
+    """
     pages = scan_table(spark, data_dir, "pages")
-    labelled = pages.select("url", url_host("url").rlike(f"(^|[.-])({UNWANTED_TRADES})([.-]|$)").alias("bad"))
+    labelled = pages.select("url", names_unwanted_trade(url_host("url")).alias("bad"))
     return judge_urls(pages, train_url_model(labelled), URL_RULES)
 
 

@@ -9,6 +9,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from crewline.llm import jobs
 from crewline.llm.chats import format_chats
 from crewline.llm.url_filter import UrlRule, judge_urls, train_url_model
 from crewline.llm.warc import read_archives, write_archives
@@ -101,6 +102,17 @@ def test_domains_outside_the_sample_keep_their_evidence(spark):
     assert len(found) == 3000 and all((x.verdict == "block") == x.bad for x in found)
 
 
+def test_hosts_of_any_unwanted_trade_are_blocked(spark):
+    # Made-up hosts.
+    bad = ["online-poker.site", "free-porn.site", "quick-loans.site", "get-malware.site", "my-torrents.site"]
+    good = ["alphabets.info", "essex.info", "downloads.info", "shadows.info", "camera.info"]
+    urls = [(100 * k + i, f"https://{h}/{i:02}") for k, h in enumerate(bad + good) for i in range(40)]
+    folder = fresh_dir(spark, "pages-table")
+    spark.createDataFrame(urls, "page_id long, url string").write.parquet(f"{folder}/pages.parquet")
+    found = jobs.url_verdicts(spark, folder).collect()
+    assert len(found) == 400 and all((x.verdict == "block") == (x.host in bad) for x in found)
+
+
 def test_longest_rule_wins(spark):
     rules = [UrlRule("block", "net", "/"), UrlRule("allow", "b.net", "/en/"), UrlRule("block", "b.net", "/en/x")]
     urls = ["http://A.B.NET/en/1?q=http://c.org/", "http://ab.net/en/1", "http://b.net/en/xy#top", "http://b.net", "b.net/en/", None, "",
