@@ -3,7 +3,7 @@
 Of two labelled documents with different labels, the better one is preferred. The chance of that is
 the logistic function of the difference of their scores, and a score is a weighted sum of measures of
 the text. So the weights come from a logistic regression on differences of measures, without a
-constant. A text counts as good if its score reaches the quantile of the labelled scores that leaves
+constant. A text counts as good if its score reaches the quantile of all labelled scores that leaves
 as large a share below as there are bad labels; scores are shifted so that this threshold is 0.5.
 """
 
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from crewline.llm.text_measures import TextMeasures
 from crewline.llm.texts import bounded_sample, keep_texts, measure_texts
+from crewline.session import written
 
 
 def text_features(text: str | None) -> list[float]:
@@ -52,7 +53,7 @@ class RankingModel(NamedTuple):
 
 def fit_ranking(features: np.ndarray, labels: np.ndarray, pairs: int = 100_000, penalty: float = 1e-3,
                 seed: int = 11) -> RankingModel:
-    """Fit the weights on ``pairs`` random preferences by Newton's method.
+    """Fit the weights on ``pairs`` random preferences by Newton's method. The threshold is left at 0.
 
     With labels of one kind only there is nothing to prefer, and every text scores 0.5.
     """
@@ -73,28 +74,45 @@ def fit_ranking(features: np.ndarray, labels: np.ndarray, pairs: int = 100_000,
         weights += step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
         if np.abs(step).max() < 1e-6:
             break
-    raw = np.sort(known @ weights)
-    cut = min(max(len(bad), 1), len(raw) - 1)
-    return RankingModel(mean, scale, weights, float((raw[cut - 1] + raw[cut]) / 2))
+    return RankingModel(mean, scale, weights, 0.0)
+
+
+def score_threshold(known: DataFrame, model: RankingModel) -> float:
+    """The raw score with as many of the ``known`` rows below it as are labelled bad.
+
+    It lies midway between two neighbouring scores. Over 100,000 rows, their ranks may be off by a
+    hundred-thousandth of the rows.
+    """
+    n, bad = known.agg(F.count("*"), F.sum(1 - F.col("label"))).first()
+    cut = min(max(bad, 1), n - 1)
+    raw = F.lit(-float(model.mean / model.scale @ model.weights))
+    for i, weight in enumerate(model.weights / model.scale):
+        raw = raw + F.get("features", F.lit(i)) * float(weight)
+    below, above = known.agg(F.percentile_approx(raw, [(cut - 0.5) / n, (cut + 0.5) / n], 100_000)).first()[0]
+    return (below + above) / 2 - 1e-9  # equal texts at the threshold reach it, however their sums are rounded
 
 
 def train_ranking(documents: DataFrame, labels: DataFrame, label: str = "quality", id_column: str = "doc_id",
-                  text: str = "text", most_rows: int = 20_000) -> RankingModel:
-    """Fit on a random sample of at most ``most_rows`` labelled documents.
+                  text: str = "text", most_rows: int = 20_000, few_labels: int = 200_000) -> RankingModel:
+    """Weights from a random sample of at most ``most_rows`` labelled documents, and the threshold from all of them.
 
     Rows of ``labels`` without an id or with another label than 0 or 1 are ignored.
+    With more than ``few_labels`` labels every document is measured before the labels are
+    joined, so that no text is moved between machines.
     """
     usable = labels.where(F.col(id_column).isNotNull() & F.col(label).isin(0, 1))
-    sample = bounded_sample(usable.select(F.col(id_column).alias("labelled"), F.col(label).cast("int").alias("label")), most_rows)
-    rows = (documents.select(F.col(id_column).alias("labelled"), F.col(text).alias("text"))
-            .join(F.broadcast(sample), "labelled"))  # at most most_rows ids
-    found = measure_texts(rows, "text", ["labelled", "label"], pa.schema([("features", pa.list_(pa.float64()))]),
+    usable = usable.select(F.col(id_column).alias("labelled"), F.col(label).cast("int").alias("label")).distinct()
+    rows = documents.select(F.col(id_column).alias("labelled"), F.col(text).alias("text"))
+    if usable.count() <= few_labels:
+        rows = rows.join(F.broadcast(usable.select("labelled")), "labelled", "left_semi")
+    found = measure_texts(rows, "text", ["labelled"], pa.schema([("features", pa.list_(pa.float64()))]),
                           lambda texts: [[text_features(t) for t in texts]])
-    # Repeated document ids could make the join larger than the sample.
-    table = found.orderBy("labelled", "label", "features").limit(most_rows).toArrow()
+    known = written(found.join(usable, "labelled"), "labelled-measures")
+    table = bounded_sample(known, most_rows).orderBy("labelled", "label").toArrow()
     width = len(text_features(None))
     features = np.array(table["features"].to_pylist(), float).reshape(-1, width)
-    return fit_ranking(features, table["label"].to_numpy())
+    model = fit_ranking(features, table["label"].to_numpy())
+    return model._replace(threshold=score_threshold(known, model)) if model.weights.any() else model
 
 
 def score_texts(documents: DataFrame, model: RankingModel, carry: Sequence[str | Column] = ("doc_id",),

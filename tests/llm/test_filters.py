@@ -82,6 +82,20 @@ def test_ranking_tells_unseen_texts_apart(spark):
     assert keep_preferred(odd.limit(0), train_ranking(odd.limit(0), labels)).count() == 0
 
 
+def graded(spark, n, bad_every):
+    """Documents with an ever smaller share of symbols, and labels of which every so many are bad."""
+    r = random.Random(10)
+    texts = [" ".join(w + "%" * (r.random() < 0.5 * (1 - i / n)) for w in prose(r, r.randint(50, 250)).split()) for i in range(n)]
+    return table(spark, texts), spark.createDataFrame([(i, int(i >= n // bad_every)) for i in range(n)], "doc_id long, quality int")
+
+
+def test_threshold_covers_all_labelled_documents(spark):
+    docs, labels = graded(spark, 3000, 4)
+    for few in (200_000, 0):  # labels joined before and after measuring
+        model = train_ranking(docs, labels, most_rows=200, few_labels=few)
+        assert score_texts(docs, model).where("predicted = 0").count() == 750
+
+
 def overlap(text, items, size=10):
     """Hit words and items by comparing every window with every window."""
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
