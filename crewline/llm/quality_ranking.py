@@ -96,8 +96,8 @@ def train_ranking(documents: DataFrame, labels: DataFrame, label: str = "quality
                   text: str = "text", most_rows: int = 20_000, few_labels: int = 200_000) -> RankingModel:
     """Weights from a random sample of at most ``most_rows`` labelled documents, and the threshold from all of them.
 
-    Rows of ``labels`` without an id or with another label than 0 or 1 are ignored.
-    With more than ``few_labels`` labels every document is measured before the labels are
+    Rows of ``labels`` without an id or with another label than 0 or 1 are ignored. Documents that share an
+    id count as one. With more than ``few_labels`` labels every document is measured before the labels are
     joined, so that no text is moved between machines.
     """
     usable = labels.where(F.col(id_column).isNotNull() & F.col(label).isin(0, 1))
@@ -107,7 +107,8 @@ def train_ranking(documents: DataFrame, labels: DataFrame, label: str = "quality
         rows = rows.join(F.broadcast(usable.select("labelled")), "labelled", "left_semi")
     found = measure_texts(rows, "text", ["labelled"], pa.schema([("features", pa.list_(pa.float64()))]),
                           lambda texts: [[text_features(t) for t in texts]])
-    known = written(found.join(usable, "labelled"), "labelled-measures")
+    each = found.groupBy("labelled").agg(F.min("features").alias("features"))
+    known = written(each.join(usable, "labelled"), "labelled-measures")
     table = bounded_sample(known, most_rows).orderBy("labelled", "label").toArrow()
     width = len(text_features(None))
     features = np.array(table["features"].to_pylist(), float).reshape(-1, width)

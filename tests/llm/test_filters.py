@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 import corpus_pipeline
@@ -96,6 +97,13 @@ def test_threshold_covers_all_labelled_documents(spark):
         assert score_texts(docs, model).where("predicted = 0").count() == 750
 
 
+def test_repeated_ids_do_not_crowd_out_the_others(spark):
+    docs, labels = graded(spark, 300, 3)
+    model = train_ranking(docs.union(docs.where("doc_id = 0").withColumn("doc_id", F.explode(F.array_repeat("doc_id", 1000)))), labels,
+                          most_rows=400)
+    assert score_texts(docs, model).where("predicted = 0").count() == 100
+
+
 def overlap(text, items, size=10):
     """Hit words and items by comparing every window with every window."""
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
