@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewline.llm.text_measures import TextMeasures
-from crewline.llm.texts import bounded_sample, keep_texts, measure_texts
+from crewline.llm.texts import keep_texts, measure_texts, sample_by_label
 from crewline.session import written
 
 
@@ -109,7 +109,7 @@ def train_ranking(documents: DataFrame, labels: DataFrame, label: str = "quality
                           lambda texts: [[text_features(t) for t in texts]])
     each = found.groupBy("labelled").agg(F.min("features").alias("features"))
     known = written(each.join(usable, "labelled"), "labelled-measures")
-    table = bounded_sample(known, most_rows).orderBy("labelled", "label").toArrow()
+    table = sample_by_label(known, "label", most_rows).orderBy("labelled", "label").toArrow()
     width = len(text_features(None))
     features = np.array(table["features"].to_pylist(), float).reshape(-1, width)
     model = fit_ranking(features, table["label"].to_numpy())

@@ -40,6 +40,22 @@ def bounded_sample(rows: DataFrame, most_rows: int, seed: int = 5) -> DataFrame:
     return rows if n <= most_rows else rows.sample(fraction=0.95 * most_rows / n, seed=seed).limit(most_rows)
 
 
+def sample_by_label(rows: DataFrame, label: str, most_rows: int, seed: int = 5) -> DataFrame:
+    """All of ``rows``, or a random sample of up to ``most_rows`` that never lacks one of the two labels.
+
+    Each label is drawn separately. The rarer one keeps all of its rows, or fills half of the sample.
+    """
+    sizes = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
+    n = sum(sizes.values())
+    if n <= most_rows:
+        return rows
+    share = F.lit(0.0)
+    for value, size in sizes.items():
+        room = max(most_rows // 2, most_rows - (n - size))
+        share = F.when(F.col(label) == value, 1.0 if size <= room else 0.95 * room / size).otherwise(share)
+    return rows.where(F.rand(seed) < share).limit(most_rows)
+
+
 def measure_texts(rows: DataFrame, text: str | Column, carry: Sequence[str | Column], fields: pa.Schema,
                   measure: Callable[[list[str | None]], Sequence[Sequence]]) -> DataFrame:
     """The ``carry`` columns of ``rows`` with the ``fields`` that ``measure`` computes from its texts.

@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewline.llm.texts import bounded_sample
+from crewline.llm.texts import sample_by_label
 from crewline.session import written
 
 FEATURES = ("length", "depth", "digits", "entropy", "parameters", "labels", "hyphens", "domain_bad", "domain_seen")
@@ -96,7 +96,8 @@ def train_url_model(labelled: DataFrame, url: str = "url", bad: str = "bad", mos
                     depth: int = 4, smoothing: float = 20.0) -> UrlModel:
     """Statistics by domain over all distinct labelled urls, and trees trained from at most ``most_rows`` random ones.
 
-    ``bad`` is a boolean; rows without it are ignored. Bad and good urls weigh the same in total.
+    ``bad`` is a boolean; rows without it are ignored. Bad and good urls are drawn separately, and weigh the
+    same in total.
     """
     known = labelled.where(F.col(bad).isNotNull()).select(F.col(url).alias("url"), F.col(bad).cast("double").alias("bad"))
     rows = written(known.distinct(), "labelled-urls")
@@ -107,8 +108,9 @@ def train_url_model(labelled: DataFrame, url: str = "url", bad: str = "bad", mos
                            F.log1p(F.count("*").cast("double")).alias("domain_seen")), "url-domains")
     fitted = None
     if 0 < usual < 1:
-        sample = with_features(bounded_sample(rows, most_rows), "url").cache()
-        weight = F.when(F.col("bad") == 1, 0.5 / usual).otherwise(0.5 / (1 - usual))
+        sample = with_features(sample_by_label(rows, "bad", most_rows), "url").cache()
+        drawn = sample.agg(F.avg("bad")).first()[0]
+        weight = F.when(F.col("bad") == 1, 0.5 / drawn).otherwise(0.5 / (1 - drawn))
         trainer = GBTClassifier(featuresCol="url_vector", labelCol="bad", weightCol="weight", maxIter=trees, maxDepth=depth,
                                 seed=7)
         fitted = trainer.fit(as_vectors(sample.withColumn("weight", weight), domains, usual))

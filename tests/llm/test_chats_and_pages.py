@@ -113,6 +113,13 @@ def test_hosts_of_any_unwanted_trade_are_blocked(spark):
     assert len(found) == 400 and all((x.verdict == "block") == (x.host in bad) for x in found)
 
 
+def test_a_rare_kind_of_url_is_still_learned(spark):
+    urls = [(i, f"https://www.site.com/{i:05}" + "/a/b/c/d?x=1&y=2" * (i % 2000 == 7), i % 2000 == 7) for i in range(10_000)]
+    table = spark.createDataFrame(urls, "page_id long, url string, bad boolean")
+    found = judge_urls(table, train_url_model(table, most_rows=100), carry=["bad"]).collect()
+    assert len(found) == 10_000 and all((x.verdict == "block") == x.bad for x in found)
+
+
 def test_longest_rule_wins(spark):
     rules = [UrlRule("block", "net", "/"), UrlRule("allow", "b.net", "/en/"), UrlRule("block", "b.net", "/en/x")]
     urls = ["http://A.B.NET/en/1?q=http://c.org/", "http://ab.net/en/1", "http://b.net/en/xy#top", "http://b.net", "b.net/en/", None, "",

@@ -104,6 +104,12 @@ def test_repeated_ids_do_not_crowd_out_the_others(spark):
     assert score_texts(docs, model).where("predicted = 0").count() == 100
 
 
+def test_a_rare_label_is_still_learned(spark):
+    docs, labels = graded(spark, 3000, 1500)
+    model = train_ranking(docs, labels, most_rows=50)
+    assert model.weights.any() and score_texts(docs, model).where("predicted = 0").count() == 2
+
+
 def overlap(text, items, size=10):
     """Hit words and items by comparing every window with every window."""
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
