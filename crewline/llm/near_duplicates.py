@@ -219,10 +219,13 @@ def near_duplicate_groups(documents: DataFrame, distance: int = 2, shingle_words
 
 def keep_one_per_group(documents: DataFrame, distance: int = 2, shingle_words: int = 3, id_column: str = "doc_id",
                        text: str = "text") -> DataFrame:
-    """The row with the smallest id of each group of near duplicates, with all its columns.
+    """One row of each group of near duplicates, the one with the smallest id, with all its columns.
 
-    Rows that share that id stay together. Rows without an id can't be told apart and all stay.
+    Of rows that share that id one stays. A row without an id stays only if no row of its group has one.
     """
-    groups = near_duplicate_groups(documents, distance, shingle_words, id_column, text)
-    others = groups.where(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias("copy")).distinct()
-    return documents.join(others, documents[id_column] == others["copy"], "left_anti")
+    # Written, so that each row keeps its number in both uses.
+    numbered = written(documents.withColumn("row number", F.monotonically_increasing_id()), "numbered-documents")
+    place = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.col("row number").alias("number"))
+    groups = near_duplicate_groups(numbered.select(place.alias("place"), F.col(text).alias("text")), distance, shingle_words, "place", "text")
+    copies = groups.where("place.number <> component_id.number").select(F.col("place.number").alias("row number"))
+    return numbered.join(copies, "row number", "left_anti").select(*documents.columns)

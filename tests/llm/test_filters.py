@@ -189,10 +189,18 @@ def test_groups_of_documents(spark):
     assert found == [(2, 2), (4, 4), (5, 5), (6, 2), (7, 2), (9, 4), (9, 4), (None, 4), (None, None)]
     kept = keep_one_per_group(table(spark, texts), distance=4)
     assert kept.columns == table(spark, texts).columns
-    assert sorted((x.doc_id for x in kept.collect()), key=str) == [2, 4, 5, None, None]
+    assert sorted((x.doc_id for x in kept.collect()), key=str) == [2, 4, 5, None]
     assert near_duplicate_groups(table(spark, texts).limit(0)).count() == 0
 
 
+def test_one_of_repeated_rows_stays(spark):
+    r = random.Random(9)
+    same, other, nameless = prose(r, 200), prose(r, 200), prose(r, 200)
+    docs = table(spark, [(1, same), (1, same), (1, same), (2, same), (3, other), (3, other), (None, nameless), (None, nameless)])
+    assert sorted(((x.doc_id, x.text) for x in keep_one_per_group(docs).collect()), key=str) == sorted(
+        [(1, same), (3, other), (None, nameless)], key=str)
+
+
 def test_pipeline_keeps_clean_documents_once(spark, small_dir):
     r = random.Random(8)
     clean = [(10_000 + i, prose(r, 120)) for i in range(20)]
