@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from crewline.llm.chats import format_chats
 from crewline.llm.decontamination import find_contamination
+from crewline.llm.fill_in_middle import fill_in_middle
 from crewline.llm.near_duplicates import near_duplicate_groups
 from crewline.llm.packing import pack_documents
 from crewline.llm.quality_ranking import score_texts, train_ranking
 from crewline.llm.quality_rules import judge_texts, order_rules
+from crewline.llm.repeated_passages import remove_repeated_passages
 from crewline.llm.token_counts import count_tokens
 from crewline.llm.token_files import checksums, read_token_files, write_token_files
 from crewline.llm.tokens import tokenizer_file
@@ -97,3 +99,16 @@ def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document, and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(scan_table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut for filling in its middle, with checksums of the training text and of the text restored from it."""
+    cut = fill_in_middle(scan_table(spark, data_dir, "documents"), with_text=False)
+    return cut.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.col("sha256").alias("output_sha256"),
+                      "restored_sha256")
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document an earlier one already has in the same passage, and a checksum of the others."""
+    kept = remove_repeated_passages(scan_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
