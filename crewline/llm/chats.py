@@ -63,19 +63,26 @@ def rendered_turn(role: Column, text: Column) -> Column:
     return F.concat(F.lit(START), plain[0], F.lit("\n"), plain[1], F.lit(END + "\n"))
 
 
-def format_chats(conversations: DataFrame, id_column: str = "conv_id", part_turns: int = 4096) -> DataFrame:
-    """The maximal conversations as training texts: the id, ``part``, ``n_turns`` and ``text``.
-
-    Turns are in the order of their number, a null number first and equal ones by role and text. A
-    null role is a user's, a null text is empty. Rows without a conversation id are one conversation.
-    A conversation whose turn numbers span more than ``part_turns`` continues in further parts, so
-    that no row grows without bound. Other columns are ignored.
+def format_chats(conversations: DataFrame, id_column: str = "conv_id", part_turns: int = 4096, piece_chars: int = 1 << 24) -> DataFrame:
+    """The maximal conversations as training texts: the id, ``part``, ``piece``, ``n_turns`` and ``text``.
+
+    Turns are in the order of their number, a null number first and equal ones by role and text; repeated rows
+    count once. A null role is a user's, a null text is empty. Nothing tells which rows without a conversation id
+    belong together, so each of them is a conversation of one turn. So that no row grows without bound, a
+    conversation continues in a further part where its turn numbers pass a multiple of ``part_turns``, and a part in
+    a further piece where its texts pass one of ``piece_chars`` characters. Other columns are ignored.
     """
-    kept = maximal_conversations(conversations, id_column)
-    source = conversations.select(F.col(id_column).alias("id"), F.col("turn").cast("bigint").alias("turn"), "role", "text")
+    turns = conversations.select(F.col(id_column).alias("id"), F.col("turn").cast("bigint").alias("turn"), "role", "text").distinct()
+    kept = maximal_conversations(conversations.where(F.col(id_column).isNotNull()), id_column)
     part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).cast("bigint")
-    turns = F.array_sort(F.collect_set(F.struct(F.coalesce("turn", F.lit(-(1 << 63))).alias("turn"), "role", "text")))
-    return (source.join(kept, source.id.eqNullSafe(kept.conv), "left_semi")
-            .groupBy(F.col("id").alias(id_column), part.alias("part")).agg(turns.alias("turns"))
-            .select(id_column, "part", F.size("turns").cast("bigint").alias("n_turns"),
-                    F.array_join(F.transform("turns", lambda t: rendered_turn(t["role"], t["text"])), "").alias("text")))
+    rendered = rendered_turn(F.col("role"), F.col("text"))
+    named = turns.join(kept, turns.id == kept.conv, "left_semi").withColumn("part", part)
+    order = Window.partitionBy("id", "part").orderBy("turn", "role", "text")  # nulls come first
+    placed = named.select("id", "part", rendered.alias("text"), F.row_number().over(order).alias("n"),
+                          F.sum(F.char_length(rendered)).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("chars"))
+    pieces = (placed.groupBy("id", "part", F.floor((F.col("chars") - 1) / piece_chars).alias("piece"))
+              .agg(F.array_sort(F.collect_list(F.struct("n", "text"))).alias("turns"))
+              .select("id", "part", "piece", F.size("turns").cast("bigint").alias("n_turns"), F.array_join("turns.text", "").alias("text")))
+    zero = F.lit(0).cast("bigint")
+    nameless = turns.where("id is null").select("id", zero, zero, F.lit(1).cast("bigint"), rendered)
+    return pieces.union(nameless).withColumnRenamed("id", id_column)

@@ -20,7 +20,7 @@ from crewline.llm.repeated_passages import remove_repeated_passages
 from crewline.llm.token_counts import count_tokens
 from crewline.llm.token_files import checksums, read_token_files, write_token_files
 from crewline.llm.tokens import tokenizer_file
-from crewline.llm.unwanted_hosts import names_unwanted_trade
+from crewline.llm.unwanted_hosts import example_urls, names_unwanted_trade
 from crewline.llm.url_filter import UrlRule, judge_urls, train_url_model, url_host
 from crewline.llm.warc import read_archives, write_archives
 from crewline.session import fresh_dir
@@ -64,11 +64,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block for the url of every page, by fixed rules or else by how the url is built.
 
-    Hosts that name an unwanted trade are the bad examples that the model learns from.
+    The model learns from the pages, where hosts that name an unwanted trade are the bad ones, and from examples
+    built by rule.
     """
     pages = scan_table(spark, data_dir, "pages")
     labelled = pages.select("url", names_unwanted_trade(url_host("url")).alias("bad"))
-    return judge_urls(pages, train_url_model(labelled), URL_RULES)
+    return judge_urls(pages, train_url_model(labelled.union(example_urls(spark))), URL_RULES)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from crewline.llm.texts import measure_texts
+from crewline.operators.columns import helper_name
 from crewline.session import written
 
 FANOUT = 8
@@ -224,8 +225,9 @@ def keep_one_per_group(documents: DataFrame, distance: int = 2, shingle_words: i
     Of rows that share that id one stays. A row without an id stays only if no row of its group has one.
     """
     # Written, so that each row keeps its number in both uses.
-    numbered = written(documents.withColumn("row number", F.monotonically_increasing_id()), "numbered-documents")
-    place = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.col("row number").alias("number"))
+    number = helper_name(documents, "number")
+    numbered = written(documents.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    place = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.col(number).alias("number"))
     groups = near_duplicate_groups(numbered.select(place.alias("place"), F.col(text).alias("text")), distance, shingle_words, "place", "text")
-    copies = groups.where("place.number <> component_id.number").select(F.col("place.number").alias("row number"))
-    return numbered.join(copies, "row number", "left_anti").select(*documents.columns)
+    copies = groups.where("place.number <> component_id.number").select(F.col("place.number").alias(number))
+    return numbered.join(copies, number, "left_anti").select(*documents.columns)

@@ -4,8 +4,9 @@ Narrow headers (page id, payload digest, size) are grouped by digest to find eac
 and joined back to name the pages that merely revisit it. Only then are the pages themselves read and
 joined with that list, by page, so that thousands of equal pages don't meet in one task.
 
-Records are written by Spark's text writer: a record ends with two line ends, which serve as its
-separator. They are read back as whole files, record by record, by the length that each header states.
+Each record is a gzip member of its own, so that archive tools can jump to it. A task joins members up to
+a number of bytes, and Spark's text writer stores each such run as a file. They are read back file by file
+and record by record, by the length that each header states.
 """
 
 from __future__ import annotations
@@ -49,10 +50,32 @@ def record_uri(page: Column) -> Column:
     return F.concat(F.lit(f"<{ID_PREFIX}"), F.coalesce(page.cast("string"), F.lit("unknown")), F.lit(">"))
 
 
-def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, rows_per_file: int = 10_000) -> None:
+def members(records: Iterator[bytes], file_bytes: int) -> Iterator[bytes]:
+    """Records as gzip members, in runs that end as soon as they have ``file_bytes``.
+
+    The text writer puts a separator behind every run. It is the byte zero, and the last byte of the run is left
+    out for it: a member ends with the size of its content, whose last byte is zero below 16 MB. A run that ends
+    with a larger record gets an empty member at its end.
+    """
+    run, size, last = [], 0, 0
+    for record in records:
+        run.append(gzip.compress(record, 6, mtime=0))
+        size, last = size + len(run[-1]), len(record)
+        if size >= file_bytes:
+            yield closed(run, last)
+            run, size = [], 0
+    if run:
+        yield closed(run, last)
+
+
+def closed(run: list[bytes], last: int) -> bytes:
+    return b"".join([*run, gzip.compress(b"", mtime=0)] if last >> 24 else run)[:-1]
+
+
+def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, file_bytes: int = 32 << 20) -> None:
     """Write a record per row of ``pages`` (``page_id, url, html``) to gzip-compressed files in ``path``.
 
-    Spark names them ``.txt.gz``; each is one gzip stream that archive readers take from its start.
+    A file is closed once it has ``file_bytes``, so no reader needs more memory than that and one record.
 
     A null html is an empty payload. A null url is written as ``urn:unknown``; white space and control
     characters in a url are escaped, as a header is one line.
@@ -77,8 +100,15 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, rows_per_f
                                  F.lit(f"\r\nWARC-Profile: {REVISIT_PROFILE}"))).otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), length.cast("string"),
         F.lit("\r\n\r\n"), http, F.when(revisit, "").otherwise(F.col("payload")))
-    (rows.select(record.alias("record")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
-     .option("maxRecordsPerFile", rows_per_file).text(path))
+    ended = F.concat(record, F.lit("\r\n\r\n")).cast("binary")
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (r.as_buffer() for batch in batches for r in batch.column(0))
+        for run in members(records, file_bytes):
+            yield pa.RecordBatch.from_arrays([pa.array([run], pa.binary())], ["records"])
+
+    (rows.select(ended.alias("record")).mapInArrow(joined, "records binary").select(F.col("records").cast("string"))
+     .write.option("lineSep", "\0").option("maxRecordsPerFile", 1).text(path))
 
 
 def parse_archive(file: io.BufferedIOBase) -> Iterator[tuple]:
@@ -130,5 +160,5 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                             found, size = [], 0
                 yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in found], schema)
 
-    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(path).select("content")
             .mapInArrow(run, from_arrow_schema(schema)))

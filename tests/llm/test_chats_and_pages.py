@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from crewline.llm import jobs
 from crewline.llm.chats import format_chats
-from crewline.llm.url_filter import UrlRule, judge_urls, train_url_model
+from crewline.llm.unwanted_hosts import example_urls, names_unwanted_trade
+from crewline.llm.url_filter import UrlRule, judge_urls, train_url_model, url_domain, url_host
 from crewline.llm.warc import read_archives, write_archives
 from crewline.session import fresh_dir
 
@@ -49,6 +50,19 @@ def test_rendering_and_odd_turns(spark):
     assert format_chats(chats(spark, {1: ["q"]}).limit(0)).count() == 0
 
 
+def test_chat_rows_stay_small(spark):
+    # Made-up turns: very many without a conversation id, a conversation of long texts, and one with a single turn number.
+    rows = spark.range(200_000).selectExpr("cast(null as long) conv_id", "id turn", "'user' role", "'some text' text", "'' h1", "0 part")
+    rows = rows.union(chats(spark, {1: ["x" * 3000 + str(i) for i in range(20)]}))
+    rows = rows.union(spark.range(3000).selectExpr("2L", "7L", "'user'", "cast(id as string)", "''", "0"))
+    found = format_chats(rows, piece_chars=10_000).cache()
+    assert found.where("conv_id is null").count() == 200_000
+    assert found.selectExpr("max(length(text))").first()[0] < 14_000
+    assert {r[0]: r[1] for r in found.groupBy("conv_id").sum("n_turns").collect()} == {None: 200_000, 1: 20, 2: 3000}
+    first = found.where("conv_id = 1").orderBy("part", "piece").first()
+    assert first.text.startswith("<|im_start|>user\n" + "x" * 3000 + "0<|im_end|>\n<|im_start|>assistant\n")
+
+
 def test_archives_store_equal_payloads_once(spark):
     pages = [(1, "http://a/1", "<p>é</p>"), (5, "http://a/5", "<p>é</p>"), (3, "http://a/3", "<p>é</p>"), (4, None, None), (9, "u", ""),
              (6, "http://a/b c\r\nX: y", "x\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n"), (5, "http://a/5", "<p>é</p>"),
@@ -67,8 +81,10 @@ def test_archives_store_equal_payloads_once(spark):
                      None if i == original else original, html or "" if i == original else None))
     got = [(r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to, r.payload) for r in rows]
     assert sorted(got, key=str) == sorted(want, key=str)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).collect()
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(path).collect()
     assert sum(gzip.decompress(f.content).count(b"\r\nWARC-Refers-To: <urn:page:5>") for f in files) == 3
+    # Each record can be read by itself.
+    assert sum(f.content.count(b"\x1f\x8b\x08") for f in files) >= len(pages)
     small = fresh_dir(spark, "archives")
     write_archives(table, small, least_bytes=1)  # then empty payloads are no revisits
     assert {r.page_id for r in read_archives(spark, small, payloads=False).where("record_type = 'revisit'").collect()} == {1, 3, None}
@@ -77,6 +93,17 @@ def test_archives_store_equal_payloads_once(spark):
     assert read_archives(spark, none).count() == 0
 
 
+def test_archives_are_bounded_in_bytes(spark):
+    r = random.Random(6)
+    html = [bytes(r.randrange(32, 127) for _ in range(50_000)).decode() * n for n in (1, 2, 1, 1, 350)]  # the last has 17 MB
+    table = spark.createDataFrame([(i, f"http://a/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string").coalesce(1)
+    path = fresh_dir(spark, "archives")
+    write_archives(table, path, file_bytes=60_000)
+    files = [f.content for f in spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(path).collect()]
+    assert len(files) >= 3 and all(gzip.decompress(f).startswith(b"WARC/1.1\r\n") for f in files)
+    assert {r.page_id: r.payload for r in read_archives(spark, path).collect()} == dict(enumerate(html))
+
+
 def url_table(spark, hosts, start=0):
     urls = [(start + i, f"https://{h}/{i % 7}/{i}", "-" in h) for i, h in enumerate(hosts)]
     return spark.createDataFrame(urls, "page_id long, url string, bad boolean").withColumn("domain", F.lit(1))
@@ -113,6 +140,19 @@ def test_hosts_of_any_unwanted_trade_are_blocked(spark):
     assert len(found) == 400 and all((x.verdict == "block") == (x.host in bad) for x in found)
 
 
+def test_hyphens_alone_decide_nothing(spark, small_dir):
+    labelled = spark.read.parquet(f"{small_dir}/pages.parquet").select("url", names_unwanted_trade(url_host("url")).alias("bad"))
+    model = train_url_model(labelled.union(example_urls(spark)))
+    good = ["coca-cola.com", "rolls-royce.com", "saint-etienne.fr", "hewlett-packard.co.uk", "wikipedia.org", "alphabets.info"]
+    bad = ["casino.com", "viagra.com", "poker.com", "www.casino.co.uk", "x7f3a9c1d2e4.b81c.biz/9f3e?a=1f&b=2c&c=3&d=4"]
+    urls = spark.createDataFrame([(f"https://{h}",) for h in good + bad], "url string")
+    verdicts = {r.url.removeprefix("https://"): r.verdict for r in judge_urls(urls, model, carry=["url"]).collect()}
+    assert verdicts == dict.fromkeys(good, "allow") | dict.fromkeys(bad, "block")
+    assert sum(w > 0.01 for w in model.trees.featureImportances.toArray()) >= 2
+    domains = spark.createDataFrame([("http://a.b.co.uk/",), ("http://a.b.com",)], "url string").select(url_domain("url"))
+    assert [r[0] for r in domains.collect()] == ["b.co.uk", "b.com"]
+
+
 def test_a_rare_kind_of_url_is_still_learned(spark):
     urls = [(i, f"https://www.site.com/{i:05}" + "/a/b/c/d?x=1&y=2" * (i % 2000 == 7), i % 2000 == 7) for i in range(10_000)]
     table = spark.createDataFrame(urls, "page_id long, url string, bad boolean")

@@ -201,6 +201,11 @@ def test_one_of_repeated_rows_stays(spark):
         [(1, same), (3, other), (None, nameless)], key=str)
 
 
+def test_columns_of_any_name_are_kept(spark):
+    docs = table(spark, [prose(random.Random(1), 90)] * 2).withColumnsRenamed({"lang": "row number", "source": "_number"})
+    assert [(x["row number"], x["_number"]) for x in keep_one_per_group(docs).collect()] == [("en", "s")]
+
+
 def test_pipeline_keeps_clean_documents_once(spark, small_dir):
     r = random.Random(8)
     clean = [(10_000 + i, prose(r, 120)) for i in range(20)]
