@@ -10,6 +10,7 @@ from crewline.functions.expressions import (
     newest_first,
     not_in_list,
     seconds_of_day,
+    stamp_key,
     stamp_ties,
     valid_padded_time,
     version_stamp,
@@ -25,6 +26,7 @@ __all__ = [
     "newest_first",
     "not_in_list",
     "seconds_of_day",
+    "stamp_key",
     "stamp_ties",
     "valid_padded_time",
     "version_stamp",

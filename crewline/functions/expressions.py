@@ -40,6 +40,11 @@ def stamp_ties(date: str | Column = "UPDATE_DATE", time: str | Column = "UPDATE_
     return [_col(date), _col(time)]
 
 
+def stamp_key(date: str | Column = "UPDATE_DATE", time: str | Column = "UPDATE_TIME") -> Column:
+    """A struct whose maximum is the newest stamp, in the order of ``newest_first``."""
+    return F.struct(_col(date).isNull(), _col(date), _col(time).isNull(), _col(time))
+
+
 def version_stamp(date: str | Column = "UPDATE_DATE", time: str | Column = "UPDATE_TIME") -> Column:
     """Date written yyyy-MM-dd, a space, then the time as stored; a missing part is written ``NA``."""
     d = F.coalesce(F.date_format(_col(date), "yyyy-MM-dd"), F.lit("NA"))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewline.functions.expressions import newest_first
+from crewline.functions.expressions import newest_first, stamp_key
 from crewline.operators.columns import helper_name, require_columns
 from crewline.operators.sequence import global_row_numbers
 
@@ -45,11 +45,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column] |
 
 def _salted_latest(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
     salt, r, sk, top = (helper_name(df, n) for n in ("salt", "rank", "stamp", "top"))
-    stamp = F.struct(F.col("UPDATE_DATE").isNull(), F.col("UPDATE_DATE"),
-                     F.col("UPDATE_TIME").isNull(), F.col("UPDATE_TIME"))
     salted = df.withColumn(salt, F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets)))
     candidates = (salted.withColumn(r, F.rank().over(_by([*keys, salt]).orderBy(*newest_first())))
-                  .where(F.col(r) == 1).drop(r, salt).withColumn(sk, stamp))
+                  .where(F.col(r) == 1).drop(r, salt).withColumn(sk, stamp_key()))
     names = [f"{top}_{i}" for i in range(len(keys))]
     newest = (candidates.groupBy(*keys).agg(F.max(sk).alias(top))
               .select(*[F.col(k).alias(n) for k, n in zip(keys, names)], top))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from crewline.functions.expressions import not_in_list, seconds_of_day, valid_padded_time
+from crewline.functions.expressions import not_in_list, seconds_of_day, stamp_key, valid_padded_time
 from crewline.operators.joins import join_anti, join_first_match, join_null_safe
 from crewline.operators.sequence import global_row_numbers, with_previous
 from crewline.operators.versions import latest_then_filter
@@ -26,12 +26,6 @@ MATCH_KEY = ("FLIGHT_NO", "DEPARTING_CITY", "ARRIVAL_CITY", "SCHED_DEPARTURE_DAT
 PERSON_SEAT = (*SEAT, "CREW_ID")
 
 
-def stamp_key(date: str = "UPDATE_DATE", time: str = "UPDATE_TIME"):
-    """A struct that orders versions like ``newest_first`` when maximised: a missing date beats
-    every date and a missing time beats every time on its date."""
-    return F.struct(F.col(date).isNull(), F.col(date), F.col(time).isNull(), F.col(time))
-
-
 def pilot_rows_per_flight(roster: DataFrame) -> DataFrame:
     """Every pilot (``P``) row with the number of pilot rows on its flight and its pairing."""
     pilots = roster.where(F.col("CREW_INDICATOR") == F.lit("P")).select(*PILOT_FLIGHT_KEY, "PAIRING_NO")

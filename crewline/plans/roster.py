@@ -17,13 +17,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewline.functions.expressions import case_label, hour_of_day, month_label, newest_first, not_in_list
+from crewline.functions.expressions import case_label, hour_of_day, month_label, newest_first, not_in_list, stamp_key
 from crewline.operators.columns import helper_name, rename_columns, require_columns
 from crewline.operators.joins import join_left_lookup, join_null_safe
-from crewline.operators.versions import conditional_latest, first_per_key, latest_then_filter
+from crewline.operators.versions import conditional_latest, first_per_key
 from crewline.plans.rules import CITIES, LOOSE, SEAT, RosterRules
 
 FLIGHT_KEY = ("FLIGHT_NO", "FLIGHT_DATE", *CITIES, "SCHED_DEPARTURE_TIME")
@@ -138,18 +138,33 @@ def flight_legs_matched(flights: DataFrame, legs: DataFrame, scope: Sequence[str
     return join_null_safe(flights, legs, _k(scope, MATCH_KEY), "inner", hint=join_hint)
 
 
+def newest_assignments(master_pairing: DataFrame, rules: RosterRules = LOOSE, scope: Sequence[str] = ()) -> DataFrame:
+    """Each person's newest assignment rows per pairing date, whatever their status. Ties are all kept.
+
+    Open seats, which have no crew ID, are one person here, and they can be very many on one date. Their newest
+    stamp is found by a narrow aggregate, one row for each date. The table itself is ranked in one pass, in which
+    each bucket of a date's open seats stands for a person; of their newest rows those with the date's stamp stay.
+    """
+    date, top = [*scope, "PAIRING_DATE"], helper_name(master_pairing, "top")
+    bucket, rank = helper_name(master_pairing, "bucket"), helper_name(master_pairing, "rank")
+    is_open, stamp = F.col("CREW_ID").isNull(), stamp_key()
+    spread = F.when(is_open, F.pmod(F.xxhash64(*master_pairing.columns), F.lit(rules.open_seat_buckets)))
+    person = Window.partitionBy(*_k(scope, ASSIGNMENT_KEY), bucket).orderBy(*newest_first())
+    ranked = master_pairing.withColumn(bucket, spread).withColumn(rank, F.rank().over(person)).where(F.col(rank) == 1)
+    newest = master_pairing.where(is_open).groupBy(*date).agg(F.max(stamp).alias(top)).select(
+        *[F.col(c).alias(f"{top}_{i}") for i, c in enumerate(date)], top)
+    # At most a row for each calendar date (and run date), so it can go to every task.
+    same = [ranked[c].eqNullSafe(newest[f"{top}_{i}"]) for i, c in enumerate(date)]
+    joined = ranked.join(F.broadcast(newest), same, "left")
+    return joined.where(~is_open | (stamp == F.col(top))).select(*[ranked[c] for c in master_pairing.columns])
+
+
 def active_assignments(master_pairing: DataFrame, rules: RosterRules = LOOSE, scope: Sequence[str] = ()) -> DataFrame:
     """Each person's newest assignment rows per pairing date, kept only when active.
 
-    Ties are all kept; a newer inactive row removes the person's older active rows for that date.
-    Open seats, which have no crew ID, are one person here. They can be very many on one date, so
-    that group is reduced in buckets first.
+    A newer inactive row removes the person's older active rows for that date.
     """
-    keys, active = _k(scope, ASSIGNMENT_KEY), F.col("PAIRING_STATUS") == F.lit(rules.active_status)
-    people = latest_then_filter(master_pairing.where(F.col("CREW_ID").isNotNull()), keys, active)
-    open_seats = latest_then_filter(master_pairing.where(F.col("CREW_ID").isNull()), keys, active,
-                                    salt_buckets=rules.open_seat_buckets)
-    return people.unionByName(open_seats)
+    return newest_assignments(master_pairing, rules, scope).where(F.col("PAIRING_STATUS") == F.lit(rules.active_status))
 
 
 def seat_locked_assignments(assignments: DataFrame, rules: RosterRules = LOOSE,

@@ -18,15 +18,14 @@ import threading
 import time
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crewline.operators.columns import pad_to_schema
-from crewline.operators.versions import latest_per_key
 from crewline.plans.loads import AHEAD, FLIGHT_BACK, PAIRING_BACK, incremental_new_rows
 from crewline.plans.rules import LOOSE, RosterRules
-from crewline.plans.roster import ASSIGNMENT_KEY
+from crewline.plans.roster import newest_assignments
 from crewline.sources.sinks import ddl, path_exists, publish_version
 from crewline.sources.tables import rolling_window, scan_date_range
 
@@ -85,26 +84,27 @@ def open_state(spark: SparkSession, schema, state_table: str, work: str, checkpo
               f"PARTITIONED BY ({STATE_DAY}) LOCATION '{work.rstrip('/')}/state-root'")
     if known:
         newest = spark.read.schema(STATE_LOG).parquet(log).groupBy("day").agg(F.max_by("folder", "at").alias("folder"))
-        for day, folder in newest.collect():  # one row per date
-            point_day(spark, state_table, day, folder)
+        point_days(spark, state_table, {day: folder for day, folder in newest.collect()})  # one row per date
 
 
-def point_day(spark: SparkSession, state_table: str, day: str, folder: str) -> None:
-    spec, where = f"PARTITION ({STATE_DAY} = '{day}')", f"{folder}/{STATE_DAY}={day}"
-    spark.sql(f"ALTER TABLE {state_table} ADD IF NOT EXISTS {spec} LOCATION '{where}'")
-    spark.sql(f"ALTER TABLE {state_table} {spec} SET LOCATION '{where}'")
+def point_days(spark: SparkSession, state_table: str, folders: dict[str, str]) -> None:
+    """Let each date of the state read from its folder. All new dates are added in one catalog command."""
+    known = {r[0].partition("=")[2] for r in spark.sql(f"SHOW PARTITIONS {state_table}").collect()}
+    places = {day: f"PARTITION ({STATE_DAY} = '{day}')@LOCATION '{folder}/{STATE_DAY}={day}'" for day, folder in folders.items()}
+    new = [place.replace("@", " ") for day, place in places.items() if day not in known]
+    if new:
+        spark.sql(f"ALTER TABLE {state_table} ADD IF NOT EXISTS {' '.join(new)}")
+    for day in folders.keys() & known:
+        spark.sql(f"ALTER TABLE {state_table} {places[day].replace('@', ' SET ')}")
 
 
 def merge_assignment_versions(state: DataFrame, batch: DataFrame) -> DataFrame:
     """Newest versions per person and pairing date over the state plus a batch.
 
-    A row seen twice (a replayed batch) is kept once: rows are identified by ``src_seq``, and the
-    duplicate check is partitioned like the version window, so it adds no shuffle.
+    A row seen twice (a replayed batch) is kept once, as rows are identified by ``src_seq``. Open seats, which can
+    be very many on one date, are spread over tasks.
     """
-    both = state.unionByName(batch)
-    one = F.row_number().over(Window.partitionBy(*ASSIGNMENT_KEY, "src_seq").orderBy(F.col("src_seq")))
-    unique = both.withColumn("__copy", one).where(F.col("__copy") == 1).drop("__copy")
-    return latest_per_key(unique, list(ASSIGNMENT_KEY))
+    return newest_assignments(state.unionByName(batch).dropDuplicates(["src_seq"]))
 
 
 def stream_active_assignments(spark: SparkSession, stream: DataFrame, state_table: str, work: str,
@@ -128,11 +128,11 @@ def stream_active_assignments(spark: SparkSession, stream: DataFrame, state_tabl
         state = s.table(state_table).where(F.col(STATE_DAY).isin(days)).select(*columns)
         merged = merge_assignment_versions(state, batch.select(*columns)).withColumn(STATE_DAY, _state_day())
         folder = f"{work.rstrip('/')}/state/batch-{batch_id}-{uuid.uuid4().hex[:12]}"
-        merged.write.mode("errorifexists").partitionBy(STATE_DAY).parquet(folder)
+        # A date is written by one task, or by a few if it is large.
+        merged.hint("rebalance", STATE_DAY).write.mode("errorifexists").partitionBy(STATE_DAY).parquet(folder)
         (s.createDataFrame([(day, folder, time.time()) for day in days], STATE_LOG).coalesce(1)
          .write.mode("append").parquet(f"{work.rstrip('/')}/state-log"))
-        for day in days:
-            point_day(s, state_table, day, folder)
+        point_days(s, state_table, dict.fromkeys(days, folder))
         s.catalog.refreshTable(state_table)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -161,6 +161,7 @@ def refresh_appended(spark: SparkSession, work: str, schemas: dict, target: Data
     location = f"{work}/appended/v-{uuid.uuid4().hex[:12]}"
     if into_target:
         pad_to_schema(rows, target.schema).write.mode("errorifexists").parquet(location)
+        note_part(spark, work, "stream", location)
         point_part(spark, table, "stream", location)
     else:
         rows.write.mode("errorifexists").parquet(location)
@@ -168,6 +169,12 @@ def refresh_appended(spark: SparkSession, work: str, schemas: dict, target: Data
 
 
 LOADED_BY = "loaded_by"
+PARTS_LOG = "part string, location string, at double"
+
+
+def note_part(spark: SparkSession, work: str, part: str, location: str) -> None:
+    """Note beside the data where one part of a streaming target now lies, for later applications."""
+    (spark.createDataFrame([(part, location, time.time())], PARTS_LOG).coalesce(1).write.mode("append").parquet(f"{work}/parts-log"))
 
 
 def point_part(spark: SparkSession, table: str, part: str, location: str) -> None:
@@ -183,13 +190,24 @@ def create_streaming_target(spark: SparkSession, stored: DataFrame, table: str,
 
     The stream replaces its own part as a whole when newer versions supersede rows, and never touches
     the stored part. Returns the stored rows as written, the target that the stream compares with.
+
+    If ``work`` already holds a target, both of its parts are registered again as they were left, and ``stored``
+    only tells the columns. A stream that has run but whose parts aren't there can't go on.
     """
-    location = f"{work}/stored-{uuid.uuid4().hex[:12]}"
-    stored.write.mode("errorifexists").parquet(location)
-    spark.sql(f"CREATE TABLE {table} ({ddl(stored.schema)}, `{LOADED_BY}` string) USING parquet "
+    known = path_exists(spark, f"{work}/parts-log")
+    if not known and path_exists(spark, f"{work}/checkpoints"):
+        raise ValueError(f"a stream has run in {work}, but its target isn't there")
+    if known:
+        parts = dict(spark.read.schema(PARTS_LOG).parquet(f"{work}/parts-log").groupBy("part").agg(F.max_by("location", "at")).collect())
+    else:
+        parts = {"stored": f"{work}/stored-{uuid.uuid4().hex[:12]}"}
+        stored.write.mode("errorifexists").parquet(parts["stored"])
+        note_part(spark, work, "stored", parts["stored"])
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(stored.schema)}, `{LOADED_BY}` string) USING parquet "
               f"PARTITIONED BY ({LOADED_BY}) LOCATION '{work}/parts'")
-    point_part(spark, table, "stored", location)
-    return spark.read.schema(stored.schema).parquet(location)
+    for part, location in parts.items():
+        point_part(spark, table, part, location)
+    return spark.read.schema(stored.schema).parquet(parts["stored"])
 
 
 def stream_roster_append(spark: SparkSession, streams: dict[str, DataFrame], target: DataFrame, table: str,

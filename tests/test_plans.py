@@ -38,3 +38,10 @@ def test_roster_plan_shape(spark, small_dir):
     assert text.count("WindowGroupLimit") >= 4
     after_crew_join = text.split("SortMergeJoin")[0]
     assert after_crew_join.count("Exchange") == 1
+
+
+def test_assignments_are_read_whole_only_once(spark, small_dir):
+    """Besides one full scan there is a narrow one, for the newest stamps of open seats."""
+    for df, others in ((ro.active_assignments(spark, small_dir), 0), (ro.roster_rows(spark, small_dir), 2)):
+        scans = [line for line in plan(df).splitlines() if "FileScan" in line]
+        assert len(scans) == others + 2 and sum("PAIRING_STATUS" in line for line in scans) == 1

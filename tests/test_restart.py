@@ -101,18 +101,31 @@ def test_stream_state_survives_its_application(spark, small_dir):
         St.open_state(spark, source.schema, "assignment_state_lost", f"{folder}/elsewhere", f"{folder}/checkpoint")
 
 
-def test_streamed_rows_land_in_the_target(spark, small_dir):
-    work, stored = tempfile.mkdtemp(prefix="roster-stream-"), load(spark, small_dir, "roster")
-    target = St.create_streaming_target(spark, stored, "streamed_roster", work)
+def stream_into_target(spark, data_dir, work):
+    """Stream all that lies in the input folder and hasn't been read."""
+    target = St.create_streaming_target(spark, load(spark, data_dir, "roster"), "streamed_roster", work)
+    streams = {n: spark.readStream.schema(load(spark, data_dir, n).schema).option("maxFilesPerTrigger", 1)
+               .parquet(f"{work}/input/{n}") for n in NAMES}
+    St.stream_roster_append(spark, streams, target, "streamed_roster", work, AS_OF, into_target=True)
+
+
+def test_streamed_rows_stay_in_the_target_in_another_application(spark, small_dir):
+    work, columns = tempfile.mkdtemp(prefix="roster-stream-"), load(spark, small_dir, "roster").columns
     for n in NAMES:
         load(spark, small_dir, n).repartitionByRange(2, "src_seq").write.parquet(f"{work}/input/{n}")
-    for _ in range(2):  # the second time there is nothing new to read
-        streams = {n: spark.readStream.schema(load(spark, small_dir, n).schema).option("maxFilesPerTrigger", 1)
-                   .parquet(f"{work}/input/{n}") for n in NAMES}
-        St.stream_roster_append(spark, streams, target, "streamed_roster", work, AS_OF, into_target=True)
+    elsewhere(stream_into_target, small_dir, work)
+    stream_into_target(spark, small_dir, work)  # there is nothing new to read
     batch = working_roster(spark, small_dir)
     Ld.incremental_load(spark, *sources(spark, small_dir, *SOURCES), batch, AS_OF)
-    assert bag(spark.table("streamed_roster").select(*stored.columns)) == bag(spark.table(batch))
+    streamed = bag(spark.table("streamed_roster").select(*columns))
+    assert streamed == bag(spark.table(batch)) and sum(streamed.values()) > load(spark, small_dir, "roster").count()
+
+
+def test_a_stream_whose_target_is_lost_stops(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="lost-target-")
+    os.makedirs(f"{work}/checkpoints/flight_leg")
+    with pytest.raises(ValueError, match="has run"):
+        St.create_streaming_target(spark, load(spark, small_dir, "roster"), "lost_roster", work)
 
 
 def test_landed_rows_are_cut_to_the_window_in_the_scan(spark, small_dir):
