@@ -104,7 +104,8 @@ def with_features(urls: DataFrame, url: str) -> DataFrame:
 
 def as_vectors(rows: DataFrame, domains: DataFrame, words: DataFrame, usual: float) -> DataFrame:
     """``rows`` with ``url_vector``. ``domains`` has one row per domain of all labelled urls, which can be many."""
-    worst = worst_words(rows.select("lexical.host"), words)
+    # Written, so that the rows of a host with very many pages can be split when they are joined.
+    worst = written(worst_words(rows.select("lexical.host"), words), "url-hosts")
     known = (rows.join(domains, F.col("lexical.domain") == domains.of_domain, "left")
              .join(worst, F.col("lexical.host") == worst.of_host, "left"))
     columns = [F.coalesce(F.col(name) if name.startswith(("domain", "word")) else F.col(f"lexical.{name}"),
