@@ -94,9 +94,12 @@ def test_last_known_version(spark, run):
 
 def test_delays_spread_until_they_are_used_up(spark):
     own = spark.createDataFrame([(1, 100), (2, 0), (3, 70), (4, 0), (5, 0)], "src_seq long, own_delay long")
-    ring = spark.createDataFrame([(1, 2, 10), (2, 3, 0), (3, 1, 0), (3, 4, 80), (4, 5, 10), (2, 5, 90)], "a long, b long, spare long")
-    assert {r.b: (r.handed, r.by) for r in handed_delays(own, ring).collect()} == {2: (90, 1), 3: (90, 2), 1: (90, 3), 4: (10, 3)}
-    assert handed_delays(own.where("own_delay = 0"), ring).count() == 0
+    # Two people and an aircraft; flights 1 and 3 follow each other both ways.
+    chains = {"a": [(1, 0), (2, 10), (3, 10)], "b": [(3, 0), (1, 0)], "c": [(3, 0), (4, 80), (5, 90)]}
+    rows = [(c, f, fs[n - 1][0] if n else None, n, used) for c, fs in chains.items() for n, (f, used) in enumerate(fs)]
+    ring = spark.createDataFrame(rows, "chain string, flight long, before long, n int, used long")
+    assert {r.flight: (r.handed, r.by) for r in handed_delays(own, ring).collect()} == {2: (90, 1), 3: (90, 2), 1: (90, 3), 4: (10, 3)}
+    assert handed_delays(own.withColumn("own_delay", own.own_delay * 0), ring).count() == 0
 
 
 def test_repairs_of_a_leg(spark):
