@@ -1,17 +1,18 @@
 """Jobs for crew planning: who can take open seats, who held a seat when, what was known of a flight,
-which delays spread, which legs lack their flight, and how much people fly. Each has reference SQL."""
+which delays spread, which legs lack their flight, how much people fly, and what the roster was on any past date."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crewline.jobs.audits import DROPPED_CTE
-from crewline.jobs.common import load
+from crewline.jobs.common import load, sources
 from crewline.jobs.flight_times import UTC_CTE, roster_utc
 from crewline.jobs.roster import crewed, matched, roster_with_base
 from crewline.jobs.roster_sql import MATCHED_CTE, ROSTER_WITH_BASE_SQL, assignments_cte, current_flights_cte, operating_legs_cte, roster_ctes, seconds_sql
 from crewline.plans import activity as A
 from crewline.plans import delays as D
+from crewline.plans import history as H
 from crewline.plans import knowledge as K
 from crewline.plans import leg_repair as L
 from crewline.plans import open_seats as O
@@ -177,3 +178,8 @@ CREW_ACTIVITY_ROLLUP_SQL = (
     f"count(DISTINCT CREW_ID)::DOUBLE AS people, count(DISTINCT ({', '.join(_FLIGHT)}))::DOUBLE AS flights FROM x WHERE CREW_ID IS NOT NULL "
     "GROUP BY CUBE (BASE, EQUIPMENT, BID_DATE)"
 )
+
+
+def roster_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when until when each row of the strict roster held, so that any past roster can be read back."""
+    return H.roster_history(*sources(spark, data_dir, "flight_history", "flight_leg", "master_pairing"), STRICT)

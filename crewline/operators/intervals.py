@@ -1,4 +1,4 @@
-"""Joins on time: which intervals hold a moment, and what was last known at a moment.
+"""Joins on time: which intervals hold a moment, what was last known at a moment, and which rows hold together.
 
 Neither compares all rows of a key with each other, and neither needs all rows of a key in one task.
 """
@@ -71,3 +71,39 @@ def last_known(questions: DataFrame, versions: DataFrame, keys: Sequence[str], o
     found = rows.where(F.col(asked).isNotNull()).alias("q")
     same = [F.col(f"q.{k}").eqNullSafe(F.col(f"r.{k}")) for k in (*keys, of)]
     return found.join(runs, same).select(f"q.{asked}.*", F.coalesce(F.col(f"q.{name}"), F.col(f"r.{before}")).alias(name))
+
+
+def cut_at_changes(df: DataFrame, keys: Sequence[str], start: str, end: str, compared: Column | None = None) -> DataFrame:
+    """Each row once for every stretch of ``[start, end)`` in which no row of its keys begins or ends.
+
+    ``start`` and ``end`` then tell the stretch. Rows with equal keys and stretches hold together from its first
+    moment to its last, so a rule made for one moment can be applied to all moments at once, with the stretch
+    as part of its key. Rows that fail ``compared`` stay whole and cut no others. Null keys match null.
+
+    A key's distinct limits are gathered in one array, so they should be days rather than seconds. ``df`` is read
+    twice; give a written table if it is costly.
+    """
+    require_columns(df, [*keys, start, end])
+    limits, piece = helper_name(df, "limits"), helper_name(df, "piece")
+    compared = F.lit(True) if compared is None else F.coalesce(compared, F.lit(False))
+    edges = (df.where(compared).select(*keys, F.explode(F.array(start, end)).alias(limits))
+             .groupBy(*keys).agg(F.sort_array(F.collect_set(limits)).alias(limits)).alias("e"))
+    rows = df.alias("r").join(edges, [F.col(f"r.{k}").eqNullSafe(F.col(f"e.{k}")) for k in keys], "left").select("r.*", f"e.{limits}")
+    own = F.filter(limits, lambda at: (at >= F.col(start)) & (at <= F.col(end)))
+    rows = rows.withColumn(limits, F.when(compared, own).otherwise(F.array(start, end)))
+    pieces = F.transform(F.slice(limits, 2, F.greatest(F.size(limits) - 1, F.lit(0))),
+                         lambda at, i: F.struct(F.get(limits, i).alias("start"), at.alias("end")))
+    cut = rows.withColumn(piece, F.explode(pieces))
+    return cut.select(*[F.col(f"{piece}.start").alias(c) if c == start else F.col(f"{piece}.end").alias(c) if c == end else F.col(c)
+                        for c in df.columns])
+
+
+def unbroken_spans(df: DataFrame, start: str, end: str) -> DataFrame:
+    """Rows that are equal but for ``[start, end)`` as one row for each unbroken span that they cover together."""
+    same, span = [c for c in df.columns if c not in (start, end)], helper_name(df, "span")
+    before = Window.partitionBy(*same).orderBy(start, end).rowsBetween(Window.unboundedPreceding, -1)
+    begins = F.coalesce(F.col(start) > F.max(end).over(before), F.lit(True)).cast("int")
+    upto = Window.partitionBy(*same).orderBy(start, end).rowsBetween(Window.unboundedPreceding, 0)
+    numbered = df.withColumn(span, begins).withColumn(span, F.sum(span).over(upto))
+    merged = numbered.groupBy(*same, span).agg(F.min(start).alias(start), F.max(end).alias(end))
+    return merged.select(*df.columns)

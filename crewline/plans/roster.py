@@ -94,21 +94,23 @@ def _operating(rules: RosterRules):
     return F.coalesce(F.col("DEADHEAD"), F.lit("C")) == F.lit("C")
 
 
+def newest_legs(flight_leg: DataFrame, operating: str, rules: RosterRules = LOOSE, scope: Sequence[str] = ()) -> DataFrame:
+    """One newest version per seat leg and departure hour; column ``operating`` tells if the crew operates it.
+
+    Among the newest versions an operating one wins over a tied deadhead, then the earliest arrival.
+    """
+    legs = with_departure_hour(flight_leg).withColumn(operating, _operating(rules))
+    return first_per_key(legs, _k(scope, LEG_KEY), [*newest_first(), F.col(operating).desc(), F.col("src_seq").asc()])
+
+
 def operating_legs(flight_leg: DataFrame, rules: RosterRules = LOOSE, scope: Sequence[str] = ()) -> DataFrame:
     """One newest operating version per seat leg and departure hour.
 
-    Recency counts every version, deadhead or not, so a newer deadhead version removes the leg.
-    Among the newest versions an operating one wins over a tied deadhead, then the earliest
-    arrival. This is one window: newest stamp first, operating rows first within a stamp, then
-    ``src_seq``; the key survives only if its first row is operating. In loose mode a missing
-    marker is written ``C``.
+    Recency counts every version, deadhead or not, so a newer deadhead version removes the leg: the key
+    survives only if its newest row is operating. In loose mode a missing marker is written ``C``.
     """
-    legs = with_departure_hour(flight_leg)
-    ok = helper_name(legs, "operating")
-    ranked = legs.withColumn(ok, _operating(rules))
-    first = first_per_key(ranked, _k(scope, LEG_KEY),
-                          [*newest_first(), F.col(ok).desc(), F.col("src_seq").asc()])
-    out = first.where(F.col(ok)).drop(ok)
+    ok = helper_name(flight_leg, "operating")
+    out = newest_legs(flight_leg, ok, rules, scope).where(F.col(ok)).drop(ok)
     if rules.deadhead == "loose":
         out = out.withColumn("DEADHEAD", F.coalesce(F.col("DEADHEAD"), F.lit("C")))
     return out
