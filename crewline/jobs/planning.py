@@ -16,6 +16,7 @@ from crewline.plans import history as H
 from crewline.plans import knowledge as K
 from crewline.plans import leg_repair as L
 from crewline.plans import open_seats as O
+from crewline.plans import rest_alerts as R
 from crewline.plans.audits import dropped_assignments
 from crewline.plans.roster import crew_base_by_month, current_flights, eligible_assignments, fleet_seat_resolution, operating_legs
 from crewline.plans.rules import EXCLUDED_CREW_IDS, STRICT
@@ -66,8 +67,8 @@ def seat_holder_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.seat_holder_intervals(load(spark, data_dir, "master_pairing"))
 
 
-SEAT_HOLDER_INTERVALS_SQL = (
-    "WITH mo AS (SELECT *, UPDATE_DATE + CAST(UPDATE_TIME AS TIME) AS moment FROM master_pairing "
+HOLDINGS_CTE = (
+    "mo AS (SELECT *, UPDATE_DATE + CAST(UPDATE_TIME AS TIME) AS moment FROM master_pairing "
     "WHERE regexp_full_match(UPDATE_TIME, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') AND UPDATE_DATE IS NOT NULL "
     f"AND CREW_ID IS NOT NULL AND CREW_ID NOT IN ({', '.join(repr(i) for i in EXCLUDED_CREW_IDS)})), "
     "nx AS (SELECT CREW_ID, PAIRING_DATE, moment, row_number() OVER w AS n, lead(moment) OVER w AS until FROM "
@@ -75,12 +76,32 @@ SEAT_HOLDER_INTERVALS_SQL = (
     f"ac AS (SELECT DISTINCT mo.CREW_ID, {', '.join('mo.' + c for c in _SEAT)}, nx.n, nx.moment, nx.until FROM mo JOIN nx ON "
     f"{_same('mo', 'nx', 'CREW_ID', 'PAIRING_DATE', 'moment')} WHERE mo.PAIRING_STATUS = 'A'), "
     f"sp AS (SELECT *, n - row_number() OVER (PARTITION BY CREW_ID, {', '.join(_SEAT)} ORDER BY n) AS span FROM ac), "
-    f"h AS (SELECT {', '.join(_SEAT)}, CREW_ID, min(moment) AS held_from, arg_max_null(until, n) AS held_to FROM sp GROUP BY {', '.join(_SEAT)}, CREW_ID, span) "
-    f"SELECT h.*, coalesce((SELECT list_sort(list(DISTINCT o.CREW_ID)) FROM h o WHERE {_same('o', 'h', *_SEAT)} AND o.CREW_ID <> h.CREW_ID "
+    f"h AS (SELECT {', '.join(_SEAT)}, CREW_ID, min(moment) AS held_from, arg_max_null(until, n) AS held_to FROM sp GROUP BY {', '.join(_SEAT)}, CREW_ID, span)"
+)
+SEAT_HOLDER_INTERVALS_SQL = (
+    f"WITH {HOLDINGS_CTE} SELECT h.*, coalesce((SELECT list_sort(list(DISTINCT o.CREW_ID)) FROM h o WHERE {_same('o', 'h', *_SEAT)} AND o.CREW_ID <> h.CREW_ID "
     "AND (h.held_to IS NULL OR o.held_from < h.held_to) AND (o.held_to IS NULL OR h.held_from < o.held_to)), []) AS shared_with FROM h"
 )
 
 
+def rest_alerts(spark: SparkSession, data_dir: str, min_rest: int = 600) -> DataFrame:
+    """Who holds two trips with too little rest between them, since when, and when it was resolved."""
+    return R.rest_alerts(K.seat_holdings(load(spark, data_dir, "master_pairing")), O.seat_trips(matched(spark, data_dir, STRICT)), min_rest)
+
+
+_TRIP_ORDER = "({0}.trip_start, coalesce({0}.PAIRING_DATE, DATE '0001-01-01'), coalesce({0}.PAIRING_NO, ''))"
+REST_ALERTS_SQL = (
+    f"WITH {HOLDINGS_CTE}, {SEAT_TRIPS_CTE}, t AS (SELECT h.*, trip_start, trip_end FROM h JOIN tr ON {_same('h', 'tr', *_SEAT)}) "
+    "SELECT a.CREW_ID, a.PAIRING_NO AS first_pairing_no, a.PAIRING_DATE AS first_pairing_date, a.PAIRING_POSITION AS first_position, "
+    "b.PAIRING_NO AS next_pairing_no, b.PAIRING_DATE AS next_pairing_date, b.PAIRING_POSITION AS next_position, "
+    "date_diff('second', a.trip_end, b.trip_start) / 60.0::DOUBLE AS rest_minutes, greatest(a.held_from, b.held_from) AS raised_at, "
+    "least(a.held_to, b.held_to) AS cleared_at FROM t a JOIN t b ON a.CREW_ID = b.CREW_ID "
+    f"AND {_TRIP_ORDER.format('a')} < {_TRIP_ORDER.format('b')} AND NOT ({_same('a', 'b', 'PAIRING_NO', 'PAIRING_DATE')}) "
+    "AND date_diff('second', a.trip_end, b.trip_start) < 36000 "
+    "AND greatest(a.held_from, b.held_from) < coalesce(least(a.held_to, b.held_to), TIMESTAMP 'infinity')"
+)
+
+
 def flight_state_at_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was known of a flight when each person was assigned to it, beside what holds now."""
     return K.flight_state_at_assignment(fleet_seat_resolution(crewed(spark, data_dir, STRICT), STRICT), load(spark, data_dir, "flight_history"))

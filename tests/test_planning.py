@@ -17,6 +17,7 @@ from tests.oracle import assert_same, duck
 
 EXACT = [
     (P.seat_holder_intervals, P.SEAT_HOLDER_INTERVALS_SQL),
+    (P.rest_alerts, P.REST_ALERTS_SQL),
     (P.flight_state_at_assignment, P.FLIGHT_STATE_SQL),
     (P.delay_knock_on, P.DELAY_KNOCK_ON_SQL),
     (P.leg_flight_repair, P.LEG_FLIGHT_REPAIR_SQL),

@@ -1,13 +1,19 @@
-"""The streaming assignment state equals the batch result, however rows arrive and after a
+"""Streamed assignments and rest alerts equal the batch result, however rows arrive and after a
 restart from the checkpoint."""
 
 from __future__ import annotations
 
 import collections
+import os
 import tempfile
 
 from crewline.jobs.common import load
+from crewline.jobs.planning import rest_alerts
+from crewline.jobs.roster import matched
+from crewline.plans.open_seats import seat_trips
 from crewline.plans.roster import active_assignments
+from crewline.plans.rules import STRICT
+from crewline.streaming.rest_alerts import read_rest_alerts, stream_rest_alerts
 from crewline.streaming.roster import read_active_assignments, stream_active_assignments
 
 
@@ -34,3 +40,20 @@ def test_a_replayed_batch_changes_nothing(spark, odd_dir):
     mp = load(spark, odd_dir, "master_pairing")
     once = merge_assignment_versions(mp.limit(0), mp)
     assert bag(merge_assignment_versions(once, mp)) == bag(once)
+
+
+def test_rest_alerts_with_late_rows_and_a_repeated_batch(spark, odd_dir):
+    mp = load(spark, odd_dir, "master_pairing")
+    work = tempfile.mkdtemp(prefix="rest-alerts-")
+    mp.repartitionByRange(3, mp["UPDATE_DATE"].desc_nulls_first()).write.parquet(f"{work}/input")
+    trips = seat_trips(matched(spark, odd_dir, STRICT))
+    want = bag(rest_alerts(spark, odd_dir))
+    assert any(r[-1] for r in want) and any(r[-1] is None for r in want)
+    for attempt in range(3):
+        stream = spark.readStream.schema(mp.schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/input")
+        stream_rest_alerts(spark, stream, trips, work).awaitTermination()
+        assert bag(read_rest_alerts(spark, work)) == want
+        if attempt == 0:  # as if the application had died before it noted the last batch as done
+            last = max((n for n in os.listdir(f"{work}/checkpoint/commits") if n.isdigit()), key=int)
+            for note in (last, f".{last}.crc"):
+                os.remove(f"{work}/checkpoint/commits/{note}")
