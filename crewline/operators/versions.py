@@ -77,21 +77,22 @@ def latest_then_filter(df: DataFrame, keys: Sequence[str], predicate: Column,
 
 
 def conditional_latest(df: DataFrame, keys: Sequence[str], newest_only: Column, keep_all: Column,
-                       order: Sequence[Column] | None = None) -> DataFrame:
+                       order: Sequence[Column] | None = None, told_apart_by: Sequence[str] | None = None) -> DataFrame:
     """Newest rows for rows of class ``newest_only``, every row of class ``keep_all``, nothing else.
 
     Recency is judged within the key among rows of the same class, so a newer row of another class
     hides nothing. One window partitioned by the keys and the class serves both classes, so the
     input is read once, and when the input is already partitioned on a subset of the keys the
     window adds no shuffle. Rows that need no ranking are spread by a hash of their values, so that
-    a key with very many of them isn't sorted in one task.
+    a key with very many of them isn't sorted in one task. If a few columns tell rows apart, name them in
+    ``told_apart_by``; all others then need to be read only if the result uses them.
     """
     require_columns(df, keys)
     order = list(order) if order is not None else newest_first()
     cls, r, spread = helper_name(df, "newest_class"), helper_name(df, "rank"), helper_name(df, "spread")
     newest = F.coalesce(newest_only, F.lit(False))
     every = F.coalesce(keep_all, F.lit(False)) & ~newest
-    part = F.when(~newest, F.xxhash64(*[F.col(c) for c in df.columns]))
+    part = F.when(~newest, F.xxhash64(*[F.col(c) for c in told_apart_by or df.columns]))
     ranked = (df.withColumn(cls, newest).withColumn(spread, part)
               .withColumn(r, F.rank().over(_by([*keys, cls, spread]).orderBy(*order))))
     return ranked.where((F.col(cls) & (F.col(r) == 1)) | every).drop(cls, r, spread)

@@ -150,7 +150,7 @@ def newest_assignments(master_pairing: DataFrame, rules: RosterRules = LOOSE, sc
     date, top = [*scope, "PAIRING_DATE"], helper_name(master_pairing, "top")
     bucket, rank = helper_name(master_pairing, "bucket"), helper_name(master_pairing, "rank")
     is_open, stamp = F.col("CREW_ID").isNull(), stamp_key()
-    spread = F.when(is_open, F.pmod(F.xxhash64(*master_pairing.columns), F.lit(rules.open_seat_buckets)))
+    spread = F.when(is_open, F.pmod(F.xxhash64("src_seq"), F.lit(rules.open_seat_buckets)))
     person = Window.partitionBy(*_k(scope, ASSIGNMENT_KEY), bucket).orderBy(*newest_first())
     ranked = master_pairing.withColumn(bucket, spread).withColumn(rank, F.rank().over(person)).where(F.col(rank) == 1)
     newest = master_pairing.where(is_open).groupBy(*date).agg(F.max(stamp).alias(top)).select(
@@ -175,7 +175,7 @@ def seat_locked_assignments(assignments: DataFrame, rules: RosterRules = LOOSE,
     nothing for any other position (null included)."""
     pos = F.col("PAIRING_POSITION")
     return conditional_latest(assignments, _k(scope, SEAT), pos.isin(list(rules.single_seats)),
-                              pos.isin(list(rules.shared_seats)))
+                              pos.isin(list(rules.shared_seats)), told_apart_by=["src_seq"])
 
 
 def eligible_assignments(master_pairing: DataFrame, rules: RosterRules = LOOSE, scope: Sequence[str] = ()) -> DataFrame:
@@ -224,7 +224,7 @@ def fleet_seat_resolution(crewed: DataFrame, rules: RosterRules = LOOSE, scope:
     Recency is the assignment's update stamp, and the indicator is the assignment's.
     """
     cls = fleet_class(rules)
-    return conditional_latest(crewed, _k(scope, FLEET_GROUP_KEY), cls == 1, cls != 1)
+    return conditional_latest(crewed, _k(scope, FLEET_GROUP_KEY), cls == 1, cls != 1, told_apart_by=JOIN_ORDER)
 
 
 def crew_roster(resolved: DataFrame, scope: Sequence[str] = (), extra: Sequence[str] = (),

@@ -45,3 +45,8 @@ def test_assignments_are_read_whole_only_once(spark, small_dir):
     for df, others in ((ro.active_assignments(spark, small_dir), 0), (ro.roster_rows(spark, small_dir), 2)):
         scans = [line for line in plan(df).splitlines() if "FileScan" in line]
         assert len(scans) == others + 2 and sum("PAIRING_STATUS" in line for line in scans) == 1
+
+
+def test_roster_reads_only_columns_it_needs(spark, small_dir):
+    text = plan(ro.roster_rows(spark, small_dir))
+    assert "FIN_NO" in text and "REMARKS" not in text and "UPDATED_BY" not in text
