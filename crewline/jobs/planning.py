@@ -20,6 +20,7 @@ from crewline.plans import rest_alerts as R
 from crewline.plans.audits import dropped_assignments
 from crewline.plans.roster import crew_base_by_month, current_flights, eligible_assignments, fleet_seat_resolution, operating_legs
 from crewline.plans.rules import EXCLUDED_CREW_IDS, STRICT
+from crewline.plans.swap_chains import crew_swap_chains as swap_chains
 from crewline.session import fresh_dir
 
 
@@ -204,3 +205,27 @@ CREW_ACTIVITY_ROLLUP_SQL = (
 def roster_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """From when until when each row of the strict roster held, so that any past roster can be read back."""
     return H.roster_history(*sources(spark, data_dir, "flight_history", "flight_leg", "master_pairing"), STRICT)
+
+
+def crew_swap_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which seats one person's leaving emptied in turn, and who took the last one."""
+    return swap_chains(K.seat_holdings(load(spark, data_dir, "master_pairing")))
+
+
+CREW_SWAP_CHAINS_SQL = (
+    f"WITH RECURSIVE {HOLDINGS_CTE}, s AS (SELECT *, row_number() OVER (ORDER BY {', '.join(c + ' NULLS FIRST' for c in _SEAT)}, CREW_ID, held_from) AS n "
+    "FROM h WHERE PAIRING_POSITION IN ('CA', 'FO', 'RO')), "
+    "ev AS (SELECT * FROM (SELECT *, held_to AS moment, 1 AS taken FROM s UNION ALL SELECT *, held_from, 2 FROM s) WHERE moment IS NOT NULL), "
+    "le AS (SELECT n, taken, lead(taken) OVER w AS t2, lead(n) OVER w AS n2 FROM ev "
+    f"WINDOW w AS (PARTITION BY {', '.join(_SEAT)} ORDER BY moment, taken, n)), "
+    "nt AS (SELECT *, row_number() OVER (PARTITION BY CREW_ID, PAIRING_DATE, moment, taken ORDER BY n) AS nth FROM ev), "
+    "li AS (SELECT le.n, CASE WHEN t2 = 2 THEN n2 END AS filler, (SELECT g.n FROM nt t JOIN nt g ON "
+    f"{_same('t', 'g', 'CREW_ID', 'PAIRING_DATE', 'moment', 'nth')} AND t.taken = 2 AND g.taken = 1 WHERE t.n = le.n2 AND le.t2 = 2) AS following "
+    "FROM le WHERE taken = 1), "
+    "re AS (SELECT n AS origin, n AS node FROM li UNION SELECT re.origin, li.following FROM re JOIN li ON li.n = re.node WHERE li.following IS NOT NULL), "
+    "ch AS (SELECT origin, count(*) AS reached, min(node) AS low, max(CASE WHEN li.following IS NULL THEN li.n END) AS tail FROM re JOIN li ON li.n = re.node GROUP BY origin) "
+    f"SELECT {', '.join('s.' + c for c in _SEAT)}, s.CREW_ID, s.held_to AS left_at, CASE WHEN tail IS NULL THEN reached ELSE reached - 1 END AS moves, "
+    "z.PAIRING_NO AS last_pairing_no, z.PAIRING_POSITION AS last_position, f.CREW_ID AS filled_by, tail IS NULL AS traded FROM ch "
+    "JOIN s ON s.n = origin JOIN s z ON z.n = coalesce(tail, low) LEFT JOIN li ON li.n = tail LEFT JOIN s f ON f.n = li.filler "
+    "WHERE CASE WHEN tail IS NULL THEN origin = low ELSE origin NOT IN (SELECT following FROM li WHERE following IS NOT NULL) END"
+)

@@ -8,16 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewline.jobs import planning as P
+from crewline.operators import chains
 from crewline.operators.intervals import join_holding_intervals, last_known
 from crewline.plans import activity as A
 from crewline.plans.delays import handed_delays
 from crewline.plans.leg_repair import leg_flight_repair
 from crewline.plans.open_seats import fill_open_seats
+from crewline.plans.swap_chains import crew_swap_chains
 from tests.oracle import assert_same, duck
 
 EXACT = [
     (P.seat_holder_intervals, P.SEAT_HOLDER_INTERVALS_SQL),
     (P.rest_alerts, P.REST_ALERTS_SQL),
+    (P.crew_swap_chains, P.CREW_SWAP_CHAINS_SQL),
     (P.flight_state_at_assignment, P.FLIGHT_STATE_SQL),
     (P.delay_knock_on, P.DELAY_KNOCK_ON_SQL),
     (P.leg_flight_repair, P.LEG_FLIGHT_REPAIR_SQL),
@@ -134,3 +137,25 @@ def test_activity_is_close_and_months_can_be_added_in_any_order(spark, odd_dir,
         A.store_activity(roster.where(roster.BID_DATE.eqNullSafe(month)), f"{tmp_path}/months")
     again = {tuple(r)[:4]: tuple(r)[4:] for r in A.activity_rollup(spark, f"{tmp_path}/months").collect()}
     assert again.keys() == want.keys() and all(abs(a - b) <= 0.05 * b for k in want for a, b in zip(again[k], want[k], strict=True))
+
+
+def test_long_chains_and_rings_take_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(chains, "written", lambda df, name, write=chains.written: rounds.append(name) or write(df, name))
+    line, ring = random.Random(3).sample(range(2000), 1001), list(range(3000, 3007))
+    rows = [*zip(line, line[1:]), (line[-1], None), *zip(ring, ring[1:] + ring[:1]), (5000, None), (6000, 6000)]
+    found = {r.n: tuple(r)[1:] for r in chains.follow_links(spark.createDataFrame(rows, "n long, following long"), "n", "following").collect()}
+    want = {n: (line[-1], 1000 - i, False) for i, n in enumerate(line)} | {n: (3000, 7, True) for n in ring}
+    assert found == want | {5000: (5000, 0, False), 6000: (6000, 1, True)}
+    assert len(rounds) <= 13
+
+
+def test_who_takes_the_seat_that_a_move_leaves_empty(spark):
+    """People and times are made up for the test."""
+    rows = [("1", "CA", "a", 0, 10), ("2", "CA", "b", 0, 12), ("1", "CA", "b", 12, None), ("3", "CA", "c", 0, 15), ("2", "CA", "c", 15, None),
+            ("3", "CA", "reserve", 20, None), ("4", "FO", "d", 0, 9), ("5", "FO", "e", 0, 9), ("4", "FO", "e", 9, None), ("5", "FO", "d", 9, None),
+            ("6", "CA", "f", 0, 3), ("7", "FA", "g", 0, 3)]
+    held = spark.createDataFrame(rows, "PAIRING_NO string, PAIRING_POSITION string, CREW_ID string, held_from long, held_to long").selectExpr(
+        "PAIRING_NO", "date'2026-10-31' PAIRING_DATE", "PAIRING_POSITION", "CREW_ID", "held_from", "held_to")
+    found = {(r.PAIRING_NO, r.CREW_ID): (r.moves, r.last_pairing_no, r.filled_by, r.traded) for r in crew_swap_chains(held).collect()}
+    assert found == {("1", "a"): (2, "3", "reserve", False), ("4", "d"): (2, "4", None, True), ("6", "f"): (0, "6", None, False)}
