@@ -106,6 +106,21 @@ def test_delays_spread_until_they_are_used_up(spark):
     assert handed_delays(own.withColumn("own_delay", own.own_delay * 0), ring).count() == 0
 
 
+def test_delays_are_the_same_however_time_is_cut(spark):
+    rng = random.Random(4)
+    own = spark.createDataFrame([(i, rng.choice([0, 0, 0, 60, 200])) for i in range(80)], "src_seq long, own_delay long")
+    rows = []
+    for chain in range(25):
+        before, used = None, 0
+        for n, flight in enumerate(sorted(rng.sample(range(80), 12)), 1):
+            used += rng.choice([0, 5, 30]) if n > 1 else 0
+            rows.append((str(chain), flight, flight // 2, before, n, used))
+            before = flight
+    timed = spark.createDataFrame(rows, "chain string, flight long, start long, before long, n int, used long")
+    whole = {tuple(r) for r in handed_delays(own, timed.drop("start")).collect()}
+    assert whole and {tuple(r) for r in handed_delays(own, timed, block_rows=60).collect()} == whole
+
+
 def test_repairs_of_a_leg(spark):
     columns = ("src_seq long, FLIGHT_NO string, DEPARTING_CITY string, ARRIVAL_CITY string, SCHED_DEPARTURE_DATE date, SCHED_ARRIVAL_DATE date, "
                "SCHED_DEPARTURE_TIME string, PAIRING_NO string, PAIRING_DATE date, PAIRING_POSITION string")
