@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewline.operators.columns import helper_name, require_columns
-from crewline.session import reliable_checkpoint
+from crewline.session import written
 
 
 def global_row_numbers(df: DataFrame, order: Sequence[Column], name: str = "row_number",
@@ -27,8 +27,8 @@ def global_row_numbers(df: DataFrame, order: Sequence[Column], name: str = "row_
     The rows are range-partitioned on ``order`` and sorted inside each partition; the position
     inside a partition comes from ``monotonically_increasing_id`` (partition id in the high bits,
     position in the low bits), so no further shuffle is needed. The range bounds come from a
-    sample, so the numbered rows are checkpointed to the session's checkpoint folder: the partition
-    sizes and the numbers then describe the same data. Each row finds its partition's offset through
+    sample, so the numbered rows are written once below the session's checkpoint folder: the partition
+    sizes and the numbers then describe the same data, and no row is sorted twice. Each row finds its partition's offset through
     a broadcast join with a table of one row per non-empty partition, a size bounded by the
     partition count rather than by the data.
     """
@@ -38,7 +38,7 @@ def global_row_numbers(df: DataFrame, order: Sequence[Column], name: str = "row_
                 .withColumn(pid, F.spark_partition_id())
                 .withColumn(mid, F.monotonically_increasing_id()))
     if checkpoint:
-        numbered = reliable_checkpoint(numbered)
+        numbered = written(numbered, "numbered-rows")
     sizes = sorted((r[pid], r["n"]) for r in numbered.groupBy(pid).agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, total = [], 0
     for part, n in sizes:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from crewline.jobs import operators as op
 from crewline.jobs import roster as ro
 from crewline.plans.loads import windowed_sources
+from crewline.plans.roster import CREW_LEG, JOIN_ORDER, fleet_seat_resolution, one_per_person_departure
 
 
 def plan(df) -> str:
@@ -50,3 +51,10 @@ def test_assignments_are_read_whole_only_once(spark, small_dir):
 def test_roster_reads_only_columns_it_needs(spark, small_dir):
     text = plan(ro.roster_rows(spark, small_dir))
     assert "FIN_NO" in text and "REMARKS" not in text and "UPDATED_BY" not in text
+
+
+def test_fleet_rule_needs_no_further_sort(spark):
+    text = [*CREW_LEG, "SCHED_DEPARTURE_TIME_x", "CREW_ID", "EQUIPMENT", "CREW_INDICATOR", "UPDATE_DATE", "UPDATE_TIME"]
+    schema = ", ".join([f"{c} string" for c in text] + [f"{c} long" for c in JOIN_ORDER])
+    one = one_per_person_departure(spark.createDataFrame([("a",) * len(text) + (1, 2, 3)], schema))
+    assert plan(fleet_seat_resolution(one)).count("Sort [") == plan(one).count("Sort [") > 0
