@@ -80,15 +80,20 @@ def cut_at_changes(df: DataFrame, keys: Sequence[str], start: str, end: str, com
     moment to its last, so a rule made for one moment can be applied to all moments at once, with the stretch
     as part of its key. Rows that fail ``compared`` stay whole and cut no others. Null keys match null.
 
-    A key's distinct limits are gathered in one array, so they should be days rather than seconds. ``df`` is read
-    twice; give a written table if it is costly.
+    A key's distinct limits are gathered in one array, so they should be days rather than seconds. Rows that are
+    already partitioned by ``keys`` are not shuffled again, unless ``compared`` is given.
     """
     require_columns(df, [*keys, start, end])
-    limits, piece = helper_name(df, "limits"), helper_name(df, "piece")
-    compared = F.lit(True) if compared is None else F.coalesce(compared, F.lit(False))
-    edges = (df.where(compared).select(*keys, F.explode(F.array(start, end)).alias(limits))
-             .groupBy(*keys).agg(F.sort_array(F.collect_set(limits)).alias(limits)).alias("e"))
-    rows = df.alias("r").join(edges, [F.col(f"r.{k}").eqNullSafe(F.col(f"e.{k}")) for k in keys], "left").select("r.*", f"e.{limits}")
+    limits, piece, spread = (helper_name(df, n) for n in ("limits", "piece", "spread"))
+    of_key, rows = Window.partitionBy(*keys), df
+    if compared is None:
+        compared = F.lit(True)
+    else:
+        # Rows that cut no others need not be in one task.
+        compared = F.coalesce(compared, F.lit(False))
+        rows = df.withColumn(spread, F.when(~compared, F.xxhash64(*df.columns)))
+        of_key = Window.partitionBy(*keys, spread)
+    rows = rows.withColumn(limits, F.sort_array(F.array_union(F.collect_set(start).over(of_key), F.collect_set(end).over(of_key))))
     own = F.filter(limits, lambda at: (at >= F.col(start)) & (at <= F.col(end)))
     rows = rows.withColumn(limits, F.when(compared, own).otherwise(F.array(start, end)))
     pieces = F.transform(F.slice(limits, 2, F.greatest(F.size(limits) - 1, F.lit(0))),

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from crewline.operators.intervals import cut_at_changes, unbroken_spans
 from crewline.operators.joins import join_null_safe
+from crewline.plans.knowledge import FLIGHT
 from crewline.plans.roster import (ASSIGNMENT_KEY, CREW_LEG, FLIGHT_KEY, LEG_KEY, crew_candidates, crew_roster, current_flights,
                                    fleet_seat_resolution, flight_legs_matched, newest_assignments, newest_legs, one_per_person_departure,
                                    seat_locked_assignments)
 from crewline.plans.rules import SEAT, STRICT, RosterRules
-from crewline.session import written
 
 DAY = ("UPDATE_DATE",)
 SPAN = ("since", "until")  # days since 1970; the last one no longer belongs to the span
@@ -47,7 +47,7 @@ def eligible_over_time(master_pairing: DataFrame, rules: RosterRules = STRICT) -
     if not rules.seat_lock:
         return active
     single = F.col("PAIRING_POSITION").isin(list(rules.single_seats))
-    pieces = cut_at_changes(written(active, "active-over-time"), SEAT, *SPAN, compared=single)
+    pieces = cut_at_changes(active, SEAT, *SPAN, compared=single)
     return unbroken_spans(seat_locked_assignments(pieces, rules, SPAN), *SPAN)
 
 
@@ -56,14 +56,17 @@ def roster_history(flight_history: DataFrame, flight_leg: DataFrame, master_pair
 
     The roster known on a date is built from versions updated by then; versions without an update date never
     count. ``valid_to`` is null if the row still holds. A row that leaves and comes back has a row for each run.
+
+    Versions are shuffled once to find both the newest of each day and the days they hold, and crew rows once for all
+    steps from the cut to the finished spans, as all of these group by the same columns and more.
     """
     flights, legs, people = (t.where(F.col("UPDATE_DATE").isNotNull()).drop("REMARKS", "UPDATED_BY")
                              for t in (flight_history, flight_leg, master_pairing))
-    flights = with_span(current_flights(flights, rules, DAY), FLIGHT_KEY)
-    legs = with_span(newest_legs(legs, "operating", rules, DAY), LEG_KEY).where("operating").drop("operating")
+    flights = with_span(current_flights(flights.repartition(*FLIGHT), rules, DAY), FLIGHT_KEY)
+    legs = with_span(newest_legs(legs.repartition(*CREW_LEG), "operating", rules, DAY), LEG_KEY).where("operating").drop("operating")
     matched = while_both_hold(flight_legs_matched(flights, legs))
-    crewed = written(while_both_hold(crew_candidates(matched, eligible_over_time(people, rules), rules)), "crew-over-time")
-    people = one_per_person_departure(cut_at_changes(crewed, CREW_LEG, *SPAN), SPAN)
+    crewed = while_both_hold(crew_candidates(matched, eligible_over_time(people, rules), rules)).repartition(*CREW_LEG)
+    people = one_per_person_departure(cut_at_changes(crewed, CREW_LEG, *SPAN), SPAN, dealt=True)
     roster = crew_roster(fleet_seat_resolution(people, rules, SPAN), SPAN)
     rows = unbroken_spans(roster.drop("EQUIPMENT_CODE", "SCHED_DEPARTURE_GMT_VAR", "SCHED_ARRIVAL_GMT_VAR"), *SPAN)
     return rows.select(*[c for c in rows.columns if c not in SPAN], F.date_from_unix_date("since").alias("valid_from"),

@@ -62,3 +62,10 @@ def test_stretches_and_spans(spark):
         spans = sorted((r.since, r.until) for r in merged if r.k == k)
         assert {d for s, e in spans for d in range(s, e)} == {d for k2, _, s, e, _ in rows if k2 == k for d in range(s, e)}
         assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_rows_dealt_by_their_key_are_cut_and_joined_without_another_shuffle(spark):
+    df = spark.createDataFrame([("a", 1, 0, 5), ("a", 2, 3, 9)], "k string, i int, since int, until int")
+    whole = unbroken_spans(cut_at_changes(df.repartition("k"), ["k"], "since", "until"), "since", "until")
+    assert whole._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert {tuple(r) for r in whole.collect()} == {("a", 1, 0, 5), ("a", 2, 3, 9)}
