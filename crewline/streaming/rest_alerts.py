@@ -15,6 +15,7 @@ which changes nothing, and its newer alerts replace what the first attempt left.
 from __future__ import annotations
 
 import time
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +36,10 @@ def stream_rest_alerts(spark: SparkSession, assignments: DataFrame, trips: DataF
                        available_now: bool = True) -> StreamingQuery:
     """Keep the alerts of ``rest_alerts`` in folder ``work`` while rows of ``master_pairing`` arrive as a stream.
 
-    ``trips`` is ``seat_trips`` at rest. If it differs after a restart, people get alerts by the new trips once a row of
+    ``trips`` is ``seat_trips`` at rest, computed when the first batch arrives; a start with nothing new doesn't need it. If it differs after a restart, people get alerts by the new trips once a row of
     theirs arrives. Read the alerts with ``read_rest_alerts``.
     """
-    trips = written(trips, "seat-trips")
+    at_rest = cache(lambda: written(trips, "seat-trips"))
     # So that both can be read before any batch.
     spark.createDataFrame([], f"{ALERT}, {VERSION}").write.mode("append").parquet(f"{work}/alerts")
     spark.createDataFrame([], f"CREW_ID string, {VERSION}").write.mode("append").parquet(f"{work}/people")
@@ -49,7 +50,7 @@ def stream_rest_alerts(spark: SparkSession, assignments: DataFrame, trips: DataF
         rows.write.mode("append").parquet(f"{work}/arrived")
         people = written(rows.select("CREW_ID").distinct(), "people-of-batch")
         known = batch.sparkSession.read.schema(rows.schema).parquet(f"{work}/arrived").join(people, "CREW_ID", "left_semi")
-        found = rest_alerts(seat_holdings(known), trips, min_rest)
+        found = rest_alerts(seat_holdings(known), at_rest(), min_rest)
         found.select("*", *version).write.mode("append").parquet(f"{work}/alerts")
         people.select("*", *version).write.mode("append").parquet(f"{work}/people")
 

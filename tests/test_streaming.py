@@ -7,6 +7,8 @@ import collections
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from crewline.jobs.common import load
 from crewline.jobs.planning import rest_alerts
 from crewline.jobs.roster import matched
@@ -57,3 +59,12 @@ def test_rest_alerts_with_late_rows_and_a_repeated_batch(spark, odd_dir):
             last = max((n for n in os.listdir(f"{work}/checkpoint/commits") if n.isdigit()), key=int)
             for note in (last, f".{last}.crc"):
                 os.remove(f"{work}/checkpoint/commits/{note}")
+
+
+def test_a_start_with_nothing_new_does_not_compute_the_trips(spark, tmp_path):
+    columns = "CREW_ID string, PAIRING_NO string, PAIRING_DATE date, PAIRING_POSITION string, PAIRING_STATUS string, UPDATE_DATE date, UPDATE_TIME string"
+    spark.createDataFrame([], columns).write.parquet(f"{tmp_path}/input")
+    trips = spark.range(1).select(F.raise_error(F.lit("trips were computed")).cast("string").alias("PAIRING_NO"))
+    stream = spark.readStream.schema(columns).option("pathGlobFilter", "none").parquet(f"{tmp_path}/input")
+    stream_rest_alerts(spark, stream, trips, f"{tmp_path}/work").awaitTermination()
+    assert read_rest_alerts(spark, f"{tmp_path}/work").count() == 0
