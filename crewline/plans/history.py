@@ -17,7 +17,7 @@ from crewline.operators.joins import join_null_safe
 from crewline.plans.knowledge import FLIGHT
 from crewline.plans.roster import (ASSIGNMENT_KEY, CREW_LEG, FLIGHT_KEY, LEG_KEY, crew_candidates, crew_roster, current_flights,
                                    fleet_seat_resolution, flight_legs_matched, newest_assignments, newest_legs, one_per_person_departure,
-                                   seat_locked_assignments)
+                                   seat_locked_assignments, spread_by)
 from crewline.plans.rules import SEAT, STRICT, RosterRules
 
 DAY = ("UPDATE_DATE",)
@@ -65,7 +65,7 @@ def roster_history(flight_history: DataFrame, flight_leg: DataFrame, master_pair
     flights = with_span(current_flights(flights.repartition(*FLIGHT), rules, DAY), FLIGHT_KEY)
     legs = with_span(newest_legs(legs.repartition(*CREW_LEG), "operating", rules, DAY), LEG_KEY).where("operating").drop("operating")
     matched = while_both_hold(flight_legs_matched(flights, legs))
-    crewed = while_both_hold(crew_candidates(matched, eligible_over_time(people, rules), rules)).repartition(*CREW_LEG)
+    crewed = spread_by(while_both_hold(crew_candidates(matched, eligible_over_time(people, rules), rules)), CREW_LEG)
     people = one_per_person_departure(cut_at_changes(crewed, CREW_LEG, *SPAN), SPAN, dealt=True)
     roster = crew_roster(fleet_seat_resolution(people, rules, SPAN), SPAN)
     rows = unbroken_spans(roster.drop("EQUIPMENT_CODE", "SCHED_DEPARTURE_GMT_VAR", "SCHED_ARRIVAL_GMT_VAR"), *SPAN)

@@ -3,6 +3,8 @@ version windows get map-side group limits and the crew windows share one exchang
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from crewline.jobs import operators as op
 from crewline.jobs import roster as ro
 from crewline.plans.loads import windowed_sources
@@ -53,8 +55,18 @@ def test_roster_reads_only_columns_it_needs(spark, small_dir):
     assert "FIN_NO" in text and "REMARKS" not in text and "UPDATED_BY" not in text
 
 
+CREW_TEXT = [*CREW_LEG, "SCHED_DEPARTURE_TIME_x", "CREW_ID", "EQUIPMENT", "CREW_INDICATOR", "UPDATE_DATE", "UPDATE_TIME"]
+
+
+def test_crew_rows_are_not_merged_into_few_tasks(spark):
+    """Each task sorts its crew rows more than once, so adaptive execution must leave their partitions as they are."""
+    rows = spark.range(400).select(*[F.col("id").cast("string").alias(c) for c in CREW_TEXT], *[F.col("id").alias(c) for c in JOIN_ORDER])
+    tasks = one_per_person_departure(rows).select(F.spark_partition_id()).distinct().count()
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+
+
 def test_fleet_rule_needs_no_further_sort(spark):
-    text = [*CREW_LEG, "SCHED_DEPARTURE_TIME_x", "CREW_ID", "EQUIPMENT", "CREW_INDICATOR", "UPDATE_DATE", "UPDATE_TIME"]
+    text = CREW_TEXT
     schema = ", ".join([f"{c} string" for c in text] + [f"{c} long" for c in JOIN_ORDER])
     one = one_per_person_departure(spark.createDataFrame([("a",) * len(text) + (1, 2, 3)], schema))
     assert plan(fleet_seat_resolution(one)).count("Sort [") == plan(one).count("Sort [") > 0
