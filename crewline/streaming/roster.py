@@ -48,13 +48,18 @@ def prepare_landing(spark: SparkSession, landing: str, schema) -> None:
     spark.createDataFrame([], schema).write.mode("append").parquet(landing)
 
 
+def landed_copies(spark: SparkSession, landing: str, schema, date: str, lo, hi) -> DataFrame:
+    """The rows landed so far whose ``date`` lies in ``[lo, hi]``, as often as they landed, in the source schema."""
+    return scan_date_range(spark.read.schema(schema).parquet(landing), date, lo, hi)
+
+
 def landed(spark: SparkSession, landing: str, schema, date: str, lo, hi) -> DataFrame:
     """The rows landed so far whose ``date`` lies in ``[lo, hi]``, once each, in the source schema.
 
     The range comes before the duplicate check, so it reaches the scan and only the window is shuffled;
     copies of a row are identical, so both orders give the same rows.
     """
-    return scan_date_range(spark.read.schema(schema).parquet(landing), date, lo, hi).dropDuplicates(["src_seq"])
+    return landed_copies(spark, landing, schema, date, lo, hi).dropDuplicates(["src_seq"])
 
 
 # ---------------------------------------------------------------- active assignments
@@ -152,12 +157,18 @@ def read_active_assignments(spark: SparkSession, state_table: str, columns, stat
 def refresh_appended(spark: SparkSession, work: str, schemas: dict, target: DataFrame, table: str, as_of,
                      rules: RosterRules = LOOSE, flight_back: int = FLIGHT_BACK, pairing_back: int = PAIRING_BACK,
                      ahead: int = AHEAD, into_target: bool = False) -> None:
-    """Recompute the rows the landed sources add to ``target`` and publish them in table ``table``."""
+    """Recompute the rows the landed sources add to ``target`` and publish them in table ``table``.
+
+    A roster row needs a flight, a leg and a person. As long as one source has nothing in the window, no row is
+    added, and the others aren't read.
+    """
     windows = {"flight_history": ("FLIGHT_DATE", flight_back), "flight_leg": ("PAIRING_DATE", pairing_back),
                "master_pairing": ("PAIRING_DATE", pairing_back)}
-    fh, fl, mp = [landed(spark, f"{work}/landing/{n}", schemas[n], date, *rolling_window(as_of, back, ahead))
-                  for n, (date, back) in windows.items()]
+    places = [(f"{work}/landing/{n}", schemas[n], date, *rolling_window(as_of, back, ahead)) for n, (date, back) in windows.items()]
+    fh, fl, mp = [landed(spark, *place) for place in places]
     rows = incremental_new_rows(fh, fl, mp, target, as_of, rules, flight_back, pairing_back, ahead)
+    if any(landed_copies(spark, *place).isEmpty() for place in reversed(places)):
+        rows = rows.limit(0)
     location = f"{work}/appended/v-{uuid.uuid4().hex[:12]}"
     if into_target:
         pad_to_schema(rows, target.schema).write.mode("errorifexists").parquet(location)

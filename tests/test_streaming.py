@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from crewline.jobs.common import load
 from crewline.jobs.planning import rest_alerts
 from crewline.jobs.roster import matched
+from crewline.plans.loads import incremental_new_rows
 from crewline.plans.open_seats import seat_trips
 from crewline.plans.roster import active_assignments
 from crewline.plans.rules import STRICT
 from crewline.streaming.rest_alerts import read_rest_alerts, stream_rest_alerts
-from crewline.streaming.roster import read_active_assignments, stream_active_assignments
+from crewline.streaming.roster import land_batch, prepare_landing, read_active_assignments, refresh_appended, stream_active_assignments
 
 
 def bag(df):
@@ -68,3 +69,19 @@ def test_a_start_with_nothing_new_does_not_compute_the_trips(spark, tmp_path):
     stream = spark.readStream.schema(columns).option("pathGlobFilter", "none").parquet(f"{tmp_path}/input")
     stream_rest_alerts(spark, stream, trips, f"{tmp_path}/work").awaitTermination()
     assert read_rest_alerts(spark, f"{tmp_path}/work").count() == 0
+
+
+def test_the_roster_is_not_computed_before_every_source_has_rows(spark, small_dir):
+    work, names = tempfile.mkdtemp(prefix="roster-stream-"), ("flight_history", "flight_leg", "master_pairing")
+    tables, target = {n: load(spark, small_dir, n) for n in names}, load(spark, small_dir, "roster")
+    schemas = {n: t.schema for n, t in tables.items()}
+    for n in names:
+        prepare_landing(spark, f"{work}/landing/{n}", schemas[n])
+    unreadable = target.withColumn("PAIRING_NO", F.raise_error(F.lit("the target was read")).cast("string"))
+    for n in names:
+        refresh_appended(spark, work, schemas, unreadable, "awaited_roster", "2026-11-01")
+        assert spark.table("awaited_roster").count() == 0
+        land_batch(tables[n], f"{work}/landing/{n}")
+    refresh_appended(spark, work, schemas, target, "awaited_roster", "2026-11-01")
+    want = bag(incremental_new_rows(*tables.values(), target, "2026-11-01"))
+    assert bag(spark.table("awaited_roster")) == want and want
