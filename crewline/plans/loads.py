roster_stream_append: match flights and legs once for all batches of assignments

Symptom: each batch of assignments read all landed flights and legs again, reduced them to their current versions and matched them anew.
Evidence: over 0.01 GB, three batches of assignments gave three equal computations of the matched legs.
Fix: when sources are drained one after another, the matched legs are stored once and shared by the batches of assignments; new flights or legs discard them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4371 -> 2516 s, shuffle 17.24 -> 8.89 GB, spill 0.00 -> 0.00 GB, read 6.91 -> 4.26 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 15006 -> 8883 s, shuffle 106.22 -> 52.65 GB, spill 0.00 -> 0.00 GB, read 42.93 -> 26.08 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 3849 -> 2268 s, shuffle 17.32 -> 8.55 GB, spill 0.00 -> 0.00 GB, read 6.88 -> 4.25 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -215,11 +215,13 @@ def rows_missing_from(roster: DataFrame, target: DataFrame, lo=None, hi=None) ->
 
 def incremental_new_rows(flight_history: DataFrame, flight_leg: DataFrame, master_pairing: DataFrame,
                          target: DataFrame, as_of, rules: RosterRules = LOOSE, flight_back: int = FLIGHT_BACK,
-                         pairing_back: int = PAIRING_BACK, ahead: int = AHEAD) -> DataFrame:
-    """The rows an incremental run for ``as_of`` appends to ``target`` (a plan; nothing written)."""
+                         pairing_back: int = PAIRING_BACK, ahead: int = AHEAD,
+                         keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The rows an incremental run for ``as_of`` appends to ``target`` (a plan; nothing written, unless by ``keep``,
+    which may store the matched flights and legs, see ``roster_from_current``)."""
     fh, fl, mp, (plo, phi) = windowed_sources(flight_history, flight_leg, master_pairing, as_of, flight_back,
                                               pairing_back, ahead)
-    return rows_missing_from(roster_from_sources(fh, fl, mp, rules), target, plo, phi)
+    return rows_missing_from(roster_from_sources(fh, fl, mp, rules, keep=keep), target, plo, phi)
 
 
 def incremental_load(spark: SparkSession, flight_history: DataFrame, flight_leg: DataFrame,

@@ -15,7 +15,7 @@ still spreads over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,6 +59,8 @@ ROSTER_LAYOUT = (
     ("SCHED_DEPARTURE_GMT_VAR", "SCHED_DEPARTURE_GMT_VAR_x"),
     ("SCHED_ARRIVAL_GMT_VAR", "SCHED_ARRIVAL_GMT_VAR_x"),
 )
+# What the roster needs of the crew rows.
+ROSTER_COLUMNS = {*CREW_DEDUP_KEY, *ROSTER_DEDUP_KEY, *JOIN_ORDER, *(source for _, source in ROSTER_LAYOUT)}
 # Left out where the roster gets its bases instead.
 HOUR_AND_OFFSETS = ("shed_dept_hour", "SCHED_DEPARTURE_GMT_VAR", "SCHED_ARRIVAL_GMT_VAR")
 
@@ -251,7 +253,7 @@ def crew_roster(resolved: DataFrame, scope: Sequence[str] = (), extra: Sequence[
 
 def roster_from_sources(flight_history: DataFrame, flight_leg: DataFrame, master_pairing: DataFrame,
                         rules: RosterRules = LOOSE, scope: Sequence[str] = (), extra: Sequence[str] = (),
-                        with_hour: bool = True) -> DataFrame:
+                        with_hour: bool = True, keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The whole chain: current flights, operating legs, match, eligible crew, fleet rule, layout.
 
     With a ``scope`` the inputs are usually rows repeated once per scope value (``explode``), which
@@ -259,14 +261,22 @@ def roster_from_sources(flight_history: DataFrame, flight_leg: DataFrame, master
     sort-merge so that no repeated side is broadcast on an estimate that is too small.
     """
     return roster_from_current(current_flights(flight_history, rules, scope), operating_legs(flight_leg, rules, scope),
-                               eligible_assignments(master_pairing, rules, scope), rules, scope, extra, with_hour)
+                               eligible_assignments(master_pairing, rules, scope), rules, scope, extra, with_hour, keep)
 
 
 def roster_from_current(flights: DataFrame, legs: DataFrame, assignments: DataFrame, rules: RosterRules = LOOSE,
-                        scope: Sequence[str] = (), extra: Sequence[str] = (), with_hour: bool = True) -> DataFrame:
-    """The roster from sources that are already reduced to their current versions."""
+                        scope: Sequence[str] = (), extra: Sequence[str] = (), with_hour: bool = True,
+                        keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The roster from sources that are already reduced to their current versions.
+
+    ``keep`` gets the matched flights and legs, in the columns that the roster needs, and returns them as stored. A
+    caller that computes the roster again while only assignments have changed can so match them once.
+    """
     hint = "merge" if scope else None
-    crewed = crew_on_flights(flight_legs_matched(flights, legs, scope, hint), assignments, rules, scope, hint)
+    matched = flight_legs_matched(flights, legs, scope, hint)
+    if keep is not None:
+        matched = keep(matched.select(*[c for c in matched.columns if c in {*ROSTER_COLUMNS, *scope, *extra}]))
+    crewed = crew_on_flights(matched, assignments, rules, scope, hint)
     return crew_roster(fleet_seat_resolution(crewed, rules, scope), scope, extra, with_hour)
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 import threading
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from crewline.operators.columns import pad_to_schema
 from crewline.plans.loads import AHEAD, FLIGHT_BACK, PAIRING_BACK, incremental_new_rows
 from crewline.plans.rules import LOOSE, RosterRules
 from crewline.plans.roster import newest_assignments
+from crewline.session import written
 from crewline.sources.sinks import ddl, path_exists, publish_version
 from crewline.sources.tables import rolling_window, scan_date_range
 
@@ -156,18 +158,19 @@ def read_active_assignments(spark: SparkSession, state_table: str, columns, stat
 
 def refresh_appended(spark: SparkSession, work: str, schemas: dict, target: DataFrame, table: str, as_of,
                      rules: RosterRules = LOOSE, flight_back: int = FLIGHT_BACK, pairing_back: int = PAIRING_BACK,
-                     ahead: int = AHEAD, into_target: bool = False) -> None:
+                     ahead: int = AHEAD, into_target: bool = False, keep: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Recompute the rows the landed sources add to ``target`` and publish them in table ``table``.
 
     A roster row needs a flight, a leg and a person. As long as one source has nothing in the window, no row is
-    added, and the others aren't read.
+    added, and the others aren't read. ``keep`` may store the matched flights and legs (see ``roster_from_current``).
     """
     windows = {"flight_history": ("FLIGHT_DATE", flight_back), "flight_leg": ("PAIRING_DATE", pairing_back),
                "master_pairing": ("PAIRING_DATE", pairing_back)}
     places = [(f"{work}/landing/{n}", schemas[n], date, *rolling_window(as_of, back, ahead)) for n, (date, back) in windows.items()]
     fh, fl, mp = [landed(spark, *place) for place in places]
-    rows = incremental_new_rows(fh, fl, mp, target, as_of, rules, flight_back, pairing_back, ahead)
-    if any(landed_copies(spark, *place).isEmpty() for place in reversed(places)):
+    waiting = any(landed_copies(spark, *place).isEmpty() for place in reversed(places))
+    rows = incremental_new_rows(fh, fl, mp, target, as_of, rules, flight_back, pairing_back, ahead, None if waiting else keep)
+    if waiting:
         rows = rows.limit(0)
     location = f"{work}/appended/v-{uuid.uuid4().hex[:12]}"
     if into_target:
@@ -234,18 +237,31 @@ def stream_roster_append(spark: SparkSession, streams: dict[str, DataFrame], tar
     ``target`` is the roster as it was before streaming began; readers see the roster as
     ``target`` plus ``table``. With ``into_target``, ``table`` is a roster made by
     ``create_streaming_target`` and holds both.
+
+    With ``available_now``, no flight or leg arrives while assignments do, so the batches of assignments share one
+    stored table of matched flights and legs.
     """
     schemas = {n: s.schema for n, s in streams.items()}
+    stored: list[DataFrame] = []
+
+    def keep(matched: DataFrame) -> DataFrame:
+        if not stored:
+            stored.append(written(matched, "matched-legs"))
+        return stored[0]
+
     for name, schema in schemas.items():
         prepare_landing(spark, f"{work}/landing/{name}", schema)
     queries = []
     for name, stream in streams.items():
         landing = f"{work}/landing/{name}"
 
-        def process(batch: DataFrame, batch_id: int, landing=landing) -> None:
+        def process(batch: DataFrame, batch_id: int, landing=landing, shares=available_now and name == "master_pairing") -> None:
             land_batch(batch, landing)
             with _REFRESH_LOCK:
-                refresh_appended(batch.sparkSession, work, schemas, target, table, as_of, rules, into_target=into_target)
+                if not shares:
+                    stored.clear()
+                refresh_appended(batch.sparkSession, work, schemas, target, table, as_of, rules, into_target=into_target,
+                                 keep=keep if shares else None)
 
         writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{work}/checkpoints/{name}")
         if available_now:

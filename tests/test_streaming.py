@@ -17,7 +17,15 @@ from crewline.plans.open_seats import seat_trips
 from crewline.plans.roster import active_assignments
 from crewline.plans.rules import STRICT
 from crewline.streaming.rest_alerts import read_rest_alerts, stream_rest_alerts
-from crewline.streaming.roster import land_batch, prepare_landing, read_active_assignments, refresh_appended, stream_active_assignments
+from crewline.streaming import roster as streaming_roster
+from crewline.streaming.roster import (
+    land_batch,
+    prepare_landing,
+    read_active_assignments,
+    refresh_appended,
+    stream_active_assignments,
+    stream_roster_append,
+)
 
 
 def bag(df):
@@ -85,3 +93,18 @@ def test_the_roster_is_not_computed_before_every_source_has_rows(spark, small_di
     refresh_appended(spark, work, schemas, target, "awaited_roster", "2026-11-01")
     want = bag(incremental_new_rows(*tables.values(), target, "2026-11-01"))
     assert bag(spark.table("awaited_roster")) == want and want
+
+
+def test_batches_of_assignments_share_the_matched_legs_until_more_flights_arrive(spark, small_dir, monkeypatch):
+    work, names = tempfile.mkdtemp(prefix="roster-stream-"), ("flight_history", "flight_leg", "master_pairing")
+    tables, target = {n: load(spark, small_dir, n) for n in names}, load(spark, small_dir, "roster")
+    stored, write = [], streaming_roster.written
+    monkeypatch.setattr(streaming_roster, "written", lambda df, label: stored.append(label) or write(df, label))
+    for start in range(2):
+        for n, t in tables.items():
+            for part in (start, start + 2):
+                t.where(t["src_seq"] % 4 == part).coalesce(1).write.mode("append").parquet(f"{work}/input/{n}")
+        streams = {n: spark.readStream.schema(t.schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/input/{n}") for n, t in tables.items()}
+        stream_roster_append(spark, streams, target, "shared_legs_roster", work, "2026-11-01")
+        assert stored == ["matched-legs"] * (start + 1)
+    assert bag(spark.table("shared_legs_roster")) == bag(incremental_new_rows(*tables.values(), target, "2026-11-01"))
