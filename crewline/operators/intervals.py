@@ -51,26 +51,29 @@ def last_known(questions: DataFrame, versions: DataFrame, keys: Sequence[str], o
 
     Versions and questions are sorted together across tasks and cut into runs of ``run`` rows. The newest
     version is carried along each run, and from run to run by one row for each, so a key with very many
-    versions is never sorted in one task.
+    versions is never sorted in one task. Only the key that a run ends with can go on in the next one.
     """
-    asked, number, of, before = (helper_name(questions, n) for n in ("asked", "number", "run", "before"))
-    rest = [c for c in versions.columns if c not in keys]
-    known = F.struct(*rest)
-    kind = versions.select(known.alias("v")).schema["v"].dataType
-    own = F.struct(*questions.columns)
-    events = (versions.select(*keys, *order, known.alias(name), F.lit(None).cast(questions.select(own.alias("q")).schema["q"].dataType).alias(asked))
-              .unionByName(questions.select(*keys, *order, F.lit(None).cast(kind).alias(name), own.alias(asked))))
+    asked, number, of, before, last = (helper_name(questions, n) for n in ("asked", "number", "run", "before", "last"))
+    shared = [*keys, *order]
+    known = F.struct(*[c for c in versions.columns if c not in keys])
+    own = F.struct(F.lit(True).alias(asked), *[c for c in questions.columns if c not in shared])
+    kind, own_kind = versions.select(known.alias("v")).schema["v"].dataType, questions.select(own.alias("q")).schema["q"].dataType
+    events = (versions.select(*shared, known.alias(name), F.lit(None).cast(own_kind).alias(asked))
+              .unionByName(questions.select(*shared, F.lit(None).cast(kind).alias(name), own.alias(asked))))
     # Of one point's versions the winner comes last, and questions follow them.
-    by = [*(F.col(c).asc_nulls_first() for c in (*keys, *order)), F.col(asked).isNotNull(), *ties]
+    by = [*(F.col(c).asc_nulls_first() for c in shared), F.col(asked).isNotNull(), *ties]
     rows = global_row_numbers(events, by, number).withColumn(of, F.floor(F.col(number) / run))
-    along = Window.partitionBy(*keys, of).orderBy(number).rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn(name, F.last(name, ignorenulls=True).over(along))
-    runs = rows.groupBy(*keys, of).agg(F.max_by(name, number).alias(before))
-    earlier = Window.partitionBy(*keys).orderBy(of).rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn(before, F.last(before, ignorenulls=True).over(earlier)).alias("r")
-    found = rows.where(F.col(asked).isNotNull()).alias("q")
-    same = [F.col(f"q.{k}").eqNullSafe(F.col(f"r.{k}")) for k in (*keys, of)]
-    return found.join(runs, same).select(f"q.{asked}.*", F.coalesce(F.col(f"q.{name}"), F.col(f"r.{before}")).alias(name))
+    # Dealt by run, the rows need no other shuffle for the window and the join.
+    along = Window.partitionBy(of, *keys).orderBy(number).rowsBetween(Window.unboundedPreceding, 0)
+    carried = rows.repartition(of).withColumn(name, F.last(name, ignorenulls=True).over(along))
+    ends = carried.where((F.col(number) + 1) % run == 0).select((F.col(of) + 1).alias(of), F.struct(*keys).alias(last), F.col(name).alias(before))
+    upto = Window.partitionBy(last).orderBy(of).rowsBetween(Window.unboundedPreceding, 0)
+    ends = ends.withColumn(before, F.last(before, ignorenulls=True).over(upto)).alias("r")
+    found = carried.where(F.col(asked).isNotNull()).alias("q")
+    earlier = F.when(F.struct(*[F.col(f"q.{k}") for k in keys]) == F.col(f"r.{last}"), F.col(f"r.{before}"))
+    return found.join(ends, F.col(f"q.{of}") == F.col(f"r.{of}"), "left").select(
+        *[F.col(f"q.{c}") if c in shared else F.col(f"q.{asked}.{c}") for c in questions.columns],
+        F.coalesce(F.col(f"q.{name}"), earlier).alias(name))
 
 
 def cut_at_changes(df: DataFrame, keys: Sequence[str], start: str, end: str, compared: Column | None = None) -> DataFrame:

@@ -96,6 +96,17 @@ def test_last_known_version(spark, run):
     assert {r.q: r.known and (r.known.at, -r.known.v) for r in found.collect()} == want
 
 
+def test_last_known_shuffles_rows_by_run_and_null_keys_match(spark):
+    versions = spark.createDataFrame([(None, "a", 1, 10), (None, "a", 2, 20), ("a", None, 1, 30)], "k string, l string, at int, v int")
+    questions = spark.createDataFrame([(q, k, l, at) for q, (k, l, at) in enumerate(
+        [(None, "a", 1), *[(None, "a", 5)] * 6, ("a", None, 3), (None, None, 3), ("a", "a", 3), (None, "a", None)])], "q int, k string, l string, at int")
+    found = last_known(questions, versions, ["k", "l"], ["at"], [F.col("known.v").desc()], "known", 2)
+    assert found.columns == ["q", "k", "l", "at", "known"]
+    assert {r.q: r.known and r.known.v for r in found.collect()} == {0: 10, **dict.fromkeys(range(1, 7), 20), 7: 30, 8: None, 9: None, 10: None}
+    plan = found._jdf.queryExecution().sparkPlan().toString() + found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(k#" not in plan and "hashpartitioning(coalesce(k#" not in plan
+
+
 def test_delays_spread_until_they_are_used_up(spark):
     own = spark.createDataFrame([(1, 100), (2, 0), (3, 70), (4, 0), (5, 0)], "src_seq long, own_delay long")
     # Two people and an aircraft; flights 1 and 3 follow each other both ways.
